@@ -89,6 +89,7 @@ def load_documents(
     partitions: int = 40,
     on_error: str = "reject",
     files_per_commit: int | None = None,
+    input_name: str | None = None,
 ) -> LoadResult:
     """Apply document lines ``[seq, src_file, line]`` to the collection at ``target``.
 
@@ -97,25 +98,31 @@ def load_documents(
     ``partitions`` is the number of id-hashed files of each snapshot.
     ``on_error="fail"`` refuses the whole load when any line is bad.
     ``files_per_commit`` commits after every that many input files (default:
-    one commit for the whole load).
+    one commit for the whole load). ``input_name`` treats all lines as one
+    input of that name (a stream's micro-batch) instead of one per file.
+    Refused lines of each commit are written to ``<target>/_rejects``.
     """
     collection = DocumentCollection(spark, target)
     parsed_all = ops.parse_document_lines(lines)
     if on_error == "fail":
         ops.require_no_rejects(parsed_all)
-    files = _file_order(lines)
+    files = [input_name] if input_name else _file_order(lines)
     start, done, history = _resume_point(collection, files)
     current = collection.read(start) if start is not None else base
     step = files_per_commit or max(len(files) - done, 1)
     version = start.version if start is not None else None
     for i in range(done, len(files), step):
         chunk = files[i : i + step]
-        writes = ops.accepted_writes(parsed_all.where(F.col("src_file").isin(chunk)))
+        parsed = parsed_all if input_name else parsed_all.where(F.col("src_file").isin(chunk))
+        writes = ops.accepted_writes(parsed)
         if mode == REPLACE:
             merged = ops.doc_replace_by_key(current, writes)
         else:
             merged = ops.doc_upsert_merge(current, writes)
         commit = collection.commit(merged, history + tuple(files[: i + len(chunk)]), partitions)
+        ops.rejected_lines(parsed).write.mode("overwrite").parquet(
+            f"{collection.root}/_rejects/v{commit.version:08d}"
+        )
         current, version = collection.read(commit), commit.version
     if current is None:
         current = spark.createDataFrame([], "id string, doc string")
