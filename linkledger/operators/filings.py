@@ -102,3 +102,12 @@ def entity_daily_activity(
         for df in sources
     ]
     return daily_entity_count(union_all(*parts))
+
+
+def preview(df: DataFrame, n: int = 10, order_by: Sequence[str | Column] | None = None) -> DataFrame:
+    """The first ``n`` rows in a given order, so that a preview is repeatable.
+
+    With an order this plans as a top-k (each partition keeps its best ``n``);
+    without one it is a plain limit.
+    """
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
