@@ -27,13 +27,15 @@ a document's writes in one place:
 3. the result is rebuilt from the deepest level up: a path with surviving
    children becomes the object of them, any other path keeps its winner.
 
-Each level is written to the checkpoint folder, so the plan of one level
-never carries the lineage of all earlier ones, and a lost executor only
-costs the current level.
+The nodes of each level are written to the checkpoint folder, so the plan
+of one level never carries the lineage of all earlier ones and a lost
+executor only costs the current level; the per-level aggregates are kept
+(memory and disk) for the rebuild, whose plan is one join per level.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,12 +165,10 @@ def doc_upsert_merge(base: DataFrame | None, writes: DataFrame, max_depth: int =
             break
         if depth == max_depth:
             raise ValueError(f"documents nest deeper than max_depth={max_depth}")
-        stats = _checkpointed(
-            nodes.groupBy("id", "path").agg(
-                F.max_by("v", "rank").alias("winner"),
-                F.max(F.when(F.col("m").isNull(), F.col("rank"))).alias("barrier"),
-            )
-        )
+        stats = nodes.groupBy("id", "path").agg(
+            F.max_by("v", "rank").alias("winner"),
+            F.max(F.when(F.col("m").isNull(), F.col("rank"))).alias("barrier"),
+        ).persist(StorageLevel.MEMORY_AND_DISK)
         levels.append(stats)
         frontier = (
             nodes.where(F.col("m").isNotNull())
@@ -179,8 +179,6 @@ def doc_upsert_merge(base: DataFrame | None, writes: DataFrame, max_depth: int =
         )
 
     result = levels[-1].select("id", "path", F.col("winner").alias("value"))
-    if len(levels) == 1:
-        result = _checkpointed(result)
     for stats in reversed(levels[:-1]):
         depth = F.size("path")
         parents = result.groupBy(
@@ -191,9 +189,7 @@ def doc_upsert_merge(base: DataFrame | None, writes: DataFrame, max_depth: int =
             ).alias("obj")
         )
         joined = stats.join(parents, ["id", "path"], "left")
-        result = _checkpointed(
-            joined.select("id", "path", F.coalesce(F.col("obj"), F.col("winner")).alias("value"))
-        )
+        result = joined.select("id", "path", F.coalesce(F.col("obj"), F.col("winner")).alias("value"))
     merged = result.select("id", F.to_json("value").alias("doc"))
     if untouched is not None:
         merged = merged.unionByName(untouched.select("id", "doc"))
