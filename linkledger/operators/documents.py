@@ -27,9 +27,9 @@ a document's writes in one place:
 3. the result is rebuilt from the deepest level up: a path with surviving
    children becomes the object of them, any other path keeps its winner.
 
-The nodes of each level are written to the checkpoint folder, so the plan
-of one level never carries the lineage of all earlier ones and a lost
-executor only costs the current level; the per-level aggregates are kept
+The nodes of each level are written as a table under the shared folder
+(``spark.checkpoint.dir``), so the plan of one level never carries the
+lineage of all earlier ones and a lost executor only costs the current level; the per-level aggregates are kept
 (memory and disk) for the rebuild, whose plan is one join per level.
 """
 
@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkledger.functions.json import is_object_line, parse_line
+from linkledger.session import materialize
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
@@ -137,10 +138,6 @@ def doc_replace_by_key(base: DataFrame | None, writes: DataFrame) -> DataFrame:
     return ranked.groupBy("id").agg(F.max_by("doc", "rank").alias("doc"))
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
-
-
 def doc_upsert_merge(base: DataFrame | None, writes: DataFrame, max_depth: int = 64) -> DataFrame:
     """Merge writes into stored documents field by field (see module doc).
 
@@ -160,7 +157,7 @@ def doc_upsert_merge(base: DataFrame | None, writes: DataFrame, max_depth: int =
     levels: list[DataFrame] = []
     for depth in range(max_depth + 1):
         fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-        nodes = _checkpointed(frontier.withColumn("m", fields))
+        nodes = materialize(frontier.withColumn("m", fields), "merge-level")
         if depth > 0 and nodes.isEmpty():
             break
         if depth == max_depth:

@@ -14,7 +14,8 @@ which every node points at the smallest node of its component. Each round
 is two aggregations and two joins. The per-node minimum is a partial
 aggregate and the hub-side joins are split by adaptive skew handling, so a
 hub node with millions of neighbours never lands whole in one task. Every
-round's edge set is checkpointed, so the plan stays one round long.
+round's edge set is written to the shared folder, so the plan stays one
+round long; the loop stops as soon as the edges form one star per component.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.session import materialize
+
 
 def _canonical(edges: DataFrame) -> DataFrame:
     """Undirected edges as distinct ``(a, b)`` with ``a > b``; self links dropped."""
@@ -46,8 +49,18 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _canonical(linked.unionByName(own))
 
 
-def _same(x: DataFrame, y: DataFrame) -> bool:
-    return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True when every ``a`` has one ``b`` and no ``b`` is itself an ``a``.
+
+    The rounds keep the components of the graph, and ``a > b`` on every edge,
+    so such a forest has one star per component centred on its smallest node:
+    the fixed point. The test is one aggregate over the edges.
+    """
+    roles = edges.select(F.col("a").alias("node"), F.lit(1).alias("child"), F.lit(0).alias("parent")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("child"), F.lit(1).alias("parent"))
+    )
+    per_node = roles.groupBy("node").agg(F.sum("child").alias("c"), F.max("parent").alias("p"))
+    return per_node.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1))).isEmpty()
 
 
 def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -62,12 +75,11 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         .unionByName(links.select(F.col("b").alias("node")))
         .distinct()
     )
-    edges = _canonical(links).checkpoint(eager=True)
+    edges = materialize(_canonical(links), "components-round")
     for _ in range(max_rounds):
-        nxt = _small_star(_large_star(edges)).checkpoint(eager=True)
-        if _same(nxt, edges):
+        if _is_star_forest(edges):
             break
-        edges = nxt
+        edges = materialize(_small_star(_large_star(edges)), "components-round")
     else:
         raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labelled = nodes.join(edges, nodes["node"] == edges["a"], "left").select(

@@ -28,7 +28,7 @@ from linkledger.operators import documents as ops
 from linkledger.sources.collection import DocumentCollection
 from linkledger.sources.lines import line_table_scan, text_lines_scan
 from linkledger.sources.tables import parquet_path, table_from_folder
-from linkledger.session import new_work_dir
+from linkledger.session import materialize, new_work_dir
 
 REPLACE = "replace"
 UPSERT = "upsert"
@@ -165,13 +165,13 @@ def flatten_documents(docs: DataFrame, max_depth: int = 64) -> DataFrame:
 
     A leaf is any value that is not an object, or an empty object; ``value`` is
     its JSON text. Objects are expanded one level at a time, each level
-    checkpointed, until no object is left.
+    written to the shared folder, until no object is left.
     """
     frontier = docs.select("id", F.array().cast("array<string>").alias("path"), F.parse_json("doc").alias("v"))
     leaves = []
     for _ in range(max_depth):
         m = F.try_variant_get("v", "$", "map<string,variant>")
-        nodes = frontier.withColumn("m", m).checkpoint(eager=True)
+        nodes = materialize(frontier.withColumn("m", m), "flatten-level")
         leaves.append(
             nodes.where(F.col("m").isNull() | (F.size("m") == 0)).select("id", "path", F.to_json("v").alias("value"))
         )

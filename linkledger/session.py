@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -41,3 +41,15 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
 def unique_table_name(prefix: str) -> str:
     """A catalog table name that no earlier run has used."""
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
+
+    This cuts the plan's lineage in one job (a reliable ``checkpoint`` computes
+    its input twice, once to count it and once to save it). The folder is on
+    shared storage, so the rows survive the loss of the executors that wrote them.
+    """
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
