@@ -144,6 +144,7 @@ def concat_by_key(
     sep: str = "",
     null_text: str = "null",
     repeat: int = 1,
+    bucket_chars: int | None = None,
 ) -> DataFrame:
     """Concatenate each key's values in ``order_by`` order: ``[key, value]``.
 
@@ -151,15 +152,28 @@ def concat_by_key(
     ``repeat`` > 1 the whole ordered sequence is written that many times, which
     is what concatenating a table unioned with itself gives when the copies are
     ordered one after the other, without shuffling the copy.
-    The concatenation of a key is its output value, so a key's group is only
-    as large as the value it produces.
+
+    With ``bucket_chars`` the work runs in two levels. The first groups by key
+    and the first ``bucket_chars`` characters of the first order column, a
+    bucket that preserves the order (every value of a smaller prefix sorts
+    first), and concatenates each bucket. The second joins the buckets of a key
+    in prefix order. A hot key is thus sorted and concatenated piecewise by
+    many tasks, and the last step handles at most one piece per prefix.
     """
     item = F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order_by)],
                     F.coalesce(F.col(value), F.lit(null_text)).alias("v"))
-    joined = F.array_join(
-        F.transform(F.array_sort(F.collect_list(item)), lambda x: x["v"]), sep
-    )
-    out = df.groupBy(F.col(key).alias("key")).agg(joined.alias("value"))
+
+    def ordered_join(items: Column) -> Column:
+        return F.array_join(F.transform(F.array_sort(F.collect_list(items)), lambda x: x["v"]), sep)
+
+    if bucket_chars:
+        bucket = F.substring(F.col(order_by[0]), 1, bucket_chars).alias("bucket")
+        pieces = df.groupBy(F.col(key).alias("key"), bucket).agg(ordered_join(item).alias("piece"))
+        out = pieces.groupBy("key").agg(
+            ordered_join(F.struct("bucket", F.col("piece").alias("v"))).alias("value")
+        )
+    else:
+        out = df.groupBy(F.col(key).alias("key")).agg(ordered_join(item).alias("value"))
     if repeat > 1:
         out = out.withColumn("value", F.concat_ws(sep, *([F.col("value")] * repeat)))
     return out

@@ -61,16 +61,19 @@ def linked_officer_edges(officer_cells: DataFrame) -> DataFrame:
     return edges.where(F.col("person").isNotNull() & F.col("company").isNotNull())
 
 
-def key_concatenation(company_cells: DataFrame) -> DataFrame:
+def key_concatenation(company_cells: DataFrame, bucket_chars: int = 2) -> DataFrame:
     """Each canonical key's source records concatenated, over the pair set taken twice.
 
     Pairs come from a full scan (``pair_project``). Concatenating the pair set
     unioned with itself, copies ordered one after the other and each by row
     key, equals writing each key's row-key-ordered concatenation twice; the
     job does the latter and so shuffles the pairs once, not twice.
+    A canonical key can hold a large share of all records, so the values are
+    concatenated per key and row-key prefix first (``bucket_chars``), then
+    per key.
     """
     pairs = ops.pair_project(company_cells, "objects", "object_key", "from_key")
-    return ops.concat_by_key(pairs, "key", "value", ["row_key"], repeat=2)
+    return ops.concat_by_key(pairs, "key", "value", ["row_key"], repeat=2, bucket_chars=bucket_chars)
 
 
 # --- jobs over a table folder ---------------------------------------------------------------

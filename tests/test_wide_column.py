@@ -86,6 +86,27 @@ def test_concat_by_key_equals_self_union(spark):
     assert dict(map(tuple, repeated.collect()))["k"] == "anullcanullc"
 
 
+@settings(max_examples=15, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.text(alphabet="ab公\u00e9", max_size=4),
+            st.sampled_from(["k", "j", None]),
+            st.one_of(st.none(), st.text(alphabet="xy", max_size=2)),
+        ),
+        min_size=1,
+        max_size=25,
+        unique_by=lambda r: r[0],
+    ),
+    st.integers(min_value=1, max_value=3),
+)
+def test_bucketed_concat_equals_single_level(spark, rows, chars):
+    pairs = spark.createDataFrame(rows, "row_key string, key string, value string")
+    single = ops.concat_by_key(pairs, "key", "value", ["row_key"], repeat=2)
+    bucketed = ops.concat_by_key(pairs, "key", "value", ["row_key"], repeat=2, bucket_chars=chars)
+    assert dict(map(tuple, bucketed.collect())) == dict(map(tuple, single.collect()))
+
+
 def test_explode_round_trip(spark):
     rows = [("r1", "f", "a", 1, b"x"), ("r1", "f", "a", 2, b""), ("r2", "g", "b", 5, b"\xff")]
     cells = _cells(spark, rows)
