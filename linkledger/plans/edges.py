@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from linkledger.functions.json import field_text, inferred_to_ddl, is_object_line, parse_line
 from linkledger.operators import cells as cell_ops
 from linkledger.operators import partitions as ops
-from linkledger.session import new_work_dir, unique_table_name
+from linkledger.session import materialize, new_work_dir, unique_table_name
 from linkledger.sources.tables import table_from_folder
 
 OFFICER_QUALIFIERS = ["object_key", "from_key", "to_key"]
@@ -115,15 +115,15 @@ def append_and_audit(
     """Append edge sets to the partitioned table (created when missing), then audit it.
 
     The audit is taken after every append has committed. When the table is
-    to be dropped, the audit is first written out with a reliable checkpoint,
-    since a lazy audit would otherwise read a table that no longer exists.
+    to be dropped, the audit is first written to the shared folder, since a
+    lazy audit would otherwise read a table that no longer exists.
     """
     ops.create_edge_table(spark, table, location)
     for df in edges:
         ops.partitioned_append(df, table)
     audit = ops.partition_counts(spark.table(table))
     if drop_after:
-        audit = audit.checkpoint(eager=True)
+        audit = materialize(audit, "edge-audit")
         ops.staging_table_drop(spark, table)
     return audit
 

@@ -227,3 +227,28 @@ def test_second_load_builds_on_first(spark):
     assert got == {"k": {"_key": "k", "x": {"p": 1, "q": 2}}, "j": {"_key": "j"}}
     replay = documents.load_documents(spark, lines.where("src_file = 'b'"), target)
     assert replay.version == second.version
+
+
+@pytest.mark.parametrize("mode", ["upsert", "replace"])
+def test_text_files_load_like_numbered_lines(spark, root, mode, tmp_path):
+    """Lines read from several text files, in small splits, keep file order for the load."""
+    folder = f"{root}/sf0.001"
+    stored, lines = _inputs(folder)
+    ordered = [line for _, line in sorted(lines)]
+    cut = [0, len(ordered) // 3, 2 * len(ordered) // 3, len(ordered)]
+    for i in range(3):
+        (tmp_path / f"lines-{i}.jsonl").write_text("\n".join(ordered[cut[i] : cut[i + 1]]) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        text = documents.read_document_lines(spark, str(tmp_path), fmt="text")
+        assert text.rdd.getNumPartitions() > 3
+        got_lines = [r.line for r in text.orderBy("seq").collect()]
+        assert got_lines == ordered
+        base = spark.createDataFrame(_as_rows(stored), "id string, doc string")
+        result = documents.load_documents(spark, text, new_work_dir(spark, "text-load"), mode, base)
+        got = [(r.id, r.doc) for r in result.collection.collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = _as_rows(doc_fold.load(stored, lines, mode))
+    assert_same_rows(got, want, ["id", "doc"], json_cols=["doc"])
