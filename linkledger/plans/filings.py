@@ -19,6 +19,7 @@ Shared rules:
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -258,6 +259,25 @@ def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def filing_party_mentions(spark: SparkSession, folder: str, sep: str = "; ") -> DataFrame:
+    """Companies named among the other parties of filings, per name and filing list.
+
+    ``parties`` lists names separated by ``sep``; each non-empty entry is one
+    mention, names compared exactly as written, repeated rows counted each
+    time, whole history. A filing lists at most a few hundred parties, so the
+    split is a per-row step, and the count per name is a partial aggregate.
+    """
+    tables = _filing_tables(spark, folder)
+    rows = ops.tagged_union(
+        tables, "role", [F.explode(F.split("parties", re.escape(sep), -1)).alias("name")]
+    ).where(F.col("name") != "")
+    return rows.groupBy("name").agg(
+        F.count_if(F.col("role") == "plaintiff").alias("in_plaintiff_filings"),
+        F.count_if(F.col("role") == "defendant").alias("in_defendant_filings"),
+        F.count(F.lit(1)).alias("mentions"),
+    )
+
+
 def claim_amount_quantiles_approx(
     spark: SparkSession, folder: str, accuracy: int = 100_000
 ) -> DataFrame:

@@ -215,6 +215,21 @@ def company_officer_list(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def officer_role_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Board composition: per company and role, distinct current officers and edges.
+
+    Edges are the current officer edges with both a person and a company; a
+    missing role is its own group. The counts are partial aggregates keyed by
+    company and role, so a company with many officers is combined map-side.
+    """
+    edges = officer_edges(table_from_folder(spark, folder, "officer_cells"), with_role=True).where(
+        F.col("from_key").isNotNull() & F.col("to_key").isNotNull()
+    )
+    return edges.groupBy(F.col("to_key").alias("company"), "role").agg(
+        F.countDistinct("from_key").alias("officers"), F.count(F.lit(1)).alias("edges")
+    )
+
+
 def dangling_edge_report(spark: SparkSession, folder: str) -> DataFrame:
     """Officer edges whose company is missing, malformed, or absent from the registry."""
     edges = officer_edges(table_from_folder(spark, folder, "officer_cells"))

@@ -27,6 +27,7 @@ JOBS = [
     "company_officer_list",
     "dangling_edge_report",
     "repointed_edges",
+    "officer_role_summary",
 ]
 
 
