@@ -231,23 +231,22 @@ def officer_role_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dangling_edge_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Officer edges whose company is missing, malformed, or absent from the registry."""
+    """Officer edges whose company is missing, malformed, or absent from the registry.
+
+    One anti join against the registry ids: an edge without a well-formed
+    company number never matches, so it is kept with the unknown ones, and
+    the registry needs no deduplication first.
+    """
     edges = officer_edges(table_from_folder(spark, folder, "officer_cells"))
-    registry = table_from_folder(spark, folder, "enterprise_data").select(
-        F.col("company_id").alias("known_id")
-    ).distinct()
+    registry = table_from_folder(spark, folder, "enterprise_data").select(F.col("company_id").alias("known_id"))
     number = F.when(
         F.col("to_key").rlike(r"^Company/[0-9]+$"),
         F.expr("try_cast(substring(to_key, 9) AS BIGINT)"),
     )
     tagged = edges.withColumn("company_id", number)
-    joined = tagged.join(registry, tagged["company_id"] == registry["known_id"], "left")
-    reason = F.when(F.col("company_id").isNull(), F.lit("no_company")).when(
-        F.col("known_id").isNull(), F.lit("unknown_company")
-    )
-    return joined.select("row_key", "object_key", "from_key", "to_key", reason.alias("reason")).where(
-        F.col("reason").isNotNull()
-    )
+    dangling = tagged.join(registry, tagged["company_id"] == registry["known_id"], "left_anti")
+    reason = F.when(F.col("company_id").isNull(), F.lit("no_company")).otherwise(F.lit("unknown_company"))
+    return dangling.select("row_key", "object_key", "from_key", "to_key", reason.alias("reason"))
 
 
 def repointed_edges(spark: SparkSession, folder: str) -> DataFrame:
