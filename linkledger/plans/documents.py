@@ -86,7 +86,7 @@ def load_documents(
     target: str,
     mode: str = UPSERT,
     base: DataFrame | None = None,
-    partitions: int = 40,
+    partitions: int | None = None,
     on_error: str = "reject",
     files_per_commit: int | None = None,
     input_name: str | None = None,
@@ -95,7 +95,8 @@ def load_documents(
 
     ``base`` is the collection's content before its first load (``[id, doc]``,
     JSON text); later loads start from the newest matching snapshot.
-    ``partitions`` is the number of id-hashed files of each snapshot.
+    ``partitions`` is the number of id-hashed files of each snapshot; None
+    lets adaptive execution size them from the data.
     ``on_error="fail"`` refuses the whole load when any line is bad.
     ``files_per_commit`` commits after every that many input files (default:
     one commit for the whole load). ``input_name`` treats all lines as one

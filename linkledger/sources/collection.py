@@ -3,7 +3,7 @@
 Layout under the collection folder:
 
 * ``v<version>-<token>/``: one complete snapshot, Parquet ``[id, doc]`` with
-  ``doc`` as JSON text, hash-partitioned by id into a fixed number of files;
+  ``doc`` as JSON text, distributed by id over its files;
 * ``_commits/``: the commit log, one Parquet row per committed snapshot:
   ``version, path, inputs`` (every input file applied to reach the snapshot,
   in the order they were applied).
@@ -63,12 +63,18 @@ class DocumentCollection:
             return None
         return self.spark.read.schema("id string, doc string").parquet(commit.path)
 
-    def commit(self, docs: DataFrame, inputs: list[str] | tuple[str, ...], partitions: int = 40) -> Commit:
-        """Write ``docs`` ``[id, doc]`` as a new snapshot, then record it in the log."""
+    def commit(self, docs: DataFrame, inputs: list[str] | tuple[str, ...], partitions: int | None = None) -> Commit:
+        """Write ``docs`` ``[id, doc]`` as a new snapshot, then record it in the log.
+
+        Rows are hash-distributed by id into ``partitions`` files, or, when
+        None, rebalanced by id into files that adaptive execution sizes.
+        """
         latest = self.latest()
         version = 1 if latest is None else latest.version + 1
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        docs.select("id", "doc").repartition(partitions, "id").write.parquet(path)
+        rows = docs.select("id", "doc")
+        rows = rows.repartition(partitions, "id") if partitions else rows.hint("rebalance", "id")
+        rows.write.parquet(path)
         row = self.spark.createDataFrame([(version, path, list(inputs))], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._log)
         return Commit(version, path, tuple(inputs))
