@@ -189,6 +189,39 @@ def flatten_documents(docs: DataFrame, max_depth: int = 64) -> DataFrame:
     return out
 
 
+def stale_fields(stored: DataFrame | None, writes: DataFrame, before_seq: int | None = None) -> DataFrame:
+    """Top-level fields of the upserted documents whose last write is older than a line.
+
+    ``stored`` is the collection before the load (``[id, doc]`` JSON text) or
+    None; ``writes`` are accepted writes ``[id, seq, doc]``. A partial upsert
+    never removes a top-level field, so the fields of a merged document are
+    exactly the stored fields and the written ones; the merge itself need not
+    run. Returns ``[id, field, last_seq, doc_last_seq]`` for ids with at least
+    one write: ``last_seq`` is the newest write naming the field (null when
+    only the stored document has it), ``doc_last_seq`` the id's newest write.
+    A field is listed when ``last_seq`` is null or below ``before_seq``, or,
+    without ``before_seq``, below the id's newest write.
+    """
+    keys = F.map_keys(F.try_variant_get("doc", "$", "map<string,variant>"))
+    last = (
+        writes.select("id", "seq", F.explode(keys).alias("field"))
+        .groupBy("id", "field")
+        .agg(F.max("seq").alias("last_seq"))
+    )
+    doc_last = writes.groupBy("id").agg(F.max("seq").alias("doc_last_seq"))
+    fields = last
+    if stored is not None:
+        stored_keys = F.map_keys(F.try_variant_get(F.parse_json("doc"), "$", "map<string,variant>"))
+        stored_fields = stored.select("id", F.explode(stored_keys).alias("field"))
+        fields = last.join(stored_fields, ["id", "field"], "full")
+    threshold = F.col("doc_last_seq") if before_seq is None else F.lit(before_seq)
+    return (
+        fields.join(doc_last, "id")
+        .where(F.col("last_seq").isNull() | (F.col("last_seq") < threshold))
+        .select("id", "field", "last_seq", "doc_last_seq")
+    )
+
+
 def canonical(doc_col: str) -> F.Column:
     """JSON text in canonical form (sorted keys, normalised numbers) for equality tests."""
     return F.to_json(F.parse_json(doc_col))
@@ -301,6 +334,12 @@ def doc_bulk_export(spark: SparkSession, folder: str) -> DataFrame:
     return read_bulk_actions(spark, path).groupBy("action", "id").agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def doc_stale_fields(spark: SparkSession, folder: str, before_seq: int | None = None) -> DataFrame:
+    """Fields of the upserted person documents not rewritten by a later line (default: the id's newest)."""
+    writes = ops.accepted_writes(_parsed(spark, folder))
+    return stale_fields(_stored(spark, folder), writes, before_seq)
+
+
 def doc_field_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Leaves of the upserted collection: one row per (id, path)."""
     return flatten_documents(json_upsert_load(spark, folder))

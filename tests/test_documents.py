@@ -23,6 +23,7 @@ SQL_JOBS = [
     "text_line_count",
     "doc_bulk_export",
     "json_replace_load",
+    "doc_stale_fields",
 ]
 
 
@@ -104,6 +105,17 @@ def test_field_paths_and_top_fields(spark, folder, expected):
     assert_same_rows(got, [(k, t, n) for (k, t), n in counts.items()], ["field", "json_type", "docs"])
 
 
+def test_stale_fields_cover_merged_fields(spark, folder, expected):
+    """With a threshold above every line, each top-level field of a written document is listed."""
+    stale = documents.doc_stale_fields(spark, folder, before_seq=2**62).collect()
+    written_ids = {r.id for r in stale}
+    got = {(r.id, r.field) for r in stale}
+    want = {(i, k) for i, d in expected["upsert"].items() if i in written_ids for k in d}
+    assert got == want
+    ids_with_writes = {r.id for r in documents.doc_write_history(spark, folder).collect()}
+    assert written_ids == ids_with_writes
+
+
 def test_diff_and_change_capture(spark, folder, expected):
     rep, ups, stored = expected["replace"], expected["upsert"], expected["stored"]
     want = [
