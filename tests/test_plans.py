@@ -7,13 +7,56 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from linkledger.operators import filings as ops
-from linkledger.plans import filings, wide_column
+from linkledger.plans import documents, edges, filings, wide_column
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+READ_ONLY_JOBS = [
+    *(getattr(filings, n) for n in (
+        "entity_daily_activity", "company_litigation_summary", "top_litigated_companies", "both_sides_companies",
+        "daily_distinct_litigants_approx", "litigation_by_province", "daily_filing_totals",
+        "monthly_entity_activity", "rolling_litigation_count", "filing_date_quality", "filing_duplicate_rows",
+        "late_filing_rows", "company_name_variants", "filing_party_mentions", "claim_amount_quantiles_approx",
+    )),
+    *(getattr(wide_column, n) for n in (
+        "cell_scan_latest", "cell_scan_family", "cell_scan_versions", "cells_decode", "cell_key_concat",
+        "wide_column_counts", "company_snapshot", "cell_version_stats", "cell_decode_errors",
+        "canonical_key_fanout", "officer_edge_snapshot", "person_company_degree", "company_officer_list",
+        "officer_role_summary", "dangling_edge_report", "repointed_edges",
+    )),
+    edges.partition_audit_of_table, edges.edge_partition_skew, edges.event_time_partition_of_merge_edges,
+    edges.merge_edge_dedupe, edges.union_sources_of_tables,
+    documents.doc_parse_validate, documents.doc_load_report, documents.doc_reject_quarantine,
+    documents.doc_write_history, documents.doc_stale_fields, documents.doc_key_distinct_approx,
+]
+
+
+def test_read_only_jobs_stay_in_the_jvm(spark, root):
+    for job in READ_ONLY_JOBS:
+        plan = _plan(job(spark, f"{root}/sf0.001"))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, job.__name__
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, job.__name__
+
+
+def test_dangling_edges_use_one_anti_join(spark, root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(wide_column.dangling_edge_report(spark, f"{root}/sf0.01"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "LeftAnti" in plan
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
+def test_key_concat_aggregates_pieces_before_keys(spark, root):
+    plan = _plan(wide_column.cell_key_concat(spark, f"{root}/sf0.01"))
+    assert plan.count("partial_collect_list") == 2
+    assert plan.count("Exchange hashpartitioning") == 3
+
+
 def test_flagship_has_one_exchange_and_pushed_filter(spark, root):
     df = filings.entity_daily_activity(spark, f"{root}/sf0.01")
     plan = _plan(df)
