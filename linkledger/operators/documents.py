@@ -29,7 +29,9 @@ a document's writes in one place:
 
 The nodes of each level are written as a table under the shared folder
 (``spark.checkpoint.dir``), so the plan of one level never carries the
-lineage of all earlier ones and a lost executor only costs the current level; the per-level aggregates are kept
+lineage of all earlier ones and a lost executor only costs the current level.
+The write also counts the level's non-empty objects, so the loop stops
+without a separate job once no node has children; the per-level aggregates are kept
 (memory and disk) for the rebuild, whose plan is one join per level.
 """
 
@@ -41,7 +43,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkledger.functions.json import is_object_line, parse_line
-from linkledger.session import materialize
+from linkledger.session import materialize_observed
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
@@ -155,18 +157,18 @@ def doc_upsert_merge(base: DataFrame | None, writes: DataFrame, max_depth: int =
         "id", F.array().cast(T.ArrayType(T.StringType())).alias("path"), "rank", F.col("doc").alias("v")
     )
     levels: list[DataFrame] = []
-    for depth in range(max_depth + 1):
+    for _ in range(max_depth):
         fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-        nodes = materialize(frontier.withColumn("m", fields), "merge-level")
-        if depth > 0 and nodes.isEmpty():
-            break
-        if depth == max_depth:
-            raise ValueError(f"documents nest deeper than max_depth={max_depth}")
+        nodes, seen = materialize_observed(
+            frontier.withColumn("m", fields), "merge-level", {"parents": F.count_if(F.size("m") > 0)}
+        )
         stats = nodes.groupBy("id", "path").agg(
             F.max_by("v", "rank").alias("winner"),
             F.max(F.when(F.col("m").isNull(), F.col("rank"))).alias("barrier"),
         ).persist(StorageLevel.MEMORY_AND_DISK)
         levels.append(stats)
+        if not seen["parents"]:
+            break
         frontier = (
             nodes.where(F.col("m").isNotNull())
             .select("id", "path", "rank", F.explode("m").alias("k", "v"))
@@ -174,6 +176,8 @@ def doc_upsert_merge(base: DataFrame | None, writes: DataFrame, max_depth: int =
             .where(F.col("barrier").isNull() | (F.col("rank") > F.col("barrier")))
             .select("id", F.concat("path", F.array("k")).alias("path"), "rank", "v")
         )
+    else:
+        raise ValueError(f"documents nest deeper than max_depth={max_depth}")
 
     result = levels[-1].select("id", "path", F.col("winner").alias("value"))
     for stats in reversed(levels[:-1]):

@@ -28,7 +28,7 @@ from linkledger.operators import documents as ops
 from linkledger.sources.collection import DocumentCollection
 from linkledger.sources.lines import line_table_scan, text_lines_scan
 from linkledger.sources.tables import parquet_path, table_from_folder
-from linkledger.session import materialize, new_work_dir
+from linkledger.session import materialize_observed, new_work_dir
 
 REPLACE = "replace"
 UPSERT = "upsert"
@@ -172,15 +172,17 @@ def flatten_documents(docs: DataFrame, max_depth: int = 64) -> DataFrame:
     leaves = []
     for _ in range(max_depth):
         m = F.try_variant_get("v", "$", "map<string,variant>")
-        nodes = materialize(frontier.withColumn("m", m), "flatten-level")
+        nodes, seen = materialize_observed(
+            frontier.withColumn("m", m), "flatten-level", {"parents": F.count_if(F.size("m") > 0)}
+        )
         leaves.append(
             nodes.where(F.col("m").isNull() | (F.size("m") == 0)).select("id", "path", F.to_json("v").alias("value"))
         )
+        if not seen["parents"]:
+            break
         frontier = nodes.where(F.size("m") > 0).select(
             "id", "path", F.explode("m").alias("k", "v")
         ).select("id", F.concat("path", F.array("k")).alias("path"), "v")
-        if frontier.isEmpty():
-            break
     else:
         raise ValueError(f"documents nest deeper than max_depth={max_depth}")
     out = leaves[0]

@@ -13,7 +13,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -53,3 +53,16 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def materialize_observed(df: DataFrame, label: str, metrics: dict[str, Column]) -> tuple[DataFrame, dict]:
+    """``materialize``, also returning aggregate ``metrics`` of the written rows.
+
+    The metrics are computed by the write itself (``DataFrame.observe``), so
+    a loop can decide whether to go on without running a second job.
+    """
+    observation = Observation(f"{label}-{uuid.uuid4().hex[:12]}")
+    observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
+    path = new_work_dir(df.sparkSession, label)
+    observed.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), observation.get

@@ -19,7 +19,6 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,17 +38,22 @@ class DocumentCollection:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._log_ready = False
 
     @property
     def _log(self) -> str:
         return f"{self.root}/_commits"
 
     def commits(self) -> list[Commit]:
-        """All commits, oldest first (one small row per load)."""
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).collect()
-        except AnalysisException:
-            return []
+        """All commits, oldest first (one small row per load).
+
+        The first call appends an empty batch to the log, which creates the
+        log of a new collection and leaves an existing one as it is.
+        """
+        if not self._log_ready:
+            self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._log)
+            self._log_ready = True
+        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).collect()
         return sorted(Commit(r.version, r.path, tuple(r.inputs or ())) for r in rows)
 
     def latest(self) -> Commit | None:
