@@ -28,7 +28,7 @@ from linkledger.operators import documents as ops
 from linkledger.sources.collection import DocumentCollection
 from linkledger.sources.lines import line_table_scan, text_lines_scan
 from linkledger.sources.tables import parquet_path, table_from_folder
-from linkledger.session import materialize_observed, new_work_dir
+from linkledger.session import materialize, materialize_observed, new_work_dir
 
 REPLACE = "replace"
 UPSERT = "upsert"
@@ -102,12 +102,19 @@ def load_documents(
     one commit for the whole load). ``input_name`` treats all lines as one
     input of that name (a stream's micro-batch) instead of one per file.
     Refused lines of each commit are written to ``<target>/_rejects``.
+
+    Lines are parsed once: the parsed lines (text kept only for refused
+    ones) are written to the shared folder, and the writes, the quarantine
+    and the report all read that one table, so they describe the same input.
     """
     collection = DocumentCollection(spark, target)
-    parsed_all = ops.parse_document_lines(lines)
+    parsed = ops.parse_document_lines(lines)
+    parsed_all = materialize(
+        parsed.withColumn("line", F.when(F.col("status") != ops.ACCEPTED, F.col("line"))), "parsed-lines"
+    )
     if on_error == "fail":
         ops.require_no_rejects(parsed_all)
-    files = [input_name] if input_name else _file_order(lines)
+    files = [input_name] if input_name else _file_order(parsed_all)
     start, done, history = _resume_point(collection, files)
     current = collection.read(start) if start is not None else base
     step = files_per_commit or max(len(files) - done, 1)
