@@ -9,8 +9,9 @@ import duckdb
 import pytest
 
 from linkledger.operators.graph import connected_components
-from linkledger.plans import graphs
+from linkledger.plans import graphs, reference_sql
 from tests.compare import assert_same_rows
+from tests.conftest import duck
 
 
 def union_find(links):
@@ -72,3 +73,12 @@ def test_enterprise_graph_components(spark, root, folder):
     want = union_find([(r.person, r.company) for r in edges])
     got = [tuple(r) for r in graphs.enterprise_graph_components(spark, f"{root}/{folder}").collect()]
     assert_same_rows(got, want, ["node", "component", "size"])
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["person_merge_components", "enterprise_graph_components"])
+def test_components_match_sql(spark, root, folder, name):
+    path = f"{root}/{folder}"
+    got = [tuple(r) for r in getattr(graphs, name)(spark, path).collect()]
+    want = duck(path).execute(reference_sql(name)).fetchall()
+    assert_same_rows(got, want, ["node", "component", "size"])
