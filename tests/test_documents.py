@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkledger.operators import documents as ops
-from linkledger.plans import documents, reference_sql
+from linkledger.plans import documents, result_sql
 from linkledger.session import new_work_dir
 from tests import doc_fold
 from tests.compare import assert_close_rows, assert_same_rows, canonical_json
@@ -33,14 +33,14 @@ def test_job_matches_sql(spark, root, folder, name):
     path = f"{root}/{folder}"
     df = getattr(documents, name)(spark, path)
     got = [tuple(r) for r in df.collect()]
-    want = duck(path).execute(reference_sql(name)).fetchall()
+    want = duck(path).execute(result_sql(name)).fetchall()
     assert_same_rows(got, want, df.columns, json_cols=["doc"] if "doc" in df.columns else [])
 
 
 def test_key_distinct_estimate(spark, root):
     path = f"{root}/sf0.01"
     got = [tuple(r) for r in documents.doc_key_distinct_approx(spark, path).collect()]
-    want = duck(path).execute(reference_sql("doc_key_distinct_approx")).fetchall()
+    want = duck(path).execute(result_sql("doc_key_distinct_approx")).fetchall()
     assert_close_rows(got, want, 1)
 
 

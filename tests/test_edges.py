@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from linkledger.operators import partitions as ops
-from linkledger.plans import edges, reference_sql
+from linkledger.plans import edges, result_sql
 from linkledger.session import new_work_dir, unique_table_name
 from tests.compare import assert_same_rows
 from tests.conftest import duck
@@ -27,7 +27,7 @@ def test_job_matches_sql(spark, root, folder, name):
     path = f"{root}/{folder}"
     df = JOBS[name](spark, path)
     got = [tuple(r) for r in df.collect()]
-    want = duck(path).execute(reference_sql(name)).fetchall()
+    want = duck(path).execute(result_sql(name)).fetchall()
     assert_same_rows(got, want, df.columns, ordered=(name == "partition_audit"))
 
 

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from linkledger.operators.graph import connected_components
-from linkledger.plans import graphs, reference_sql
+from linkledger.plans import graphs, result_sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -80,5 +80,5 @@ def test_enterprise_graph_components(spark, root, folder):
 def test_components_match_sql(spark, root, folder, name):
     path = f"{root}/{folder}"
     got = [tuple(r) for r in getattr(graphs, name)(spark, path).collect()]
-    want = duck(path).execute(reference_sql(name)).fetchall()
+    want = duck(path).execute(result_sql(name)).fetchall()
     assert_same_rows(got, want, ["node", "component", "size"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from linkledger.plans import documents, filings, reference_sql
+from linkledger.plans import documents, filings, result_sql
 from linkledger.session import new_work_dir
 from linkledger.streaming import documents as doc_stream
 from linkledger.streaming import edges as edge_stream
@@ -63,7 +63,7 @@ def test_filing_stream_in_batches_with_restart(spark, root):
 def test_edge_stream_matches_sql(spark, root, folder):
     path = f"{root}/{folder}"
     got = [tuple(r) for r in edge_stream.edge_partition_stream(spark, path).collect()]
-    want = duck(path).execute(reference_sql("edge_partition_stream")).fetchall()
+    want = duck(path).execute(result_sql("edge_partition_stream")).fetchall()
     assert_same_rows(got, want, ["cnt", "p_date", "p_hour"])
 
 

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkledger.operators import cells as ops
-from linkledger.plans import reference_sql, wide_column
+from linkledger.plans import result_sql, wide_column
 from tests.compare import assert_same_rows
 from tests.conftest import duck
 
@@ -37,7 +37,7 @@ def test_job_matches_sql(spark, root, folder, name):
     path = f"{root}/{folder}"
     df = getattr(wide_column, name)(spark, path)
     got = [tuple(r) for r in df.collect()]
-    want = duck(path).execute(reference_sql(name)).fetchall()
+    want = duck(path).execute(result_sql(name)).fetchall()
     assert_same_rows(got, want, df.columns)
 
 
