@@ -31,8 +31,9 @@ The nodes of each level are written as a table under the shared folder
 (``spark.checkpoint.dir``), so the plan of one level never carries the
 lineage of all earlier ones and a lost executor only costs the current level.
 The write also counts the level's non-empty objects, so the loop stops
-without a separate job once no node has children; the per-level aggregates are kept
-(memory and disk) for the rebuild, whose plan is one join per level.
+without a separate job once no node has children. The per-level aggregates
+can be kept (memory and disk) for the rebuild, whose plan is one join per
+level, and are released by the caller once the result is written.
 """
 
 from __future__ import annotations
@@ -140,13 +141,23 @@ def doc_replace_by_key(base: DataFrame | None, writes: DataFrame) -> DataFrame:
     return ranked.groupBy("id").agg(F.max_by("doc", "rank").alias("doc"))
 
 
-def doc_upsert_merge(base: DataFrame | None, writes: DataFrame, max_depth: int = 64) -> DataFrame:
+def doc_upsert_merge(
+    base: DataFrame | None,
+    writes: DataFrame,
+    max_depth: int = 64,
+    held: list[DataFrame] | None = None,
+) -> DataFrame:
     """Merge writes into stored documents field by field (see module doc).
 
     ``base`` is the stored collection ``[id, doc]`` (JSON text) or None;
     ``writes`` is ``[id, seq, doc]`` (variant). Returns ``[id, doc]`` as text.
     Stored documents whose id has no write pass through as they are, without
     being parsed. Raises when documents nest deeper than ``max_depth``.
+
+    Each level's aggregate is used twice (next level and rebuild). With
+    ``held``, the aggregates are cached and added to that list, and the
+    caller unpersists them once the result is written; without it nothing is
+    cached and the aggregates are recomputed from the level tables.
     """
     write_ids = writes.select("id").distinct()
     untouched = None
@@ -165,7 +176,10 @@ def doc_upsert_merge(base: DataFrame | None, writes: DataFrame, max_depth: int =
         stats = nodes.groupBy("id", "path").agg(
             F.max_by("v", "rank").alias("winner"),
             F.max(F.when(F.col("m").isNull(), F.col("rank"))).alias("barrier"),
-        ).persist(StorageLevel.MEMORY_AND_DISK)
+        )
+        if held is not None:
+            stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
+            held.append(stats)
         levels.append(stats)
         if not seen["parents"]:
             break

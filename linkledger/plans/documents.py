@@ -123,11 +123,14 @@ def load_documents(
         chunk = files[i : i + step]
         parsed = parsed_all if input_name else parsed_all.where(F.col("src_file").isin(chunk))
         writes = ops.accepted_writes(parsed)
+        held: list[DataFrame] = []
         if mode == REPLACE:
             merged = ops.doc_replace_by_key(current, writes)
         else:
-            merged = ops.doc_upsert_merge(current, writes)
+            merged = ops.doc_upsert_merge(current, writes, held=held)
         commit = collection.commit(merged, history + tuple(files[: i + len(chunk)]), partitions)
+        for cached in held:
+            cached.unpersist()
         ops.rejected_lines(parsed).write.mode("overwrite").parquet(
             f"{collection.root}/_rejects/v{commit.version:08d}"
         )
