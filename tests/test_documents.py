@@ -264,3 +264,57 @@ def test_text_files_load_like_numbered_lines(spark, root, mode, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = _as_rows(doc_fold.load(stored, lines, mode))
     assert_same_rows(got, want, ["id", "doc"], json_cols=["doc"])
+
+
+UPSERT_SQL_JOBS = {
+    "json_upsert_load": ("doc",),
+    "json_upsert_load_restart": ("doc",),
+    "doc_two_load_upsert": ("doc",),
+    "doc_top_fields": (),
+    "doc_field_paths": ("value",),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(UPSERT_SQL_JOBS))
+def test_upsert_jobs_match_sql(spark, root, folder, name):
+    path = f"{root}/{folder}"
+    df = getattr(documents, name)(spark, path)
+    got = [tuple(r) for r in df.collect()]
+    want = duck(path).execute(result_sql(name)).fetchall()
+    assert_same_rows(got, want, df.columns, json_cols=list(UPSERT_SQL_JOBS[name]))
+
+
+def test_upsert_sql_on_awkward_documents(spark):
+    """The upsert statement and the Spark load against the sequential fold on awkward documents."""
+    # Made-up person documents: keys with dots, slashes, tildes, an empty name and a CJK name;
+    # fields switching between object, null, scalar and array; a numeric and a string _key.
+    stored = {"1": {"_key": "1", "x": {"p": 1}, "a.b": {"c/d": 1}}, "9": {"_key": 9, "keep": True}}
+    lines = [
+        (1, '{"_key": "1", "x": {}}'),
+        (2, '{"_key": 1, "x": null, "t~1": [1, {"u": 2}]}'),
+        (3, '{"_key": "1", "x": {"q": 2}, "a.b": {"e": {"": 0}}}'),
+        (4, '{"_key": "2", "名": {"深": {"层": {"x": 1}}}}'),
+        (5, '{"_key": "2", "名": {"深": 5}}'),
+        (6, '{"_key": "2", "名": {"深": {"新": null}}, "s": "v"}'),
+        (7, '{"_key": "3", "a": {"b": {"c": {"d": {"e": 1}}}}}'),
+        (8, '{"_key": "3", "a": {"b": {"c": {"d": {"f": 2}}}}}'),
+        (9, '{"_key": "3", "a": {"b": []}}'),
+        (10, '{"_key": "3", "a": {"b": {"z": 1}}}'),
+        (11, '{"_key": null, "x": 1}'),
+        (12, '{"_key": "4", "dup": 1, "dup": 2}'),
+        (13, "[1]"),
+    ]
+    con = duckdb.connect()
+    con.execute("CREATE TABLE stored_docs (id VARCHAR, doc VARCHAR)")
+    con.executemany("INSERT INTO stored_docs VALUES (?, ?)", [(i, json.dumps(d)) for i, d in stored.items()])
+    con.execute("CREATE TABLE person_doc_lines (line_id BIGINT, src_file VARCHAR, line VARCHAR)")
+    con.executemany("INSERT INTO person_doc_lines VALUES (?, 'f', ?)", lines)
+    got = con.execute(result_sql("json_upsert_load")).fetchall()
+    want = _as_rows(doc_fold.load(stored, lines, "upsert"))
+    assert_same_rows(got, want, ["id", "doc"], json_cols=["doc"])
+    assert json.loads(dict(got)["1"])["x"] == {"q": 2}
+    base = spark.createDataFrame(_as_rows(stored), "id string, doc string")
+    rows = spark.createDataFrame([(i, "f", line) for i, line in lines], "seq long, src_file string, line string")
+    loaded = documents.load_documents(spark, rows, new_work_dir(spark, "awkward"), "upsert", base)
+    assert_same_rows([tuple(r) for r in loaded.collection.collect()], want, ["id", "doc"], json_cols=["doc"])

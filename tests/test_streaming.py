@@ -96,6 +96,8 @@ def test_document_stream_equals_batch_load(spark, root, mode):
     batch = documents.json_upsert_load if mode == "upsert" else documents.json_replace_load
     want = [tuple(r) for r in batch(spark, path).collect()]
     assert_same_rows(got, want, ["id", "doc"], json_cols=["doc"])
+    statement = duck(path).execute(result_sql(f"doc_{mode}_stream")).fetchall()
+    assert_same_rows(got, statement, ["id", "doc"], json_cols=["doc"])
 
 
 def test_document_stream_in_batches_with_restart(spark):
