@@ -234,9 +234,21 @@ def stale_fields(stored: DataFrame | None, writes: DataFrame, before_seq: int |
     )
 
 
+# A JSON string literal, or a number whose fraction ends in zeros: the first
+# group keeps strings as they are, the other two drop the zeros (8.0 -> 8, 1.50 -> 1.5).
+# The string part uses possessive runs, so long texts do not deepen the regex stack.
+NUMBER_ZEROS = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]+)\.0+(?![0-9])|(-?[0-9]+\.[0-9]*[1-9])0+(?![0-9])'
+
+
 def canonical(doc_col: str) -> F.Column:
-    """JSON text in canonical form (sorted keys, normalised numbers) for equality tests."""
-    return F.to_json(F.parse_json(doc_col))
+    """JSON text in canonical form for equality of JSON values.
+
+    ``parse_json`` then ``to_json`` sorts keys and drops white space; numbers
+    keep their scale there (``1.0`` stays ``1.0``), so trailing fractional
+    zeros are removed outside string literals, and ``1``, ``1.0`` and
+    ``1e0`` compare equal.
+    """
+    return F.regexp_replace(F.to_json(F.parse_json(doc_col)), NUMBER_ZEROS, "$1$2$3")
 
 
 # --- jobs over a table folder ---------------------------------------------------------------

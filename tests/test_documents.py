@@ -272,6 +272,8 @@ UPSERT_SQL_JOBS = {
     "doc_two_load_upsert": ("doc",),
     "doc_top_fields": (),
     "doc_field_paths": ("value",),
+    "doc_replace_merge_diff": ("replaced", "merged"),
+    "doc_change_capture": (),
 }
 
 
@@ -318,3 +320,16 @@ def test_upsert_sql_on_awkward_documents(spark):
     rows = spark.createDataFrame([(i, "f", line) for i, line in lines], "seq long, src_file string, line string")
     loaded = documents.load_documents(spark, rows, new_work_dir(spark, "awkward"), "upsert", base)
     assert_same_rows([tuple(r) for r in loaded.collection.collect()], want, ["id", "doc"], json_cols=["doc"])
+
+
+def test_canonical_ignores_number_spelling_and_key_order(spark):
+    pairs = [
+        ('{"a": 8.0, "b": {"y": 1, "x": [1.50, "2.0"]}}', '{"b": {"x": [1.5, "2.0"], "y": 1.00}, "a": 8}', True),
+        ('{"a": 1e2, "s": "x \\" 3.0"}', '{"s": "x \\" 3.0", "a": 100}', True),
+        ('{"a": "8.0"}', '{"a": "8"}', False),
+        ('{"a": [1, 2]}', '{"a": [2, 1]}', False),
+        ('{"a": 10}', '{"a": 1}', False),
+    ]
+    df = spark.createDataFrame(pairs, "x string, y string, same boolean")
+    got = df.select((documents.canonical("x") == documents.canonical("y")).alias("eq"), "same").collect()
+    assert [r.eq for r in got] == [r.same for r in got]
