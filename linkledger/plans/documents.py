@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.json import json_type
 from linkledger.operators import documents as ops
-from linkledger.sources.collection import DocumentCollection
+from linkledger.sources.collection import DocumentCollection, bucket_of
 from linkledger.sources.lines import line_table_scan, text_lines_scan
 from linkledger.sources.tables import parquet_path, table_from_folder
 from linkledger.session import materialize, materialize_observed, new_work_dir
@@ -95,7 +95,7 @@ def load_documents(
 
     ``base`` is the collection's content before its first load (``[id, doc]``,
     JSON text); later loads start from the newest matching snapshot.
-    ``partitions`` is the number of id-hashed files of each snapshot; None
+    ``partitions`` is the number of writer tasks of each snapshot; None
     lets adaptive execution size them from the data.
     ``on_error="fail"`` refuses the whole load when any line is bad.
     ``files_per_commit`` commits after every that many input files (default:
@@ -106,6 +106,11 @@ def load_documents(
     Lines are parsed once: the parsed lines (text kept only for refused
     ones) are written to the shared folder, and the writes, the quarantine
     and the report all read that one table, so they describe the same input.
+
+    The first commit of a collection writes it whole (``base`` merged with
+    the writes). Later commits read and rewrite only the id buckets that the
+    writes touch; the snapshot takes every other bucket from the commit it
+    builds on.
     """
     collection = DocumentCollection(spark, target)
     parsed = ops.parse_document_lines(lines)
@@ -115,31 +120,43 @@ def load_documents(
     if on_error == "fail":
         ops.require_no_rejects(parsed_all)
     files = [input_name] if input_name else _file_order(parsed_all)
-    start, done, history = _resume_point(collection, files)
-    current = collection.read(start) if start is not None else base
+    built_on, done, history = _resume_point(collection, files)
     step = files_per_commit or max(len(files) - done, 1)
-    version = start.version if start is not None else None
     for i in range(done, len(files), step):
         chunk = files[i : i + step]
         parsed = parsed_all if input_name else parsed_all.where(F.col("src_file").isin(chunk))
         writes = ops.accepted_writes(parsed)
+        if built_on is None:
+            current, rewritten = base, None
+        else:
+            rewritten = _touched_buckets(writes, collection.buckets)
+            current = collection.read(built_on, rewritten)
         held: list[DataFrame] = []
         if mode == REPLACE:
             merged = ops.doc_replace_by_key(current, writes)
         else:
             merged = ops.doc_upsert_merge(current, writes, held=held)
-        commit = collection.commit(merged, history + tuple(files[: i + len(chunk)]), partitions)
+        inputs = history + tuple(files[: i + len(chunk)])
+        built_on = collection.commit(merged, inputs, built_on, rewritten, partitions)
         for cached in held:
             cached.unpersist()
         ops.rejected_lines(parsed).write.mode("overwrite").parquet(
-            f"{collection.root}/_rejects/v{commit.version:08d}"
+            f"{collection.root}/_rejects/v{built_on.version:08d}"
         )
-        current, version = collection.read(commit), commit.version
-    if current is None:
-        current = spark.createDataFrame([], "id string, doc string")
+    if built_on is not None:
+        current, version = collection.read(built_on), built_on.version
+    else:
+        current = base if base is not None else spark.createDataFrame([], "id string, doc string")
+        version = None
     return LoadResult(current, ops.rejected_lines(parsed_all), ops.load_report(parsed_all), version)
 
 
+def _touched_buckets(writes: DataFrame, buckets: int) -> list[int]:
+    """Buckets holding at least one written id (at most ``buckets`` small rows)."""
+    rows = writes.select(bucket_of("id", buckets).alias("b")).distinct().collect()
+    return sorted(r.b for r in rows)
+
+
 def bulk_export(writes: DataFrame, path: str, index: str = BULK_INDEX, batch_size: int = BULK_BATCH) -> None:
     """Write accepted writes ``[id, seq, doc]`` as newline-delimited bulk update files.
 

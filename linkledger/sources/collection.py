@@ -1,44 +1,74 @@
-"""A keyed document collection stored as immutable snapshots.
+"""A keyed document collection stored as immutable, id-bucketed snapshots.
 
-Layout under the collection folder:
+Every document lives in one of a fixed number of buckets,
+``pmod(xxhash64(id), buckets)``. Layout under the collection folder:
 
-* ``v<version>-<token>/``: one complete snapshot, Parquet ``[id, doc]`` with
-  ``doc`` as JSON text, distributed by id over its files;
+* ``v<version>-<token>/bucket=<b>/``: the documents of bucket ``b`` as
+  written by one load, Parquet ``[id, doc]`` with ``doc`` as JSON text;
 * ``_commits/``: the commit log, one Parquet row per committed snapshot:
-  ``version, path, inputs`` (every input file applied to reach the snapshot,
-  in the order they were applied).
-
-A snapshot is written completely before its commit row is appended, and
-readers only follow the commit log, so a half-written snapshot (a load that
-died midway) is never read. Snapshots are never modified; a load writes a new
-one. One writer at a time is assumed.
+  ``version, inputs, buckets, parts``. ``inputs`` lists every input applied
+  to reach the snapshot, in order; ``parts`` lists the bucket folders that
+  make up the snapshot.
+
+A load rewrites only the buckets its writes touch. The new snapshot's parts
+are those rewritten folders plus the previous snapshot's folders of the
+other buckets, so a small load into a large collection writes little, and
+the previous snapshot stays readable as it was. A snapshot's folders are
+written completely before its commit row is appended, and readers only
+follow the commit log, so a half-written load is never read. Folders are
+never modified. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version long, path string, inputs array<string>"
+COMMIT_SCHEMA = "version long, inputs array<string>, buckets int, parts array<string>"
+DOC_SCHEMA = "id string, doc string"
+DEFAULT_BUCKETS = 64
+_BUCKET_DIR = re.compile(r"/bucket=(\d+)$")
 
 
 @dataclass(frozen=True, order=True)
 class Commit:
     version: int
-    path: str
     inputs: tuple[str, ...]
+    buckets: int
+    parts: tuple[str, ...]
+
+    def parts_of(self, buckets: Iterable[int] | None) -> list[str]:
+        """The folders of the given buckets (all folders when None)."""
+        if buckets is None:
+            return list(self.parts)
+        wanted = set(buckets)
+        return [p for p in self.parts if int(_BUCKET_DIR.search(p).group(1)) in wanted]
+
+
+def bucket_of(id_col: str | Column, buckets: int) -> Column:
+    """The bucket of a document id."""
+    c = F.col(id_col) if isinstance(id_col, str) else id_col
+    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
 class DocumentCollection:
-    """Read and commit snapshots of one collection folder."""
+    """Read and commit snapshots of one collection folder.
+
+    ``buckets`` applies to a new collection; an existing one keeps the count
+    recorded in its log. Choose it so that a bucket holds about 1 GB.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_ready = False
+        latest = self.latest()
+        self.buckets = latest.buckets if latest is not None else buckets
 
     @property
     def _log(self) -> str:
@@ -54,31 +84,57 @@ class DocumentCollection:
             self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._log)
             self._log_ready = True
         rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).collect()
-        return sorted(Commit(r.version, r.path, tuple(r.inputs or ())) for r in rows)
+        return sorted(Commit(r.version, tuple(r.inputs or ()), r.buckets, tuple(r.parts or ())) for r in rows)
 
     def latest(self) -> Commit | None:
         commits = self.commits()
         return commits[-1] if commits else None
 
-    def read(self, commit: Commit | None = None) -> DataFrame | None:
-        """The documents of a commit (default: the newest), or None for an empty collection."""
+    def read(self, commit: Commit | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """Documents of a commit (default: the newest), optionally only some buckets.
+
+        None when the collection has no commit yet.
+        """
         commit = commit or self.latest()
         if commit is None:
             return None
-        return self.spark.read.schema("id string, doc string").parquet(commit.path)
-
-    def commit(self, docs: DataFrame, inputs: list[str] | tuple[str, ...], partitions: int | None = None) -> Commit:
-        """Write ``docs`` ``[id, doc]`` as a new snapshot, then record it in the log.
-
-        Rows are hash-distributed by id into ``partitions`` files, or, when
-        None, rebalanced by id into files that adaptive execution sizes.
+        parts = commit.parts_of(buckets)
+        if not parts:
+            return self.spark.createDataFrame([], DOC_SCHEMA)
+        return self.spark.read.schema(DOC_SCHEMA).parquet(*parts)
+
+    def commit(
+        self,
+        docs: DataFrame,
+        inputs: list[str] | tuple[str, ...],
+        previous: Commit | None = None,
+        rewritten: Iterable[int] | None = None,
+        partitions: int | None = None,
+    ) -> Commit:
+        """Write ``docs`` ``[id, doc]`` and record a snapshot built on ``previous``.
+
+        ``rewritten`` names the buckets ``docs`` replaces; the other buckets
+        are taken from ``previous`` unchanged. When None, ``docs`` is the
+        whole collection. Rows are hash-distributed by bucket over
+        ``partitions`` writer tasks, or rebalanced by bucket (adaptive
+        execution splits large buckets over several tasks) when None.
         """
         latest = self.latest()
         version = 1 if latest is None else latest.version + 1
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows = docs.select("id", "doc")
-        rows = rows.repartition(partitions, "id") if partitions else rows.hint("rebalance", "id")
-        rows.write.parquet(path)
-        row = self.spark.createDataFrame([(version, path, list(inputs))], COMMIT_SCHEMA)
+        rows = docs.select("id", "doc", bucket_of("id", self.buckets).alias("bucket"))
+        rows = rows.repartition(partitions, "bucket") if partitions else rows.hint("rebalance", "bucket")
+        written = Observation(f"snapshot-{uuid.uuid4().hex[:12]}")
+        rows = rows.observe(written, F.collect_set("bucket").alias("buckets"))
+        rows.write.partitionBy("bucket").parquet(path)
+        new_parts = [f"{path}/bucket={b}" for b in sorted(written.get["buckets"] or [])]
+        kept: list[str] = []
+        if rewritten is not None and previous is not None:
+            replaced = set(rewritten)
+            kept = previous.parts_of(b for b in range(self.buckets) if b not in replaced)
+        commit = Commit(version, tuple(inputs), self.buckets, tuple(sorted(kept + new_parts)))
+        row = self.spark.createDataFrame(
+            [(commit.version, list(commit.inputs), commit.buckets, list(commit.parts))], COMMIT_SCHEMA
+        )
         row.coalesce(1).write.mode("append").parquet(self._log)
-        return Commit(version, path, tuple(inputs))
+        return commit

@@ -333,3 +333,30 @@ def test_canonical_ignores_number_spelling_and_key_order(spark):
     df = spark.createDataFrame(pairs, "x string, y string, same boolean")
     got = df.select((documents.canonical("x") == documents.canonical("y")).alias("eq"), "same").collect()
     assert [r.eq for r in got] == [r.same for r in got]
+
+
+def test_later_load_rewrites_only_touched_buckets(spark):
+    from linkledger.sources.collection import DocumentCollection
+
+    # Made-up person documents: 300 stored ids, then a second load writing two of them.
+    stored = {str(i): {"_key": str(i), "n": i} for i in range(300)}
+    first = [(1, '{"_key": "5", "n": {"x": 1}}')]
+    second = [(2, '{"_key": "7", "m": true}'), (3, '{"_key": "5", "n": {"y": 2}}')]
+    target = new_work_dir(spark, "buckets")
+    base = spark.createDataFrame(_as_rows(stored), "id string, doc string")
+
+    def load(rows, name):
+        df = spark.createDataFrame([(s, name, line) for s, line in rows], "seq long, src_file string, line string")
+        return documents.load_documents(spark, df, target, "upsert", base)
+
+    load(first, "a")
+    before = DocumentCollection(spark, target).latest()
+    result = load(second, "b")
+    after = DocumentCollection(spark, target).latest()
+    new = [p for p in after.parts if p not in before.parts]
+    assert 1 <= len(new) <= 2
+    assert len(after.parts) == len(before.parts)
+    assert set(after.parts) - set(new) <= set(before.parts)
+    want = _as_rows(doc_fold.load(stored, first + second, "upsert"))
+    assert_same_rows([tuple(r) for r in result.collection.collect()], want, ["id", "doc"], json_cols=["doc"])
+    assert after.inputs == ("a", "b")
