@@ -67,6 +67,7 @@ class DocumentCollection:
         self.spark = spark
         self.root = root.rstrip("/")
         self._log_ready = False
+        self._known: list[Commit] | None = None
         latest = self.latest()
         self.buckets = latest.buckets if latest is not None else buckets
 
@@ -77,14 +78,20 @@ class DocumentCollection:
     def commits(self) -> list[Commit]:
         """All commits, oldest first (one small row per load).
 
-        The first call appends an empty batch to the log, which creates the
-        log of a new collection and leaves an existing one as it is.
+        The log is read once per instance and then kept up to date by
+        ``commit`` (one writer at a time). The first read appends an empty
+        batch to the log, which creates the log of a new collection and
+        leaves an existing one as it is.
         """
-        if not self._log_ready:
-            self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._log)
-            self._log_ready = True
-        rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).collect()
-        return sorted(Commit(r.version, tuple(r.inputs or ()), r.buckets, tuple(r.parts or ())) for r in rows)
+        if self._known is None:
+            if not self._log_ready:
+                self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._log)
+                self._log_ready = True
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).collect()
+            self._known = sorted(
+                Commit(r.version, tuple(r.inputs or ()), r.buckets, tuple(r.parts or ())) for r in rows
+            )
+        return list(self._known)
 
     def latest(self) -> Commit | None:
         commits = self.commits()
@@ -137,4 +144,5 @@ class DocumentCollection:
             [(commit.version, list(commit.inputs), commit.buckets, list(commit.parts))], COMMIT_SCHEMA
         )
         row.coalesce(1).write.mode("append").parquet(self._log)
+        self._known = sorted([*self.commits(), commit])
         return commit
