@@ -26,7 +26,7 @@ PARTITION_COLUMNS = ["p_date", "p_hour"]
 # The four load days that synthetic partitions spread edges over.
 SYNTHETIC_DATES = ["2018-04-05", "2018-04-06", "2018-04-07", "2018-04-08"]
 # Text shape of an event time: yyyy-MM-dd, a space, then H:mm:ss with a one- or two-digit hour.
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
 
 
 def edge_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -58,9 +58,28 @@ def synthetic_time_partition(
 
 
 def event_time(c: str | Column) -> Column:
-    """An edge time ``yyyy-MM-dd H:mm:ss`` as a timestamp, null when malformed or impossible."""
+    """An edge time ``yyyy-MM-dd H:mm:ss`` as a zone-free timestamp, null when malformed or impossible.
+
+    The time is a wall-clock value with no zone, so it is built as
+    ``timestamp_ntz``: the session time zone (and its daylight-saving gaps)
+    cannot move an edge to another hour.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(c, F.lit("yyyy-MM-dd H:mm:ss")))
+    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_make_timestamp_ntz(*_time_parts(c)))
+
+
+def event_instant(c: str | Column) -> Column:
+    """The edge time read as a UTC instant (a zone-aware timestamp), null when unusable.
+
+    For event-time operators that need a zone-aware timestamp (watermarks);
+    UTC has no daylight-saving gaps, so every wall-clock time has one instant.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(EVENT_TIME_PATTERN), F.try_make_timestamp(*_time_parts(c), timezone=F.lit("UTC")))
+
+
+def _time_parts(c: Column) -> list[Column]:
+    return [F.regexp_extract(c, EVENT_TIME_PATTERN, i).try_cast("int") for i in range(1, 7)]
 
 
 def event_time_partition(df: DataFrame, time_col: str = "ctime", as_text: bool = False) -> DataFrame:

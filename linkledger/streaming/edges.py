@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.functions.json import field_text
-from linkledger.operators.partitions import EDGE_COLUMNS, PARTITION_COLUMNS, event_time, partition_counts
+from linkledger.operators.partitions import (
+    EDGE_COLUMNS,
+    PARTITION_COLUMNS,
+    event_instant,
+    event_time,
+    partition_counts,
+)
 from linkledger.plans.edges import merge_edge_objects, merge_edge_rows
 from linkledger.session import new_work_dir
 from linkledger.streaming.sinks import KeyedResultTable
@@ -50,19 +56,22 @@ def hourly_edge_counts(lines: DataFrame, work_dir: str, watermark: str = "1 day"
     """Start counting merge edges per event hour, dropping edges later than the watermark.
 
     Returns (query, result table). The result holds one row per event hour:
-    ``hour_start`` (``yyyy-MM-dd HH:00:00``) and ``edges``; an edge whose
+    ``hour_start`` (``yyyy-MM-dd HH:00:00``, the edge's own wall-clock hour)
+    and ``edges``; the watermark runs on the time read as a UTC instant, so
+    the session time zone changes nothing. An edge whose
     time is more than ``watermark`` behind the newest time seen in earlier
     batches is dropped, and state for hours behind the watermark is released.
     """
     objs = merge_edge_objects(lines)
-    timed = objs.select(event_time(field_text("v", "ctime")).alias("event_time")).where(
-        F.col("event_time").isNotNull()
-    )
+    ctime = field_text("v", "ctime")
+    timed = objs.select(
+        event_instant(ctime).alias("event_time"), F.date_trunc("hour", event_time(ctime)).alias("hour")
+    ).where(F.col("event_time").isNotNull())
     counts = (
         timed.withWatermark("event_time", watermark)
-        .groupBy(F.window("event_time", "1 hour").alias("w"))
+        .groupBy(F.window("event_time", "1 hour").alias("w"), "hour")
         .agg(F.count(F.lit(1)).alias("edges"))
-        .select(F.date_format("w.start", "yyyy-MM-dd HH:mm:ss").alias("hour_start"), "edges")
+        .select(F.date_format("hour", "yyyy-MM-dd HH:mm:ss").alias("hour_start"), "edges")
     )
     table = KeyedResultTable(lines.sparkSession, f"{work_dir}/result", ["hour_start"], "hour_start string, edges long")
     query = (

@@ -86,3 +86,15 @@ def test_event_time_rules(spark):
     df = spark.createDataFrame([(t,) for t in times], "ctime string")
     got = [(r.p_date, r.p_hour) for r in ops.event_time_partition(df, as_text=True).collect()]
     assert got == [("2018-04-06", "7"), ("2018-04-06", "17"), (None, None), (None, None), (None, None), (None, None)]
+
+
+def test_event_time_ignores_session_time_zone(spark):
+    times = ["2018-03-11 2:30:00", "2017-11-05 1:30:00", "2018-04-06 23:59:59"]
+    df = spark.createDataFrame([(t,) for t in times], "ctime string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [(r.p_date, r.p_hour) for r in ops.event_time_partition(df, as_text=True).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [("2018-03-11", "2"), ("2017-11-05", "1"), ("2018-04-06", "23")]
