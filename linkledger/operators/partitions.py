@@ -14,6 +14,7 @@ several tasks instead of letting one task write it alone.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -122,16 +123,21 @@ def partitioned_overwrite(
     location: str,
     partition_cols: Sequence[str] = PARTITION_COLUMNS,
     fmt: str = "parquet",
-) -> None:
-    """Create or replace a table partitioned by ``partition_cols`` with exactly these rows."""
+) -> str:
+    """Create or replace a table partitioned by ``partition_cols`` with exactly these rows.
+
+    The rows go to a new folder under ``location``, made by this call; an
+    existing (external) table of that name is dropped from the catalog first
+    and created again on the new folder. Earlier contents leave the table
+    but no file is deleted. Returns the new folder.
+    """
+    folder = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
+    spark = df.sparkSession
+    if spark.catalog.tableExists(table):
+        staging_table_drop(spark, table)
     rows = df.hint("rebalance", *partition_cols)
-    (
-        rows.write.format(fmt)
-        .partitionBy(*partition_cols)
-        .mode("overwrite")
-        .option("path", location)
-        .saveAsTable(table)
-    )
+    rows.write.format(fmt).partitionBy(*partition_cols).option("path", folder).saveAsTable(table)
+    return folder
 
 
 def partition_counts(df: DataFrame, partition_cols: Sequence[str] = PARTITION_COLUMNS) -> DataFrame:
@@ -145,5 +151,14 @@ def sort_by_partition(df: DataFrame, partition_cols: Sequence[str] = PARTITION_C
 
 
 def staging_table_drop(spark: SparkSession, table: str) -> None:
-    """Drop a loaded table from the catalog (its external files stay where they are)."""
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    """Drop a loaded table from the catalog; its files stay where they are.
+
+    Only external tables (the kind this module creates) are dropped, since
+    dropping a managed table would delete its files.
+    """
+    if not spark.catalog.tableExists(table):
+        return
+    kind = spark.catalog.getTable(table).tableType
+    if kind != "EXTERNAL":
+        raise ValueError(f"{table} is a {kind} table; only external tables are dropped")
+    spark.sql(f"DROP TABLE {table}")

@@ -140,7 +140,7 @@ def load_documents(
         built_on = collection.commit(merged, inputs, built_on, rewritten, partitions)
         for cached in held:
             cached.unpersist()
-        ops.rejected_lines(parsed).write.mode("overwrite").parquet(
+        ops.rejected_lines(parsed).write.parquet(
             f"{collection.root}/_rejects/v{built_on.version:08d}"
         )
     if built_on is not None:
@@ -165,6 +165,7 @@ def bulk_export(writes: DataFrame, path: str, index: str = BULK_INDEX, batch_siz
     range-partitioned and sorted by ``(id, seq)``, so an id's records appear in
     write order even when a hot id spans several files, and no file holds more
     than ``batch_size`` records. Each write is emitted exactly once.
+    ``path`` must not exist yet.
     """
     action = F.to_json(
         F.struct(F.struct(F.lit(index).alias("_index"), F.col("id").alias("_id")).alias("update"))
@@ -175,7 +176,7 @@ def bulk_export(writes: DataFrame, path: str, index: str = BULK_INDEX, batch_siz
         .sortWithinPartitions("id", "seq")
         .select(F.concat_ws("\n", action, body).alias("value"))
     )
-    records.write.option("maxRecordsPerFile", batch_size).mode("overwrite").text(path)
+    records.write.option("maxRecordsPerFile", batch_size).text(path)
 
 
 def read_bulk_actions(spark: SparkSession, path: str) -> DataFrame:

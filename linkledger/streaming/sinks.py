@@ -2,13 +2,15 @@
 
 Each micro-batch of an update-mode query carries the new values of the keys
 it changed. ``KeyedResultTable.write_batch`` (a ``foreachBatch`` function)
-writes them to a folder named by the batch id, replacing that folder if the
-batch is replayed after a restart, so every batch lands exactly once.
-``read`` resolves the table: for each key, the values of its latest batch.
+writes them to a new attempt folder under the batch id. A batch replayed
+after a restart writes another attempt with the same rows (the query is
+deterministic), and nothing is deleted. ``read`` takes one committed attempt
+per batch and resolves the table: for each key, the values of its latest batch.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -24,13 +26,15 @@ class KeyedResultTable:
         self.schema = schema
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id:012d}")
+        batch.write.parquet(f"{self.root}/batch={batch_id:012d}/attempt={uuid.uuid4().hex}")
 
     def read(self) -> DataFrame:
         try:
-            rows = self.spark.read.schema(f"{self.schema}, batch long").parquet(self.root)
+            rows = self.spark.read.schema(f"{self.schema}, batch long, attempt string").parquet(self.root)
         except AnalysisException:
             return self.spark.createDataFrame([], self.schema)
+        chosen = rows.groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        rows = rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
         values = [c for c in rows.columns if c not in self.keys and c != "batch"]
         latest = F.max_by(F.struct(*values), "batch").alias("v")
         return rows.groupBy(*self.keys).agg(latest).select(*self.keys, *[F.col(f"v.{c}").alias(c) for c in values])

@@ -98,3 +98,12 @@ def test_event_time_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [("2018-03-11", "2"), ("2017-11-05", "1"), ("2018-04-06", "23")]
+
+
+def test_drop_refuses_managed_tables(spark):
+    name = unique_table_name("t_managed")
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError):
+        ops.staging_table_drop(spark, name)
+    assert spark.catalog.tableExists(name)
+    ops.staging_table_drop(spark, unique_table_name("t_missing"))
