@@ -278,6 +278,50 @@ def filing_party_mentions(spark: SparkSession, folder: str, sep: str = "; ") ->
     )
 
 
+def company_filing_exposure(
+    spark: SparkSession, folder: str, as_of: str = REPORT_DAY, days: int = WINDOW_DAYS, sep: str = "; "
+) -> DataFrame:
+    """Per registered company: window filings naming it as plaintiff, as defendant or as another party.
+
+    Filings are kept as in the window reports; a company matches when its
+    registered name equals the filing's company name, or an entry of the
+    filing's ``parties`` list, exactly. Every count is aggregated per name
+    before the single join with the registry, so a hot company is one row
+    there. A name registered twice is counted for each registry row; only
+    companies with at least one filing are listed.
+    """
+    tables = _filing_tables(spark, folder)
+    register_parquet_tables(spark, folder, ["enterprise_data"])
+    kept = {role: ops.trailing_days_filter(df, "filing_date", days, as_of) for role, df in tables.items()}
+    named = ops.tagged_union(kept, "role", [F.col("company_name").alias("name")]).select(
+        "name",
+        (F.col("role") == "plaintiff").cast("int").alias("p"),
+        (F.col("role") == "defendant").cast("int").alias("d"),
+        F.lit(0).alias("o"),
+    )
+    parties = ops.tagged_union(kept, "role", [F.explode(F.split("parties", re.escape(sep), -1)).alias("name")])
+    mentioned = parties.where(F.col("name") != "").select("name", F.lit(0).alias("p"), F.lit(0).alias("d"), F.lit(1).alias("o"))
+    per_name = (
+        named.unionByName(mentioned)
+        .where(F.col("name").isNotNull())
+        .groupBy("name")
+        .agg(
+            F.sum("p").cast("bigint").alias("as_plaintiff"),
+            F.sum("d").cast("bigint").alias("as_defendant"),
+            F.sum("o").cast("bigint").alias("as_party"),
+        )
+    )
+    registry = catalog_table_scan(spark, "enterprise_data").select("company_id", "name")
+    return registry.join(per_name, "name").select(
+        "company_id",
+        "name",
+        "as_plaintiff",
+        "as_defendant",
+        "as_party",
+        (F.col("as_plaintiff") + F.col("as_defendant") + F.col("as_party")).alias("total"),
+    )
+
+
 def claim_amount_quantiles_approx(
     spark: SparkSession, folder: str, accuracy: int = 100_000
 ) -> DataFrame:
