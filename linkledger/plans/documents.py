@@ -41,7 +41,7 @@ class LoadResult:
     collection: DataFrame
     rejects: DataFrame
     report: DataFrame
-    version: int | None
+    version: int
 
 
 def read_document_lines(spark: SparkSession, path: str, fmt: str = "table") -> DataFrame:
@@ -108,7 +108,7 @@ def load_documents(
     and the report all read that one table, so they describe the same input.
 
     The first commit of a collection writes it whole (``base`` merged with
-    the writes). Later commits read and rewrite only the id buckets that the
+    the writes, or ``base`` alone when there is nothing to apply). Later commits read and rewrite only the id buckets that the
     writes touch; the snapshot takes every other bucket from the commit it
     builds on.
     """
@@ -143,12 +143,11 @@ def load_documents(
         ops.rejected_lines(parsed).write.parquet(
             f"{collection.root}/_rejects/v{built_on.version:08d}"
         )
-    if built_on is not None:
-        current, version = collection.read(built_on), built_on.version
-    else:
-        current = base if base is not None else spark.createDataFrame([], "id string, doc string")
-        version = None
-    return LoadResult(current, ops.rejected_lines(parsed_all), ops.load_report(parsed_all), version)
+    if built_on is None:
+        first = base if base is not None else spark.createDataFrame([], "id string, doc string")
+        built_on = collection.commit(first, history, None, None, partitions)
+    current = collection.read(built_on)
+    return LoadResult(current, ops.rejected_lines(parsed_all), ops.load_report(parsed_all), built_on.version)
 
 
 def _touched_buckets(writes: DataFrame, buckets: int) -> list[int]:

@@ -13,6 +13,8 @@ unless a job says it returns raw bytes.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -76,6 +78,42 @@ def key_concatenation(company_cells: DataFrame, bucket_chars: int = 2) -> DataFr
     return ops.concat_by_key(pairs, "key", "value", ["row_key"], repeat=2, bucket_chars=bucket_chars)
 
 
+def analysis_counts(company_cells: DataFrame) -> DataFrame:
+    """``[cells, pairs, doubled, keys]`` of a company cell table.
+
+    ``cells`` (cells at their newest version), ``pairs`` (rows, each giving one
+    pair), ``doubled`` and ``keys`` (distinct canonical keys, null counted once).
+    The cells are hash-partitioned by row key once; the per-cell and the
+    per-row aggregates both run on that partitioning, so the whole job has one
+    shuffle of the raw cells.
+    """
+    latest = ops.cell_scan_latest(company_cells.repartition("row_key"))
+    key_here = (F.col("family") == "objects") & (F.col("qualifier") == "object_key")
+    per_row = latest.groupBy("row_key").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        decode_utf8(F.max_by("value", F.when(key_here, F.col("ts")))).alias("key"),
+    )
+    return per_row.agg(
+        F.sum("n_cells").cast("bigint").alias("cells"),
+        F.count(F.lit(1)).alias("pairs"),
+        (F.count(F.lit(1)) * 2).alias("doubled"),
+        (F.countDistinct("key") + F.max(F.col("key").isNull().cast("int"))).cast("bigint").alias("keys"),
+    )
+
+
+@dataclass
+class WideColumnAnalysis:
+    """What the wide-column analysis of a company table produces."""
+
+    concat: DataFrame
+    counts: DataFrame
+
+
+def wide_column_analysis(company_cells: DataFrame) -> WideColumnAnalysis:
+    """Per-key concatenation over the doubled pair set, and the counts that go with it."""
+    return WideColumnAnalysis(key_concatenation(company_cells), analysis_counts(company_cells))
+
+
 # --- jobs over a table folder ---------------------------------------------------------------
 
 
@@ -102,32 +140,16 @@ def cells_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cell_key_concat(spark: SparkSession, folder: str) -> DataFrame:
-    """``[key, value]``: each object_key's from_key values concatenated over the doubled pairs."""
-    return key_concatenation(table_from_folder(spark, folder, "company_cells"))
+    """``[key, value]``: each object_key's from_key values concatenated over the doubled pairs.
 
+    The counts of the same analysis are ``wide_column_counts``.
+    """
+    return wide_column_analysis(table_from_folder(spark, folder, "company_cells")).concat
 
-def wide_column_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The counts the wide-column analysis reports for the company table.
 
-    ``cells`` (cells at their newest version), ``pairs`` (rows, each giving one
-    pair), ``doubled`` and ``keys`` (distinct canonical keys, null counted once).
-    The cells are hash-partitioned by row key once; the per-cell and the
-    per-row aggregates both run on that partitioning, so the whole job has one
-    shuffle of the raw cells.
-    """
-    cells = table_from_folder(spark, folder, "company_cells").repartition("row_key")
-    latest = ops.cell_scan_latest(cells)
-    key_here = (F.col("family") == "objects") & (F.col("qualifier") == "object_key")
-    per_row = latest.groupBy("row_key").agg(
-        F.count(F.lit(1)).alias("n_cells"),
-        decode_utf8(F.max_by("value", F.when(key_here, F.col("ts")))).alias("key"),
-    )
-    return per_row.agg(
-        F.sum("n_cells").cast("bigint").alias("cells"),
-        F.count(F.lit(1)).alias("pairs"),
-        (F.count(F.lit(1)) * 2).alias("doubled"),
-        (F.countDistinct("key") + F.max(F.col("key").isNull().cast("int"))).cast("bigint").alias("keys"),
-    )
+def wide_column_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts the wide-column analysis reports for the company table."""
+    return wide_column_analysis(table_from_folder(spark, folder, "company_cells")).counts
 
 
 def company_snapshot(spark: SparkSession, folder: str) -> DataFrame:

@@ -360,3 +360,24 @@ def test_later_load_rewrites_only_touched_buckets(spark):
     want = _as_rows(doc_fold.load(stored, first + second, "upsert"))
     assert_same_rows([tuple(r) for r in result.collection.collect()], want, ["id", "doc"], json_cols=["doc"])
     assert after.inputs == ("a", "b")
+
+
+def test_empty_first_load_publishes_stored_documents(spark):
+    from linkledger.sources.collection import DocumentCollection
+
+    # Made-up stored documents; the first load has no lines, the second one line.
+    stored = {str(i): {"_key": str(i), "n": i} for i in range(50)}
+    base = spark.createDataFrame(_as_rows(stored), "id string, doc string")
+    schema = "seq long, src_file string, line string"
+    target = new_work_dir(spark, "empty-first")
+    first = documents.load_documents(spark, spark.createDataFrame([], schema), target, "upsert", base)
+    assert first.version == 1
+    assert_same_rows([tuple(r) for r in first.collection.collect()], _as_rows(stored), ["id", "doc"], json_cols=["doc"])
+    lines = [(1, '{"_key": "3", "m": 1}')]
+    second = documents.load_documents(spark, spark.createDataFrame([(1, "f", lines[0][1])], schema), target,
+                                      "upsert", base)
+    commits = DocumentCollection(spark, target).commits()
+    assert [c.version for c in commits] == [1, 2]
+    assert len(set(commits[1].parts) & set(commits[0].parts)) >= len(commits[0].parts) - 1
+    want = _as_rows(doc_fold.load(stored, lines, "upsert"))
+    assert_same_rows([tuple(r) for r in second.collection.collect()], want, ["id", "doc"], json_cols=["doc"])
