@@ -21,16 +21,21 @@ from linkledger.streaming.sources import table_stream
 EDGE_SCHEMA = ", ".join(f"{c} string" for c in EDGE_COLUMNS + PARTITION_COLUMNS)
 
 
-def append_edge_stream(lines: DataFrame, path: str, checkpoint: str):
+def append_edge_stream(lines: DataFrame, path: str, checkpoint: str, spread: int = 4):
     """Start appending merge edges to a date/hour partitioned Parquet folder.
 
     The file sink records every committed batch in its metadata log, so a
     restarted query neither loses nor duplicates files, and readers of the
-    folder see only committed batches.
+    folder see only committed batches. Each batch is distributed by partition
+    and a hash of the edge into ``spread`` groups: a batch writes at most
+    ``spread`` files per partition, and a hot partition is written by
+    ``spread`` tasks (adaptive execution does not run in streaming queries).
     """
     edges = merge_edge_rows(lines).select(*EDGE_COLUMNS, *PARTITION_COLUMNS)
+    spread_key = F.pmod(F.xxhash64(*EDGE_COLUMNS), F.lit(spread))
     return (
-        edges.writeStream.format("parquet")
+        edges.repartition(*PARTITION_COLUMNS, spread_key)
+        .writeStream.format("parquet")
         .partitionBy(*PARTITION_COLUMNS)
         .option("path", path)
         .option("checkpointLocation", checkpoint)
