@@ -6,6 +6,8 @@ import json
 
 import duckdb
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from linkledger.operators import documents as ops
@@ -381,3 +383,36 @@ def test_empty_first_load_publishes_stored_documents(spark):
     assert len(set(commits[1].parts) & set(commits[0].parts)) >= len(commits[0].parts) - 1
     want = _as_rows(doc_fold.load(stored, lines, "upsert"))
     assert_same_rows([tuple(r) for r in second.collection.collect()], want, ["id", "doc"], json_cols=["doc"])
+
+
+_KEYS = st.sampled_from(["a", "b", "a.b", "名"])
+_SCALARS = st.one_of(st.none(), st.integers(-5, 5), st.sampled_from(["x", "", "1"]), st.booleans())
+_VALUES = st.recursive(
+    _SCALARS | st.lists(_SCALARS, max_size=2),
+    lambda inner: st.dictionaries(_KEYS, inner, max_size=3),
+    max_leaves=6,
+)
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.dictionaries(st.sampled_from(["1", "2"]), st.dictionaries(_KEYS, _VALUES, max_size=3), max_size=2),
+    st.lists(st.tuples(st.sampled_from(["1", "2", "3"]), st.dictionaries(_KEYS, _VALUES, max_size=3)), max_size=6),
+)
+def test_merge_equals_fold_on_random_documents(spark, stored_fields, writes):
+    stored = {i: {"_key": i, **d} for i, d in stored_fields.items()}
+    lines = [(n + 1, json.dumps({"_key": i, **d})) for n, (i, d) in enumerate(writes)]
+    want = _as_rows(doc_fold.load(stored, lines, "upsert"))
+    base = spark.createDataFrame(_as_rows(stored), "id string, doc string") if stored else None
+    rows = spark.createDataFrame([(i, n + 1, json.dumps({"_key": i, **d})) for n, (i, d) in enumerate(writes)],
+                                 "id string, seq long, line string")
+    merged = ops.doc_upsert_merge(base, rows.select("id", "seq", F.parse_json("line").alias("doc")))
+    assert_same_rows([tuple(r) for r in merged.collect()], want, ["id", "doc"], json_cols=["doc"])
+    con = duckdb.connect()
+    con.execute("CREATE TABLE stored_docs (id VARCHAR, doc VARCHAR)")
+    if stored:
+        con.executemany("INSERT INTO stored_docs VALUES (?, ?)", _as_rows(stored))
+    con.execute("CREATE TABLE person_doc_lines (line_id BIGINT, src_file VARCHAR, line VARCHAR)")
+    if lines:
+        con.executemany("INSERT INTO person_doc_lines VALUES (?, 'f', ?)", lines)
+    assert_same_rows(con.execute(result_sql("json_upsert_load")).fetchall(), want, ["id", "doc"], json_cols=["doc"])
