@@ -24,9 +24,11 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linkledger.functions.dates import as_date, day_form, to_day
+from linkledger.functions.dates import as_date, day_form
+from linkledger.functions.dates import to_day as to_day_expr
 from linkledger.operators import filings as ops
-from linkledger.sources.tables import catalog_table_scan, register_parquet_tables
+from linkledger.sources.tables import catalog_table_scan as scan_table
+from linkledger.sources.tables import register_parquet_tables
 
 REPORT_DAY = "2018-07-05"
 WINDOW_DAYS = 90
@@ -35,7 +37,7 @@ ROLES = {"plaintiff": "plaintiff_filings", "defendant": "defendant_filings"}
 
 def _filing_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     register_parquet_tables(spark, folder, ROLES.values())
-    return {role: catalog_table_scan(spark, table) for role, table in ROLES.items()}
+    return {role: scan_table(spark, table) for role, table in ROLES.items()}
 
 
 def _kept_rows(tables: dict[str, DataFrame], as_of, days: int) -> DataFrame:
@@ -44,17 +46,17 @@ def _kept_rows(tables: dict[str, DataFrame], as_of, days: int) -> DataFrame:
         role: ops.trailing_days_filter(df, "filing_date", days, as_of) for role, df in tables.items()
     }
     return ops.tagged_union(
-        parts, "role", [F.col("company_name").alias("name"), to_day("filing_date").alias("stat_date")]
+        parts, "role", [F.col("company_name").alias("name"), to_day_expr("filing_date").alias("stat_date")]
     )
 
 
 def _all_days(tables: dict[str, DataFrame]) -> DataFrame:
     """``[role, name, stat_date, ...]`` for every filing with a day, no window."""
-    parts = {role: df.where(to_day("filing_date").isNotNull()) for role, df in tables.items()}
+    parts = {role: df.where(to_day_expr("filing_date").isNotNull()) for role, df in tables.items()}
     return ops.tagged_union(
         parts,
         "role",
-        [F.col("company_name").alias("name"), to_day("filing_date").alias("stat_date")],
+        [F.col("company_name").alias("name"), to_day_expr("filing_date").alias("stat_date")],
     )
 
 
@@ -75,6 +77,73 @@ def entity_daily_activity(
     )
 
 
+# --- building blocks over both lists ---------------------------------------------------------
+
+
+def trailing_days_filter(spark: SparkSession, folder: str, as_of: str = REPORT_DAY, days: int = WINDOW_DAYS) -> DataFrame:
+    """Filing rows of both lists inside the trailing window: ``[role, case_id, name, filing_date]``."""
+    tables = _filing_tables(spark, folder)
+    kept = {role: ops.trailing_days_filter(df, "filing_date", days, as_of) for role, df in tables.items()}
+    return ops.tagged_union(kept, "role", ["case_id", F.col("company_name").alias("name"), "filing_date"])
+
+
+def to_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Every filing row with its day (null when it has none): ``[role, case_id, filing_date, stat_date]``."""
+    return ops.tagged_union(
+        _filing_tables(spark, folder), "role", ["case_id", "filing_date", to_day_expr("filing_date").alias("stat_date")]
+    )
+
+
+def cutoff_date(spark: SparkSession, folder: str, days: int = WINDOW_DAYS) -> DataFrame:
+    """Filing rows with a day, with the cutoff of the window that ends on it (day minus ``days``)."""
+    rows = to_day(spark, folder).where(F.col("stat_date").isNotNull())
+    return rows.select("role", "case_id", "stat_date", F.date_sub("stat_date", days).alias("cutoff"))
+
+
+def daily_entity_count(spark: SparkSession, folder: str, as_of: str = REPORT_DAY, days: int = WINDOW_DAYS) -> DataFrame:
+    """Window filings per company and day, counted per list: ``[role, name, stat_date, cnt]``."""
+    tables = _filing_tables(spark, folder)
+    parts = {
+        role: ops.daily_entity_count(ops.filing_days(ops.trailing_days_filter(df, "filing_date", days, as_of)))
+        for role, df in tables.items()
+    }
+    return ops.tagged_union(parts, "role", ["name", "stat_date", "cnt"])
+
+
+def union_all(spark: SparkSession, folder: str, as_of: str = REPORT_DAY, days: int = WINDOW_DAYS) -> DataFrame:
+    """The per-list daily counts stacked, repeats kept: ``[name, stat_date, cnt]``."""
+    return daily_entity_count(spark, folder, as_of, days).select("name", "stat_date", "cnt")
+
+
+def sum_partial_counts(spark: SparkSession, folder: str, as_of: str = REPORT_DAY, days: int = WINDOW_DAYS) -> DataFrame:
+    """The stacked per-list counts summed per company and day; equal to the flagship report."""
+    return ops.sum_partial_counts(union_all(spark, folder, as_of, days), ["name", "stat_date"])
+
+
+def preview(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The first ``n`` rows of the flagship report by name (nulls first) and day: a repeatable preview."""
+    report = entity_daily_activity(spark, folder)
+    return ops.preview(report, n, [F.col("name").asc_nulls_first(), F.col("stat_date").asc()])
+
+
+def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of every table of the data set, nulls and repeats included: ``[table_name, cnt]``."""
+    names = [
+        "plaintiff_filings", "defendant_filings", "company_cells", "officer_cells", "person_doc_lines",
+        "stored_docs", "merge_edge_lines", "crm_edges", "enterprise_data",
+    ]
+    register_parquet_tables(spark, folder, names)
+    counts = [scan_table(spark, t).agg(F.count(F.lit(1)).alias("cnt")).select(
+        F.lit(t).alias("table_name"), "cnt") for t in names]
+    return ops.union_all(*counts)
+
+
+def catalog_table_scan(spark: SparkSession, folder: str, table: str = "enterprise_data") -> DataFrame:
+    """The company registry read whole through the catalog."""
+    register_parquet_tables(spark, folder, [table])
+    return scan_table(spark, table)
+
+
 # --- window reports -----------------------------------------------------------------------
 
 
@@ -151,7 +220,7 @@ def litigation_by_province(
     """
     tables = _filing_tables(spark, folder)
     register_parquet_tables(spark, folder, ["enterprise_data"])
-    registry = catalog_table_scan(spark, "enterprise_data").select(
+    registry = scan_table(spark, "enterprise_data").select(
         F.col("name").alias("reg_name"), "province", "status"
     )
     kept = _kept_rows(tables, as_of, days)
@@ -205,7 +274,7 @@ def filing_date_quality(spark: SparkSession, folder: str, as_of: str = REPORT_DA
     rows = ops.tagged_union(
         tables,
         "source",
-        [day_form("filing_date").alias("form"), to_day("filing_date").alias("day")],
+        [day_form("filing_date").alias("form"), to_day_expr("filing_date").alias("day")],
     )
     return rows.groupBy("source", "form").agg(
         F.count(F.lit(1)).alias("cnt"),
@@ -230,7 +299,7 @@ def late_filing_rows(spark: SparkSession, folder: str, lag_days: int = 90) -> Da
     rows = ops.tagged_union(
         tables,
         "source",
-        [to_day("filing_date").alias("day"), F.to_date("loaded_at").alias("load_day")],
+        [to_day_expr("filing_date").alias("day"), F.to_date("loaded_at").alias("load_day")],
     )
     lag = F.datediff("load_day", "day")
     late = rows.where(F.col("day").isNotNull() & (lag > lag_days)).withColumn("lag", lag)
@@ -311,7 +380,7 @@ def company_filing_exposure(
             F.sum("o").cast("bigint").alias("as_party"),
         )
     )
-    registry = catalog_table_scan(spark, "enterprise_data").select("company_id", "name")
+    registry = scan_table(spark, "enterprise_data").select("company_id", "name")
     return registry.join(per_name, "name").select(
         "company_id",
         "name",
@@ -343,6 +412,6 @@ def claim_amount_quantiles_approx(
 def table_row_count(spark: SparkSession, folder: str, table: str = "enterprise_data") -> DataFrame:
     """Number of rows of a catalog table, nulls and repeats included (0 when empty)."""
     register_parquet_tables(spark, folder, [table])
-    return catalog_table_scan(spark, table).agg(F.count(F.lit(1)).alias("cnt"))
+    return scan_table(spark, table).agg(F.count(F.lit(1)).alias("cnt"))
 
 
