@@ -342,6 +342,11 @@ def doc_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ops.rejected_lines(_parsed(spark, folder))
 
 
+def doc_key_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """``[seq, id]`` of every accepted line: the document id its key names."""
+    return _parsed(spark, folder).where(F.col("status") == ops.ACCEPTED).select("seq", "id")
+
+
 def doc_write_history(spark: SparkSession, folder: str) -> DataFrame:
     """Per id: accepted writes, how many used a numeric key, first and last line."""
     acc = _parsed(spark, folder).where(F.col("status") == ops.ACCEPTED)

@@ -179,6 +179,23 @@ def edge_partition_skew(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def synthetic_time_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Officer edges with partitions hashed from the row key: ``[row_key, ctime, p_date, p_hour]``."""
+    cells = table_from_folder(spark, folder, "officer_cells")
+    edges = cell_ops.cell_scan_columns(cells, [("relationships", q, q) for q in OFFICER_QUALIFIERS])
+    return ops.synthetic_time_partition(edges, "row_key").select("row_key", "ctime", "p_date", "p_hour")
+
+
+def edge_rename(spark: SparkSession, folder: str) -> DataFrame:
+    """Officer edges in edge-table columns, ``from_key``/``to_key`` renamed ``object_from``/``object_to``."""
+    return officer_edge_rows(table_from_folder(spark, folder, "officer_cells"))
+
+
+def partition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per ``(p_date, p_hour)`` of the existing edge table, unsorted."""
+    return ops.partition_counts(table_from_folder(spark, folder, "crm_edges"))
+
+
 def json_scan_inferred_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Merge edge lines read as a table with an inferred schema."""
     lines = table_from_folder(spark, folder, "merge_edge_lines")

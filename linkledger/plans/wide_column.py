@@ -147,6 +147,21 @@ def cell_key_concat(spark: SparkSession, folder: str) -> DataFrame:
     return wide_column_analysis(table_from_folder(spark, folder, "company_cells")).concat
 
 
+def cell_scan_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The three endpoint columns of the officer table, one row per row key having any of them."""
+    return officer_edges(table_from_folder(spark, folder, "officer_cells"))
+
+
+def pair_project(spark: SparkSession, folder: str) -> DataFrame:
+    """``[row_key, key, value]``: every company row's newest object_key and from_key (null when absent)."""
+    return ops.pair_project(table_from_folder(spark, folder, "company_cells"), "objects", "object_key", "from_key")
+
+
+def self_union(spark: SparkSession, folder: str) -> DataFrame:
+    """The company pairs taken twice, tagged ``src`` 0 and 1: ``[row_key, key, value, src]``."""
+    return ops.self_union(pair_project(spark, folder))
+
+
 def wide_column_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts the wide-column analysis reports for the company table."""
     return wide_column_analysis(table_from_folder(spark, folder, "company_cells")).counts

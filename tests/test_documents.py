@@ -26,6 +26,7 @@ SQL_JOBS = [
     "doc_bulk_export",
     "json_replace_load",
     "doc_stale_fields",
+    "doc_key_extract",
 ]
 
 

@@ -18,6 +18,9 @@ JOBS = {
     "json_edge_partition_load": edges.json_edge_partition_load,
     "merge_edge_dedupe": edges.merge_edge_dedupe,
     "union_sources": edges.union_sources_of_tables,
+    "synthetic_time_partition": edges.synthetic_time_partition,
+    "edge_rename": edges.edge_rename,
+    "partition_counts": edges.partition_counts,
 }
 
 

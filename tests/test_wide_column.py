@@ -28,6 +28,9 @@ JOBS = [
     "dangling_edge_report",
     "repointed_edges",
     "officer_role_summary",
+    "cell_scan_columns",
+    "pair_project",
+    "self_union",
 ]
 
 
