@@ -342,6 +342,15 @@ def doc_reject_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return ops.rejected_lines(_parsed(spark, folder))
 
 
+def rebalance(spark: SparkSession, folder: str, partitions: int = 40) -> DataFrame:
+    """The document lines spread evenly over ``partitions`` partitions, as a load does before parsing.
+
+    A round-robin ``repartition``: every line stays, once, whatever skew the
+    input files had.
+    """
+    return _lines(spark, folder).repartition(partitions).select("seq", "line")
+
+
 def doc_key_extract(spark: SparkSession, folder: str) -> DataFrame:
     """``[seq, id]`` of every accepted line: the document id its key names."""
     return _parsed(spark, folder).where(F.col("status") == ops.ACCEPTED).select("seq", "id")

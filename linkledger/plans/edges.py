@@ -191,6 +191,21 @@ def edge_rename(spark: SparkSession, folder: str) -> DataFrame:
     return officer_edge_rows(table_from_folder(spark, folder, "officer_cells"))
 
 
+def temp_view_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Officer edges with synthetic partitions named as a temporary view and selected in SQL.
+
+    The SQL renames the endpoints into the edge table's columns, as an
+    ``INSERT ... SELECT`` from such a view would.
+    """
+    cells = table_from_folder(spark, folder, "officer_cells")
+    edges = cell_ops.cell_scan_columns(cells, [("relationships", q, q) for q in OFFICER_QUALIFIERS])
+    view = unique_table_name("officer_edges")
+    ops.synthetic_time_partition(edges, "row_key").createOrReplaceTempView(view)
+    return spark.sql(
+        f"SELECT object_key, from_key AS object_from, to_key AS object_to, ctime, p_date, p_hour FROM {view}"
+    )
+
+
 def partition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per ``(p_date, p_hour)`` of the existing edge table, unsorted."""
     return ops.partition_counts(table_from_folder(spark, folder, "crm_edges"))

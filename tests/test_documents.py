@@ -27,6 +27,7 @@ SQL_JOBS = [
     "json_replace_load",
     "doc_stale_fields",
     "doc_key_extract",
+    "rebalance",
 ]
 
 
@@ -417,3 +418,11 @@ def test_merge_equals_fold_on_random_documents(spark, stored_fields, writes):
     if lines:
         con.executemany("INSERT INTO person_doc_lines VALUES (?, 'f', ?)", lines)
     assert_same_rows(con.execute(result_sql("json_upsert_load")).fetchall(), want, ["id", "doc"], json_cols=["doc"])
+
+
+def test_rebalance_spreads_lines_evenly(spark, root):
+    df = documents.rebalance(spark, f"{root}/sf0.01", partitions=40)
+    sizes = [r["n"] for r in df.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) == 40
+    assert sum(sizes) == spark.read.parquet(f"{root}/sf0.01/person_doc_lines.parquet").count()
+    assert max(sizes) - min(sizes) <= df.sparkSession.read.parquet(f"{root}/sf0.01/person_doc_lines.parquet").rdd.getNumPartitions() + 1

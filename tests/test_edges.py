@@ -21,6 +21,7 @@ JOBS = {
     "synthetic_time_partition": edges.synthetic_time_partition,
     "edge_rename": edges.edge_rename,
     "partition_counts": edges.partition_counts,
+    "temp_view_sql": edges.temp_view_sql,
 }
 
 
