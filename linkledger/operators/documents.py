@@ -209,13 +209,3 @@ def doc_upsert_merge(
     if untouched is not None:
         merged = merged.unionByName(untouched.select("id", "doc"))
     return merged
-
-
-def documents_as_text(docs: DataFrame) -> DataFrame:
-    """``[id, doc]`` with the document as JSON text (keys sorted, so equal documents are equal text)."""
-    return docs.select("id", F.to_json("doc").alias("doc"))
-
-
-def documents_from_text(docs: DataFrame, id_col: str = "id", doc_col: str = "doc") -> DataFrame:
-    """``[id, doc]`` with JSON text parsed into variant objects."""
-    return docs.select(F.col(id_col).alias("id"), F.parse_json(doc_col).alias("doc"))

@@ -131,3 +131,24 @@ def test_decode_matches_lenient_utf8(spark, values):
     rows = [("r", "f", str(i), 1, v) for i, v in enumerate(values)]
     got = {r.qualifier: r.value for r in ops.cells_decode(_cells(spark, rows)).collect()}
     assert got == {str(i): v.decode("utf-8", "replace") for i, v in enumerate(values)}
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.text(max_size=6), min_size=1, max_size=10))
+def test_valid_text_round_trips(spark, texts):
+    from linkledger.functions.text import decode_utf8, encode_utf8
+
+    rows = [("r", "f", str(i), 1, t.encode("utf-8", "surrogatepass")) for i, t in enumerate(texts)]
+    rows = [r for r in rows if _valid(r[4])]
+    if not rows:
+        return
+    df = _cells(spark, rows).select("value", encode_utf8(decode_utf8("value")).alias("back"))
+    assert all(bytes(r.value) == bytes(r.back) for r in df.collect())
+
+
+def _valid(b: bytes) -> bool:
+    try:
+        b.decode("utf-8")
+        return True
+    except UnicodeDecodeError:
+        return False
