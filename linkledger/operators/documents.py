@@ -27,6 +27,10 @@ a document's writes in one place:
 3. the result is rebuilt from the deepest level up: a path with surviving
    children becomes the object of them, any other path keeps its winner.
 
+Documents are objects, so the root never holds a barrier: the levels start
+at the top-level fields and the root is assembled from them at the end,
+which spares a shuffle of whole documents.
+
 The nodes of each level are written as a table under the shared folder
 (``spark.checkpoint.dir``), so the plan of one level never carries the
 lineage of all earlier ones and a lost executor only costs the current level.
@@ -164,8 +168,14 @@ def doc_upsert_merge(
     if base is not None:
         untouched = base.join(write_ids, "id", "left_anti")
         base = base.join(write_ids, "id", "left_semi").select("id", F.parse_json("doc").alias("doc"))
-    frontier = _ranked(base, writes).select(
-        "id", F.array().cast(T.ArrayType(T.StringType())).alias("path"), "rank", F.col("doc").alias("v")
+    # Every document is an object, so the root never holds a barrier and is
+    # always rebuilt from its fields: the levels start at the top-level
+    # fields, and a document without fields leaves one placeholder row.
+    top = F.try_variant_get(F.col("doc"), "$", "map<string,variant>")
+    frontier = (
+        _ranked(base, writes)
+        .select("id", "rank", F.explode_outer(top).alias("k", "v"))
+        .select("id", F.array("k").alias("path"), "rank", "v")
     )
     levels: list[DataFrame] = []
     for _ in range(max_depth):
@@ -193,18 +203,17 @@ def doc_upsert_merge(
     else:
         raise ValueError(f"documents nest deeper than max_depth={max_depth}")
 
+    def children(rows: DataFrame, parent: Column) -> DataFrame:
+        entries = F.collect_list(F.struct(F.element_at("path", -1).alias("k"), F.col("value").alias("v")))
+        named = F.filter(entries, lambda e: e["k"].isNotNull())
+        return rows.groupBy("id", parent.alias("path")).agg(F.to_variant_object(F.map_from_entries(named)).alias("obj"))
+
     result = levels[-1].select("id", "path", F.col("winner").alias("value"))
     for stats in reversed(levels[:-1]):
-        depth = F.size("path")
-        parents = result.groupBy(
-            "id", F.slice("path", 1, depth - 1).alias("path")
-        ).agg(
-            F.to_variant_object(
-                F.map_from_entries(F.collect_list(F.struct(F.element_at("path", -1), F.col("value"))))
-            ).alias("obj")
-        )
+        parents = children(result, F.slice("path", 1, F.size("path") - 1))
         joined = stats.join(parents, ["id", "path"], "left")
         result = joined.select("id", "path", F.coalesce(F.col("obj"), F.col("winner")).alias("value"))
+    result = children(result, F.array().cast(T.ArrayType(T.StringType()))).select("id", F.col("obj").alias("value"))
     merged = result.select("id", F.to_json("value").alias("doc"))
     if untouched is not None:
         merged = merged.unionByName(untouched.select("id", "doc"))
