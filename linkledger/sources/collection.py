@@ -37,17 +37,12 @@ _BUCKET_DIR = re.compile(r"/bucket=(\d+)$")
 
 @dataclass(frozen=True, order=True)
 class Commit:
+    """One committed snapshot. ``parts`` is None until loaded (see ``DocumentCollection.parts_of``)."""
+
     version: int
     inputs: tuple[str, ...]
     buckets: int
-    parts: tuple[str, ...]
-
-    def parts_of(self, buckets: Iterable[int] | None) -> list[str]:
-        """The folders of the given buckets (all folders when None)."""
-        if buckets is None:
-            return list(self.parts)
-        wanted = set(buckets)
-        return [p for p in self.parts if int(_BUCKET_DIR.search(p).group(1)) in wanted]
+    parts: tuple[str, ...] | None = None
 
 
 def bucket_of(id_col: str | Column, buckets: int) -> Column:
@@ -87,12 +82,27 @@ class DocumentCollection:
             if not self._log_ready:
                 self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._log)
                 self._log_ready = True
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log).collect()
-            self._known = sorted(
-                Commit(r.version, tuple(r.inputs or ()), r.buckets, tuple(r.parts or ())) for r in rows
-            )
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
+            rows = log.select("version", "inputs", "buckets").collect()
+            self._known = sorted(Commit(r.version, tuple(r.inputs or ()), r.buckets) for r in rows)
         return list(self._known)
 
+    def parts_of(self, commit: Commit, buckets: Iterable[int] | None = None) -> list[str]:
+        """The folders of a commit's snapshot, only those of ``buckets`` when given.
+
+        The folder list of a commit is read from the log when first needed,
+        so listing commits stays small however many buckets they hold.
+        """
+        parts = commit.parts
+        if parts is None:
+            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
+            row = log.where(F.col("version") == commit.version).select("parts").first()
+            parts = tuple(row.parts or ()) if row is not None else ()
+        if buckets is None:
+            return list(parts)
+        wanted = set(buckets)
+        return [p for p in parts if int(_BUCKET_DIR.search(p).group(1)) in wanted]
+
     def latest(self) -> Commit | None:
         commits = self.commits()
         return commits[-1] if commits else None
@@ -105,7 +115,7 @@ class DocumentCollection:
         commit = commit or self.latest()
         if commit is None:
             return None
-        parts = commit.parts_of(buckets)
+        parts = self.parts_of(commit, buckets)
         if not parts:
             return self.spark.createDataFrame([], DOC_SCHEMA)
         return self.spark.read.schema(DOC_SCHEMA).parquet(*parts)
@@ -138,7 +148,7 @@ class DocumentCollection:
         kept: list[str] = []
         if rewritten is not None and previous is not None:
             replaced = set(rewritten)
-            kept = previous.parts_of(b for b in range(self.buckets) if b not in replaced)
+            kept = self.parts_of(previous, [b for b in range(self.buckets) if b not in replaced])
         commit = Commit(version, tuple(inputs), self.buckets, tuple(sorted(kept + new_parts)))
         row = self.spark.createDataFrame(
             [(commit.version, list(commit.inputs), commit.buckets, list(commit.parts))], COMMIT_SCHEMA

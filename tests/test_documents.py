@@ -354,16 +354,19 @@ def test_later_load_rewrites_only_touched_buckets(spark):
         return documents.load_documents(spark, df, target, "upsert", base)
 
     load(first, "a")
-    before = DocumentCollection(spark, target).latest()
+    collection = DocumentCollection(spark, target)
+    before = collection.parts_of(collection.latest())
     result = load(second, "b")
-    after = DocumentCollection(spark, target).latest()
-    new = [p for p in after.parts if p not in before.parts]
+    collection = DocumentCollection(spark, target)
+    after_commit = collection.latest()
+    after = collection.parts_of(after_commit)
+    new = [p for p in after if p not in before]
     assert 1 <= len(new) <= 2
-    assert len(after.parts) == len(before.parts)
-    assert set(after.parts) - set(new) <= set(before.parts)
+    assert len(after) == len(before)
+    assert set(after) - set(new) <= set(before)
     want = _as_rows(doc_fold.load(stored, first + second, "upsert"))
     assert_same_rows([tuple(r) for r in result.collection.collect()], want, ["id", "doc"], json_cols=["doc"])
-    assert after.inputs == ("a", "b")
+    assert after_commit.inputs == ("a", "b")
 
 
 def test_empty_first_load_publishes_stored_documents(spark):
@@ -380,9 +383,11 @@ def test_empty_first_load_publishes_stored_documents(spark):
     lines = [(1, '{"_key": "3", "m": 1}')]
     second = documents.load_documents(spark, spark.createDataFrame([(1, "f", lines[0][1])], schema), target,
                                       "upsert", base)
-    commits = DocumentCollection(spark, target).commits()
+    collection = DocumentCollection(spark, target)
+    commits = collection.commits()
     assert [c.version for c in commits] == [1, 2]
-    assert len(set(commits[1].parts) & set(commits[0].parts)) >= len(commits[0].parts) - 1
+    first_parts, second_parts = collection.parts_of(commits[0]), collection.parts_of(commits[1])
+    assert len(set(second_parts) & set(first_parts)) >= len(first_parts) - 1
     want = _as_rows(doc_fold.load(stored, lines, "upsert"))
     assert_same_rows([tuple(r) for r in second.collection.collect()], want, ["id", "doc"], json_cols=["doc"])
 
