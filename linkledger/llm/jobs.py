@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.llm import exact_dedup, line_dedup, ngram_join, packing, quality, sharding
+from linkledger.llm import exact_dedup, line_dedup, ngram_join, packing, quality, sharding, substring_dedup
 from linkledger.sources.tables import parquet_path
 
 SHARDS = 24
@@ -26,6 +26,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     return ngram_join.similar_components(_documents(spark, folder), words=3, percent=90)
 
 
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds too, by place and source."""
+    return substring_dedup.shared_passages(_documents(spark, folder))
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that other documents hold too, dropped: ``[doc_id, n_lines, n_dropped, kept_sha256]``."""
     kept = line_dedup.drop_repeated_lines(_documents(spark, folder))

@@ -277,3 +277,18 @@ def similar_components(
         F.col("size").alias("n_shingles"),
         F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("name")).alias("component_id"),
     )
+
+
+def drop_similar(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80
+) -> DataFrame:
+    """``docs`` with one document left of every group of linked texts, columns as before.
+
+    The document with the smallest id of a group stays. Texts without words and rows
+    with a null id all stay.
+    """
+    found = similar_components(docs, id_col, text_col, words, percent)
+    lost = materialize(
+        found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_lost")).distinct(), "similar-rows"
+    )
+    return docs.join(lost, docs[id_col] == lost["_lost"], "left_anti")
