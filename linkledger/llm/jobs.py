@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkledger.llm import exact_dedup, line_dedup, ngram_join, packing, quality, sharding, substring_dedup
+from linkledger.llm import (
+    exact_dedup,
+    html_text,
+    licenses,
+    line_dedup,
+    ngram_join,
+    packing,
+    pieces,
+    quality,
+    sharding,
+    substring_dedup,
+)
 from linkledger.sources.tables import parquet_path
 
 SHARDS = 24
@@ -21,6 +32,28 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(parquet_path(folder, "documents"))
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in documents, one row each, with their wording."""
+    return licenses.license_notices(_documents(spark, folder))
+
+
+def encoded_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Piece ids of every document, by chunk; ``exact`` tells whether they decode to the chunk's text."""
+    path = model or _tokenizer("piece_bpe_32k.model")
+    decoded = pieces.decode_documents(pieces.encode_documents(_documents(spark, folder), path), path)
+    return decoded.select(
+        "doc_id",
+        "chunk",
+        (F.octet_length("ids") / 4).cast("long").alias("n_ids"),
+        "ids",
+        (F.crc32(F.col("text").cast("binary")) == F.col("text_crc32")).alias("exact"),
+    )
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents linked by 90% of their three-word shingles: ``[doc_id, n_shingles, component_id]``."""
     return ngram_join.similar_components(_documents(spark, folder), words=3, percent=90)
@@ -31,6 +64,12 @@ def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     return substring_dedup.shared_passages(_documents(spark, folder))
 
 
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page: ``[page_id, url, text, n_chars]``."""
+    texts = html_text.page_texts(spark.read.parquet(parquet_path(folder, "pages")))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that other documents hold too, dropped: ``[doc_id, n_lines, n_dropped, kept_sha256]``."""
     kept = line_dedup.drop_repeated_lines(_documents(spark, folder))
@@ -70,5 +109,5 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Pieces of documents packed into sequences of 2048 tokens, with checksums of their ids."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = tokenizer or _tokenizer("word_bpe_49k.json")
     return packing.with_checksum(packing.pack_documents(_documents(spark, folder), path))
