@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 CHUNK = 1 << 16
 #: Characters of a word that is solved whole, and states at an edge (the longest piece has 16 characters).
@@ -362,4 +363,4 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
             ]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*encoded.columns, "text"])
 
-    return encoded.mapInArrow(decode, encoded.schema.add("text", "string"))
+    return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", StringType())]))
