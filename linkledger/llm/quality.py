@@ -154,5 +154,9 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", sample_rows: int =
 
 def keep_good_texts(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000) -> DataFrame:
     """The rows of ``docs`` whose text passes every rule, with the columns they had."""
-    judged = quality_verdicts(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_col), text_col, sample_rows)
-    return judged.where("kept").select("row.*")
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    judged = quality_verdicts(docs.select(row, F.col(text_col)), text_col, sample_rows)
+    # Spark moves a plain filter below the columns it needs, and would then repeat their
+    # expressions many times over; one that isn't deterministic stays where it is.
+    kept = judged.withColumn("kept", F.col("kept") & (F.spark_partition_id() >= 0))
+    return kept.where("kept").select("row.*")
