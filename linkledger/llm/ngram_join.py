@@ -200,8 +200,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
     return likely.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def _across(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs ``[a, b]`` of nodes that share a piece but not a component.
+def _across(members: DataFrame, components: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``[a, b]`` of nodes that share a piece but not a component, and that their sketches allow to link.
 
     Of each piece's largest component no two nodes are looked at together.
     """
@@ -219,14 +219,16 @@ def _across(members: DataFrame, components: DataFrame) -> DataFrame:
         .select("print", "largest"),
         "mixed-pieces",
     )
-    open_nodes = materialize(placed.join(mixed_prints, "print"), "open-nodes")
-    strays = open_nodes.where("component != largest").select(
-        "print", F.col("node").alias("stray"), F.col("component").alias("own")
+    open_nodes = materialize(placed.join(mixed_prints, "print").join(nodes, "node"), "open-nodes")
+    x, y = open_nodes.alias("x"), open_nodes.where("component != largest").alias("y")
+    met = x.join(
+        y,
+        (F.col("x.print") == F.col("y.print"))
+        & (F.col("x.component") != F.col("y.component"))
+        & ((F.col("x.component") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node")))
+        & _may_link(percent),
     )
-    met = open_nodes.join(strays, "print").where(
-        "component != own AND (component = largest OR node < stray)"
-    )
-    return met.select(F.least("node", "stray").alias("a"), F.greatest("node", "stray").alias("b")).distinct()
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def similar_components(
@@ -265,7 +267,7 @@ def similar_components(
     )
     stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(_verified(stars, nodes, texts, words, percent), "star-links")
-    rest = _across(members, connected_components(links)).join(stars, ["a", "b"], "left_anti")
+    rest = _across(members, connected_components(links), nodes, percent).join(stars, ["a", "b"], "left_anti")
     more = materialize(_verified(rest, nodes, texts, words, percent), "cross-links")
     components = connected_components(links.unionByName(more)).select("node", "component")
 
