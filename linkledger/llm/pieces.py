@@ -352,7 +352,8 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     """``encoded`` with the ``text`` of each chunk's ids added."""
     name = Path(model).name
     encoded.sparkSession.sparkContext.addFile(model)
-    at, chunk = encoded.columns.index("ids"), encoded.columns.index("chunk")
+    names = encoded.columns
+    at, chunk = names.index("ids"), names.index("chunk")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(SparkFiles.get(name))
@@ -361,6 +362,6 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
                 pieces.decode(np.frombuffer(ids, "<i4"), number == 0)
                 for ids, number in zip(batch.column(at).to_pylist(), batch.column(chunk).to_pylist())
             ]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*encoded.columns, "text"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*names, "text"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema, StructField("text", StringType())]))
