@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 # Text shape of a usable filing date: a yyyy-MM-dd day, optionally a space and
 # a clock time h:mm, h:mm:ss or h:mm:ss.fraction.
-DAY_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DAY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?$"
-DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?$"
+DAY_ONLY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DAY_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?\z"
+DAY_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?\z"
 
 
 def _col(c: str | Column) -> Column:

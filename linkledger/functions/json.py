@@ -1,7 +1,9 @@
 """JSON line expressions, evaluated in the JVM with Spark's variant type.
 
-``try_parse_json`` parses a line into a variant and returns null for text
-that is not one JSON value or that repeats a field name in an object. A line
+``try_parse_json`` parses text into a variant and returns null for text that
+does not start with a JSON value or that repeats a field name in an object. It
+ignores what follows that value, so a line is parsed inside an array whose
+last element is the line's own hash: only a line that is one value leaves both in place. A line
 is an *object line* when it parses and its first non-blank character is
 ``{``. Field values are read with ``try_variant_get``, which never throws.
 """
@@ -20,7 +22,10 @@ def _col(c: str | Column) -> Column:
 
 def parse_line(line: str | Column) -> Column:
     """The line as a variant, or null when it is not valid JSON."""
-    return F.try_parse_json(_col(line))
+    line = _col(line)
+    mark = F.xxhash64(line)
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "long") == mark, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def is_object_line(line: str | Column, parsed: str | Column) -> Column:

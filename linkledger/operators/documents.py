@@ -48,7 +48,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkledger.functions.json import is_object_line, parse_line
-from linkledger.session import materialize_observed
+from linkledger.session import materialize, materialize_observed
 
 ACCEPTED = "accepted"
 MALFORMED = "malformed"
@@ -148,7 +148,6 @@ def doc_replace_by_key(base: DataFrame | None, writes: DataFrame) -> DataFrame:
 def doc_upsert_merge(
     base: DataFrame | None,
     writes: DataFrame,
-    max_depth: int = 64,
     held: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Merge writes into stored documents field by field (see module doc).
@@ -156,7 +155,7 @@ def doc_upsert_merge(
     ``base`` is the stored collection ``[id, doc]`` (JSON text) or None;
     ``writes`` is ``[id, seq, doc]`` (variant). Returns ``[id, doc]`` as text.
     Stored documents whose id has no write pass through as they are, without
-    being parsed. Raises when documents nest deeper than ``max_depth``.
+    being parsed.
 
     Each level's aggregate is used twice (next level and rebuild). With
     ``held``, the aggregates are cached and added to that list, and the
@@ -178,7 +177,7 @@ def doc_upsert_merge(
         .select("id", F.array("k").alias("path"), "rank", "v")
     )
     levels: list[DataFrame] = []
-    for _ in range(max_depth):
+    while True:
         fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
         nodes, seen = materialize_observed(
             frontier.withColumn("m", fields), "merge-level", {"parents": F.count_if(F.size("m") > 0)}
@@ -193,15 +192,15 @@ def doc_upsert_merge(
         levels.append(stats)
         if not seen["parents"]:
             break
+        # Few fields have a barrier. As a table of their own, a hot document's rows can be split over tasks.
+        barriers = materialize(stats.where("barrier IS NOT NULL").select("id", "path", "barrier"), "merge-barriers")
         frontier = (
             nodes.where(F.col("m").isNotNull())
             .select("id", "path", "rank", F.explode("m").alias("k", "v"))
-            .join(stats.select("id", "path", "barrier"), ["id", "path"])
+            .join(barriers, ["id", "path"], "left")
             .where(F.col("barrier").isNull() | (F.col("rank") > F.col("barrier")))
             .select("id", F.concat("path", F.array("k")).alias("path"), "rank", "v")
         )
-    else:
-        raise ValueError(f"documents nest deeper than max_depth={max_depth}")
 
     def children(rows: DataFrame, parent: Column) -> DataFrame:
         entries = F.collect_list(F.struct(F.element_at("path", -1).alias("k"), F.col("value").alias("v")))

@@ -12,8 +12,9 @@ Components in MapReduce and Beyond", SoCC 2014). Edges are kept as
 Alternating the two converges in O(log^2 n) rounds to a forest of stars in
 which every node points at the smallest node of its component. Each round
 is two aggregations and two joins. The per-node minimum is a partial
-aggregate and the hub-side joins are split by adaptive skew handling, so a
-hub node with millions of neighbours never lands whole in one task. Every
+aggregate, written as a table before it is joined: adaptive execution only
+splits a join whose sides come straight from a shuffle, so this keeps a
+hub node with millions of neighbours from landing whole in one task. Every
 round's edge set is written to the shared folder, so the plan stays one
 round long; the loop stops as soon as the edges form one star per component.
 """
@@ -37,13 +38,14 @@ def _canonical(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    low = materialize(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m")), "components-lowest")
     larger = both.where(F.col("b") > F.col("a"))
     return _canonical(larger.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    low = edges.groupBy("a").agg(F.min("b").alias("m"))
+    edges = materialize(edges, "components-large-star")
+    low = materialize(edges.groupBy("a").agg(F.min("b").alias("m")), "components-lowest")
     linked = edges.join(low, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     own = low.select("a", F.col("m").alias("b"))
     return _canonical(linked.unionByName(own))
@@ -63,7 +65,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return per_node.where((F.col("c") > 1) | ((F.col("c") >= 1) & (F.col("p") == 1))).isEmpty()
 
 
-def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """Components of the graph of ``links`` ``[a, b]`` (undirected, repeats and self links allowed).
 
     Returns ``[node, component, size]`` for every node named in a link:
@@ -76,14 +78,11 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
         .distinct()
     )
     edges = materialize(_canonical(links), "components-round")
-    for _ in range(max_rounds):
-        if _is_star_forest(edges):
-            break
+    while not _is_star_forest(edges):
         edges = materialize(_small_star(_large_star(edges)), "components-round")
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     labelled = nodes.join(edges, nodes["node"] == edges["a"], "left").select(
         "node", F.coalesce(F.col("b"), F.col("node")).alias("component")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    labelled = materialize(labelled, "components-labels")
+    sizes = materialize(labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size")), "components-sizes")
     return labelled.join(sizes, "component").select("node", "component", "size")

@@ -27,7 +27,7 @@ PARTITION_COLUMNS = ["p_date", "p_hour"]
 # The four load days that synthetic partitions spread edges over.
 SYNTHETIC_DATES = ["2018-04-05", "2018-04-06", "2018-04-07", "2018-04-08"]
 # Text shape of an event time: yyyy-MM-dd, a space, then H:mm:ss with a one- or two-digit hour.
-EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-9]{2}):([0-9]{2})$"
+EVENT_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{1,2}):([0-5][0-9]):([0-5][0-9])\z"
 
 
 def edge_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
@@ -127,16 +127,22 @@ def partitioned_overwrite(
     """Create or replace a table partitioned by ``partition_cols`` with exactly these rows.
 
     The rows go to a new folder under ``location``, made by this call; an
-    existing (external) table of that name is dropped from the catalog first
-    and created again on the new folder. Earlier contents leave the table
+    existing (external) table of that name is dropped from the catalog only once
+    they are all written, and created again on the new folder. Earlier contents leave the table
     but no file is deleted. Returns the new folder.
     """
     folder = f"{location.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
     spark = df.sparkSession
-    if spark.catalog.tableExists(table):
-        staging_table_drop(spark, table)
     rows = df.hint("rebalance", *partition_cols)
-    rows.write.format(fmt).partitionBy(*partition_cols).option("path", folder).saveAsTable(table)
+    rows.write.format(fmt).partitionBy(*partition_cols).save(folder)
+    staging_table_drop(spark, table)
+    kinds = {f.name: f.dataType.simpleString() for f in df.schema}
+    ordered = [*(c for c in df.columns if c not in partition_cols), *partition_cols]
+    columns = ", ".join(f"`{c}` {kinds[c]}" for c in ordered)
+    spark.sql(
+        f"CREATE TABLE {table} ({columns}) USING {fmt} PARTITIONED BY ({', '.join(partition_cols)}) LOCATION '{folder}'"
+    )
+    spark.catalog.recoverPartitions(table)
     return folder
 
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.functions.json import json_type
@@ -124,7 +124,7 @@ def load_documents(
     step = files_per_commit or max(len(files) - done, 1)
     for i in range(done, len(files), step):
         chunk = files[i : i + step]
-        parsed = parsed_all if input_name else parsed_all.where(F.col("src_file").isin(chunk))
+        parsed = parsed_all if input_name or chunk == files else parsed_all.where(_from_files(chunk))
         writes = ops.accepted_writes(parsed)
         if built_on is None:
             current, rewritten = base, None
@@ -150,6 +150,12 @@ def load_documents(
     return LoadResult(current, ops.rejected_lines(parsed_all), ops.load_report(parsed_all), built_on.version)
 
 
+def _from_files(files: list[str | None]) -> Column:
+    """Whether a line comes from one of ``files``; None stands for lines that name no file."""
+    named = F.coalesce(F.col("src_file").isin([f for f in files if f is not None]), F.lit(False))
+    return named | F.col("src_file").isNull() if None in files else named
+
+
 def _touched_buckets(writes: DataFrame, buckets: int) -> list[int]:
     """Buckets holding at least one written id (at most ``buckets`` small rows)."""
     rows = writes.select(bucket_of("id", buckets).alias("b")).distinct().collect()
@@ -188,7 +194,7 @@ def read_bulk_actions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def flatten_documents(docs: DataFrame, max_depth: int = 64) -> DataFrame:
+def flatten_documents(docs: DataFrame) -> DataFrame:
     """Leaves of documents ``[id, doc]`` (text) as ``[id, path, value]``.
 
     A leaf is any value that is not an object, or an empty object; ``value`` is
@@ -197,7 +203,7 @@ def flatten_documents(docs: DataFrame, max_depth: int = 64) -> DataFrame:
     """
     frontier = docs.select("id", F.array().cast("array<string>").alias("path"), F.parse_json("doc").alias("v"))
     leaves = []
-    for _ in range(max_depth):
+    while True:
         m = F.try_variant_get("v", "$", "map<string,variant>")
         nodes, seen = materialize_observed(
             frontier.withColumn("m", m), "flatten-level", {"parents": F.count_if(F.size("m") > 0)}
@@ -210,8 +216,6 @@ def flatten_documents(docs: DataFrame, max_depth: int = 64) -> DataFrame:
         frontier = nodes.where(F.size("m") > 0).select(
             "id", "path", F.explode("m").alias("k", "v")
         ).select("id", F.concat("path", F.array("k")).alias("path"), "v")
-    else:
-        raise ValueError(f"documents nest deeper than max_depth={max_depth}")
     out = leaves[0]
     for part in leaves[1:]:
         out = out.unionByName(part)

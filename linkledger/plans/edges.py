@@ -16,6 +16,7 @@ committed, so it also counts rows of earlier loads.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -119,8 +120,8 @@ def append_and_audit(
     lazy audit would otherwise read a table that no longer exists.
     """
     ops.create_edge_table(spark, table, location)
-    for df in edges:
-        ops.partitioned_append(df, table)
+    columns = spark.table(table).columns
+    ops.partitioned_append(reduce(DataFrame.unionByName, [df.select(*columns) for df in edges]), table)
     audit = ops.partition_counts(spark.table(table))
     if drop_after:
         audit = materialize(audit, "edge-audit")

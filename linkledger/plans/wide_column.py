@@ -276,13 +276,11 @@ def dangling_edge_report(spark: SparkSession, folder: str) -> DataFrame:
     """
     edges = officer_edges(table_from_folder(spark, folder, "officer_cells"))
     registry = table_from_folder(spark, folder, "enterprise_data").select(F.col("company_id").alias("known_id"))
-    number = F.when(
-        F.col("to_key").rlike(r"^Company/[0-9]+$"),
-        F.expr("try_cast(substring(to_key, 9) AS BIGINT)"),
-    )
+    formed = F.coalesce(F.col("to_key").rlike(r"^Company/[0-9]+\z"), F.lit(False))
+    number = F.when(formed, F.expr("try_cast(substring(to_key, 9) AS BIGINT)"))
     tagged = edges.withColumn("company_id", number)
     dangling = tagged.join(registry, tagged["company_id"] == registry["known_id"], "left_anti")
-    reason = F.when(F.col("company_id").isNull(), F.lit("no_company")).otherwise(F.lit("unknown_company"))
+    reason = F.when(formed, F.lit("unknown_company")).otherwise(F.lit("no_company"))
     return dangling.select("row_key", "object_key", "from_key", "to_key", reason.alias("reason"))
 
 

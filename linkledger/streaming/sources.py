@@ -23,6 +23,10 @@ def file_stream(
 
 
 def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet`` read as a stream (its schema taken from the file)."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet").schema
+    """The table ``<folder>/<name>.parquet``, a file or a folder of files, read as a stream."""
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    schema = spark.read.parquet(path).schema
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return file_stream(spark, path, schema)
     return file_stream(spark, folder, schema, file_glob=f"{name}.parquet")
