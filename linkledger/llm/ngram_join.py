@@ -6,7 +6,7 @@ of shingles in which the sets differ. For a band of set sizes and a wanted
 similarity that number has a bound ``d``. Sketches are cut into more than ``d``
 pieces; two linked sets must agree on one of them at least (pigeonhole), and
 pieces are joined by a 64-bit fingerprint. What the join proposes is tested on
-sketches folded to 512 bits and then verified on the texts themselves.
+sketches folded to 2,048 bits and then verified on the texts themselves.
 
 Large groups never meet pair by pair:
 
@@ -20,7 +20,7 @@ Large groups never meet pair by pair:
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,8 @@ from linkledger.llm.words import mixed, shingle_hashes, word_hashes
 from linkledger.operators.graph import connected_components
 from linkledger.session import materialize
 
-#: Longs in a folded sketch.
-FOLDED = 8
+#: Longs in a folded sketch, and in the short one folded from it again.
+FOLDED, SHORT = 32, 8
 
 
 @lru_cache(maxsize=None)
@@ -171,15 +171,20 @@ def _node_texts(docs: DataFrame, text_col: str, words: int) -> DataFrame:
     return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(label, "node long, text string")
 
 
-def _may_link(percent: int) -> Column:
+def _may_link(percent: int, sketch: str = "sketch") -> Column:
     """Whether sizes and folded sketches of ``x`` and ``y`` allow a link."""
     low, high = F.least("x.size", "y.size"), F.greatest("x.size", "y.size")
-    differ = F.aggregate(
-        F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda n, k: n + k
-    )
+    bits = F.zip_with(f"x.{sketch}", f"y.{sketch}", lambda p, q: F.bit_count(p.bitwiseXOR(q)))
+    differ = F.aggregate(bits, F.lit(0), lambda n, k: n + k)
     return (100 * low >= percent * high) & ((100 + percent) * differ <= (100 - percent) * (low + high))
 
 
+def _refolded(sketch: str) -> Column:
+    """A sketch folded to ``SHORT`` longs: the parity of bits that fall together."""
+    parts = [F.slice(sketch, 1 + at, SHORT) for at in range(0, FOLDED, SHORT)]
+    return reduce(lambda p, q: F.zip_with(p, q, lambda i, j: i.bitwiseXOR(j)), parts)
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``[a, b]`` of nodes whose texts are as similar as wanted."""
 
@@ -219,14 +224,15 @@ def _across(members: DataFrame, components: DataFrame, nodes: DataFrame, percent
         .select("print", "largest"),
         "mixed-pieces",
     )
-    open_nodes = materialize(placed.join(mixed_prints, "print").join(nodes, "node"), "open-nodes")
+    short = nodes.select("node", "size", _refolded("sketch").alias("short"))
+    open_nodes = materialize(placed.join(mixed_prints, "print").join(short, "node"), "open-nodes")
     x, y = open_nodes.alias("x"), open_nodes.where("component != largest").alias("y")
     met = x.join(
         y,
         (F.col("x.print") == F.col("y.print"))
         & (F.col("x.component") != F.col("y.component"))
         & ((F.col("x.component") == F.col("x.largest")) | (F.col("x.node") < F.col("y.node")))
-        & _may_link(percent),
+        & _may_link(percent, "short"),
     )
     return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
