@@ -11,16 +11,16 @@ sketches folded to 2,048 bits and then verified on the texts themselves.
 Large groups never meet pair by pair:
 
 * texts with equal sets are one node from the start;
-* the nodes that agree on a piece are first compared with one of them only,
-  and the links found are joined to components;
+* the nodes that agree on a piece are first compared with a few leaders among
+  them, and the links found are joined to components;
 * a second comparison is needed only where a piece is shared by several
   components, and leaves out pairs inside the largest of them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +33,8 @@ from linkledger.session import materialize
 
 #: Longs in a folded sketch, and in the short one folded from it again.
 FOLDED, SHORT = 32, 8
+#: Leaders of a piece at most: one for each remainder of the nodes' numbers.
+LEADERS = 16
 
 
 @lru_cache(maxsize=None)
@@ -151,24 +153,19 @@ def _batch(ids: pa.Array, sizes: list, nodes: list, prints: list, folded: list)
     return pa.RecordBatch.from_arrays(columns, names=["id", "size", "node", "prints", "sketch"])
 
 
-def _node_texts(docs: DataFrame, text_col: str, words: int) -> DataFrame:
-    """``[node, text]``, once per node in each task."""
+def _node_texts(docs: DataFrame, id_col: str, text_col: str, words: int, wanted: DataFrame) -> DataFrame:
+    """``[node, text]`` of the nodes in ``wanted [node, id]``; only texts of those ids are read into Python."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         for batch in batches:
             nodes = [_node(s) if len(s) else None for s in _sets(batch.column(0), words)]
-            fresh = []
-            for i, node in enumerate(nodes):
-                if node is not None and node not in seen:
-                    seen.add(node)
-                    fresh.append(i)
-            some = pa.array(fresh, pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(nodes, pa.int64()).take(some), batch.column(0).take(some)], names=["node", "text"]
-            )
+            yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), batch.column(0)], names=["node", "text"])
 
-    return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(label, "node long, text string")
+    # Null ids share a number with one document at most; texts are told apart by their nodes.
+    ids = wanted.select(F.coalesce("id", F.lit(0)).alias("_id"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("_id"), F.col(text_col).cast("string").alias("text"))
+    labelled = rows.join(ids, "_id", "left_semi").select("text").mapInArrow(label, "node long, text string")
+    return labelled.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"])
 
 
 def _may_link(percent: int, sketch: str = "sketch") -> Column:
@@ -185,8 +182,8 @@ def _refolded(sketch: str) -> Column:
     return reduce(lambda p, q: F.zip_with(p, q, lambda i, j: i.bitwiseXOR(j)), parts)
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``[a, b]`` of nodes whose texts are as similar as wanted."""
+def _linked(pairs: DataFrame, nodes: DataFrame, texts_of: Callable[[DataFrame], DataFrame], words: int, percent: int) -> DataFrame:
+    """The pairs ``[a, b]`` of nodes whose texts are as similar as wanted; ``texts_of`` looks up texts of nodes."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,22 +194,37 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, words: int,
             yield batch.select([0, 1]).filter(pa.array(linked, pa.bool_()))
 
     x, y = nodes.alias("x"), nodes.alias("y")
-    likely = (
-        pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node")).where(_may_link(percent))
-    ).select("a", "b")
+    likely = materialize(
+        pairs.join(x, F.col("a") == F.col("x.node")).join(y, F.col("b") == F.col("y.node")).where(_may_link(percent)).select("a", "b"),
+        "likely-pairs",
+    )
+    ends = likely.select(F.col("a").alias("node")).unionByName(likely.select(F.col("b").alias("node")))
+    texts = materialize(texts_of(materialize(nodes.select("node", "id").join(ends, "node", "left_semi"), "wanted-nodes")), "texts")
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("left"))
     right = texts.select(F.col("node").alias("b"), F.col("text").alias("right"))
     return likely.join(left, "a").join(right, "b").select("a", "b", "left", "right").mapInArrow(compare, "a long, b long")
 
 
-def _across(members: DataFrame, components: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+def _near_leaders(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``[a, b]`` of a node and a leader of one of its pieces that their sketches allow to link."""
+    firsts = members.groupBy("print", F.pmod("node", F.lit(LEADERS)).alias("slot")).agg(F.min("node").alias("node"))
+    leaders = materialize(members.join(firsts.select("print", "node"), ["print", "node"], "left_semi"), "leaders")
+    x, y = members.alias("x"), leaders.alias("y")
+    met = x.join(
+        y,
+        (F.col("x.print") == F.col("y.print")) & (F.col("x.node") != F.col("y.node")) & _may_link(percent, "short"),
+    )
+    return met.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _across(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Pairs ``[a, b]`` of nodes that share a piece but not a component, and that their sketches allow to link.
 
     Of each piece's largest component no two nodes are looked at together.
     """
     placed = materialize(
-        members.join(components.select("node", "component"), "node", "left").select(
-            "print", "node", F.coalesce("component", "node").alias("component")
+        members.join(components.select("node", "component"), "node", "left").withColumn(
+            "component", F.coalesce("component", "node")
         ),
         "placed-nodes",
     )
@@ -224,8 +236,7 @@ def _across(members: DataFrame, components: DataFrame, nodes: DataFrame, percent
         .select("print", "largest"),
         "mixed-pieces",
     )
-    short = nodes.select("node", "size", _refolded("sketch").alias("short"))
-    open_nodes = materialize(placed.join(mixed_prints, "print").join(short, "node"), "open-nodes")
+    open_nodes = materialize(placed.join(mixed_prints, "print"), "open-nodes")
     x, y = open_nodes.alias("x"), open_nodes.where("component != largest").alias("y")
     met = x.join(
         y,
@@ -258,23 +269,21 @@ def similar_components(
         pieces.groupBy("print")
         .agg(F.min("node").alias("first"), F.max("node").alias("last"))
         .where("first < last")
-        .select("print", "first"),
+        .select("print"),
         "shared-pieces",
     )
-    members = materialize(pieces.join(shared, "print").distinct(), "piece-members")
-    known = members.select("node").distinct()
+    sharing = materialize(pieces.join(shared, "print").distinct(), "piece-members")
+    known = sharing.select("node").distinct()
     nodes = materialize(
-        rows.where("size(sketch) > 0").join(known, "node", "left_semi").select("node", "size", "sketch").dropDuplicates(["node"]),
+        rows.where("size(sketch) > 0").join(known, "node", "left_semi").select("node", "id", "size", "sketch").dropDuplicates(["node"]),
         "candidate-nodes",
     )
-    texts = materialize(
-        _node_texts(docs, text_col, words).join(nodes.select("node"), "node", "left_semi").dropDuplicates(["node"]),
-        "candidate-texts",
-    )
-    stars = members.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = materialize(_verified(stars, nodes, texts, words, percent), "star-links")
-    rest = _across(members, connected_components(links), nodes, percent).join(stars, ["a", "b"], "left_anti")
-    more = materialize(_verified(rest, nodes, texts, words, percent), "cross-links")
+    texts_of = partial(_node_texts, docs, id_col, text_col, words)
+    members = materialize(sharing.join(nodes.select("node", "size", _refolded("sketch").alias("short")), "node"), "members")
+    led = materialize(_near_leaders(members, percent), "leader-pairs")
+    links = materialize(_linked(led, nodes, texts_of, words, percent), "leader-links")
+    rest = _across(members, connected_components(links), percent).join(led, ["a", "b"], "left_anti")
+    more = materialize(_linked(rest, nodes, texts_of, words, percent), "cross-links")
     components = connected_components(links.unionByName(more)).select("node", "component")
 
     placed = rows.select("id", "size", "node").join(materialize(components, "components"), "node", "left")
