@@ -114,13 +114,16 @@ def rejection_rules(text_col: str = "text") -> dict[str, Column]:
     }
 
 
-def cascade_order(measured: DataFrame, rules: Mapping[str, Column], sample_rows: int = 2000, repeats: int = 5) -> list[str]:
+def cascade_order(
+    docs: DataFrame, rules: Mapping[str, Column], text_col: str = "text", sample_rows: int = 2000, repeats: int = 5
+) -> list[str]:
     """Rule names, those that reject most rows per second first.
 
     Each rule runs over the first ``sample_rows`` rows of a 10% sample, taken
-    ``repeats`` times so that its own cost stands out from that of a job.
+    ``repeats`` times so that its own cost stands out from that of a job. Only
+    sampled texts are measured for it.
     """
-    sample = materialize(measured.sample(0.1, seed=7).limit(sample_rows), "rule-sample")
+    sample = materialize(text_measures(docs.sample(0.1, seed=7).limit(sample_rows), text_col), "rule-sample")
     again = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
 
     def run(rule: Column) -> tuple[int, float]:
@@ -147,7 +150,7 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", sample_rows: int =
     measured = text_measures(docs, text_col).withColumn("base_failed", base_failed())
     rules = rejection_rules(text_col)
     kept = F.when(F.col("base_failed"), F.lit(False))
-    for name in cascade_order(measured, rules, sample_rows):
+    for name in cascade_order(docs, rules, text_col, sample_rows):
         kept = kept.when(rules[name], F.lit(False))
     return measured.withColumn("kept", kept.otherwise(F.lit(True)))
 

@@ -148,7 +148,7 @@ def test_quality_measures_and_order(docs, none):
     assert {r.doc_id for r in quality.keep_good_texts(docs).collect()} >= {8, 9, 10, 11, 12, 18}
     assert quality.keep_good_texts(none).columns == none.columns
     rules = {"never": F.lit(False), "often": F.col("n_words") > 0}
-    assert quality.cascade_order(quality.text_measures(docs.union(docs).union(docs)), rules)[0] in rules
+    assert quality.cascade_order(docs.union(docs).union(docs), rules)[0] in rules
 
 
 def test_ring_shards(docs, none):
