@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _col(c: str | Column) -> Column:
@@ -51,20 +52,29 @@ def json_type(v: str | Column) -> Column:
     )
 
 
-_DECIMAL = re.compile(r"DECIMAL\((\d+),\s*(\d+)\)")
+_NAME_OR_OBJECT = re.compile(r"`(?:[^`]|``)*`|\bOBJECT<")
 
 
-def inferred_to_ddl(variant_schema: str) -> str:
-    """Turn a ``schema_of_variant_agg`` result into a Spark DDL type.
+def inferred_type(variant_schema: str) -> T.DataType:
+    """Turn a ``schema_of_variant_agg`` result into the Spark type to read the values with.
 
-    JSON numbers follow ``spark.read.json`` inference: integral numbers become
-    BIGINT and fractional ones DOUBLE; a field whose values disagree in type
-    (VARIANT) is read as STRING.
+    Whole numbers become BIGINT, or a decimal where they need more digits, and
+    fractional ones DOUBLE; a field whose values disagree in type (VARIANT) or
+    are all null is read as STRING.
     """
-    ddl = variant_schema.replace("OBJECT<", "STRUCT<")
-    ddl = _DECIMAL.sub(lambda m: "BIGINT" if m.group(2) == "0" else "DOUBLE", ddl)
-    ddl = re.sub(r"\bVARIANT\b", "STRING", ddl)
-    ddl = re.sub(r"\bVOID\b", "STRING", ddl)
-    ddl = re.sub(r"\b(INT|SMALLINT|TINYINT)\b", "BIGINT", ddl)
-    ddl = re.sub(r"\bFLOAT\b", "DOUBLE", ddl)
-    return ddl
+    ddl = _NAME_OR_OBJECT.sub(lambda m: "STRUCT<" if m.group() == "OBJECT<" else m.group(), variant_schema)
+    return _readable(T.DataType.fromDDL(ddl))
+
+
+def _readable(t: T.DataType) -> T.DataType:
+    if isinstance(t, T.StructType):
+        return T.StructType([T.StructField(f.name, _readable(f.dataType)) for f in t.fields])
+    if isinstance(t, T.ArrayType):
+        return T.ArrayType(_readable(t.elementType))
+    if isinstance(t, T.DecimalType):
+        return T.DoubleType() if t.scale else T.LongType() if t.precision <= 18 else t
+    if isinstance(t, T.IntegralType):
+        return T.LongType()
+    if isinstance(t, T.FractionalType):
+        return T.DoubleType()
+    return t if isinstance(t, T.BooleanType) else T.StringType()

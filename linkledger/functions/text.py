@@ -34,3 +34,8 @@ def is_valid_utf8(c: str | Column) -> Column:
 def hex_lower(c: str | Column) -> Column:
     """Bytes as lower-case hexadecimal text."""
     return F.lower(F.hex(_col(c)))
+
+
+def sketched(text: str) -> Column:
+    """A text column as input of an HLL sketch, which ignores empty strings: never empty, null stays null."""
+    return F.concat(F.lit("="), F.col(text))

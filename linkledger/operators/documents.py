@@ -7,7 +7,8 @@ non-null string or number; the id is the string, or the number's text, so
 ``malformed`` (not such an object) or ``missing_key``.
 
 Writes are ordered by a sequence fixed at the scan (``seq``); every write
-ranks above the stored document it applies to. Two ways of storing:
+ranks above the stored document it applies to, unless the stored rows carry
+the ``seq`` of the line they came from. Two ways of storing:
 
 * replacement (``doc_replace_by_key``): the newest write wins whole;
 * partial upsert (``doc_upsert_merge``): fields merge recursively: omitted
@@ -54,6 +55,18 @@ ACCEPTED = "accepted"
 MALFORMED = "malformed"
 MISSING_KEY = "missing_key"
 NUMBER_SCHEMAS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+# Longest text the JSON parser takes as one string. A longer line that fails to parse may be valid.
+PARSER_MAX_CHARS = 20_000_000
+
+
+def _double_text(number: Column, written: Column) -> Column:
+    """Decimal text of a number parsed as a double: one written with an exponent or very many digits."""
+    whole = number.try_cast("decimal(38,0)")
+    return (
+        F.when(written.rlike(r"^-?[0-9]+\z"), written)
+        .when(whole.cast("double") == number, whole.cast("string"))
+        .otherwise(number.cast("string"))
+    )
 
 
 def _key_text(v: Column, key: str) -> tuple[Column, Column]:
@@ -62,7 +75,8 @@ def _key_text(v: Column, key: str) -> tuple[Column, Column]:
     kind = F.schema_of_variant(raw)
     is_number = kind.isin(*NUMBER_SCHEMAS) | kind.startswith("DECIMAL")
     usable = (kind == "STRING") | is_number
-    text = F.when(usable, F.try_variant_get(raw, "$", "string"))
+    double_text = _double_text(F.try_variant_get(raw, "$", "double"), F.get_json_object("line", f"$['{key}']"))
+    text = F.when(kind == "DOUBLE", double_text).when(usable, F.try_variant_get(raw, "$", "string"))
     return text, F.coalesce(is_number & usable, F.lit(False))
 
 
@@ -71,14 +85,17 @@ def parse_document_lines(lines: DataFrame, key: str = "_key") -> DataFrame:
 
     Adds ``status`` (accepted, malformed, missing_key), ``id`` (accepted lines
     only), ``numeric_key``, ``n_fields`` (top-level fields of objects) and
-    ``doc`` (the parsed object, accepted lines only).
+    ``doc`` (the parsed object, accepted lines only). A line that does not
+    parse and is longer than the parser takes raises an error naming its
+    ``seq``, since it may be valid.
     """
     v = parse_line("line")
     parsed = lines.withColumn("v", v)
     obj = is_object_line("line", "v")
     key_text, numeric = _key_text(F.col("v"), key)
     fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-    status = F.when(~obj, F.lit(MALFORMED)).when(key_text.isNull(), F.lit(MISSING_KEY)).otherwise(
+    too_long = F.concat(F.lit("document line "), F.col("seq").cast("string"), F.lit(" is longer than the JSON parser takes"))
+    status = F.when(~obj & (F.length("line") > PARSER_MAX_CHARS), F.raise_error(too_long)).when(~obj, F.lit(MALFORMED)).when(key_text.isNull(), F.lit(MISSING_KEY)).otherwise(
         F.lit(ACCEPTED)
     )
     out = parsed.select(
@@ -123,26 +140,33 @@ def require_no_rejects(parsed: DataFrame) -> None:
 
 
 def _ranked(base: DataFrame | None, writes: DataFrame) -> DataFrame:
-    """Stored documents and writes as ``[id, rank, doc]``; every write ranks above the base."""
+    """Stored documents and writes as ``[id, rank, doc]``.
+
+    Every write ranks above a stored document without ``seq``; one with ``seq`` ranks as that line.
+    """
     seq_type = writes.schema["seq"].dataType
     rank_w = F.struct(F.lit(1).alias("src"), F.col("seq").alias("seq"))
     out = writes.select("id", rank_w.alias("rank"), "doc")
     if base is not None:
-        rank_b = F.struct(F.lit(0).alias("src"), F.lit(None).cast(seq_type).alias("seq"))
+        stored_seq = F.col("seq") if "seq" in base.columns else F.lit(None).cast(seq_type)
+        rank_b = F.struct(stored_seq.isNotNull().cast("int").alias("src"), stored_seq.alias("seq"))
         out = base.select("id", rank_b.alias("rank"), "doc").unionByName(out)
     return out
 
 
-def doc_replace_by_key(base: DataFrame | None, writes: DataFrame) -> DataFrame:
+def doc_replace_by_key(base: DataFrame | None, writes: DataFrame, keep_seq: bool = False) -> DataFrame:
     """Newest write per id replaces the whole document.
 
     ``base`` is the stored collection ``[id, doc]`` (JSON text) or None;
     ``writes`` is ``[id, seq, doc]`` (variant). Returns ``[id, doc]`` as text.
     One partial/final ``max_by`` per id: however many writes an id has, each
-    task sends at most one candidate per id to the shuffle.
+    task sends at most one candidate per id to the shuffle. ``keep_seq`` adds
+    ``seq``, the line of the winning write; given back in ``base``, it lets
+    lines that arrive late lose against later ones stored before.
     """
     ranked = _ranked(base, writes.withColumn("doc", F.to_json("doc")))
-    return ranked.groupBy("id").agg(F.max_by("doc", "rank").alias("doc"))
+    won = [F.max("rank")["seq"].alias("seq")] if keep_seq else []
+    return ranked.groupBy("id").agg(F.max_by("doc", "rank").alias("doc"), *won)
 
 
 def doc_upsert_merge(

@@ -17,17 +17,18 @@ the newest snapshot.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import uuid
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.functions.json import json_type
+from linkledger.functions.text import sketched
 from linkledger.operators import documents as ops
-from linkledger.sources.collection import DocumentCollection, bucket_of
+from linkledger.sources.collection import DocumentCollection, LoadOutcome, bucket_of
 from linkledger.sources.lines import line_table_scan, text_lines_scan
-from linkledger.sources.tables import parquet_path, table_from_folder
+from linkledger.sources.tables import table_from_folder
 from linkledger.session import materialize, materialize_observed, new_work_dir
 
 REPLACE = "replace"
@@ -90,18 +91,23 @@ def load_documents(
     on_error: str = "reject",
     files_per_commit: int | None = None,
     input_name: str | None = None,
+    in_order: bool = False,
 ) -> LoadResult:
     """Apply document lines ``[seq, src_file, line]`` to the collection at ``target``.
 
     ``base`` is the collection's content before its first load (``[id, doc]``,
     JSON text); later loads start from the newest matching snapshot.
-    ``partitions`` is the number of writer tasks of each snapshot; None
-    lets adaptive execution size them from the data.
+    The lines are spread over ``partitions`` tasks before they are parsed, so
+    one large file is not parsed by one task; None lets adaptive execution size the tasks.
     ``on_error="fail"`` refuses the whole load when any line is bad.
     ``files_per_commit`` commits after every that many input files (default:
     one commit for the whole load). ``input_name`` treats all lines as one
     input of that name (a stream's micro-batch) instead of one per file.
-    Refused lines of each commit are written to ``<target>/_rejects``.
+    ``in_order`` says that ``seq`` (a long) numbers the lines across loads: a
+    stored document is then replaced only by a later line, and an upsert
+    refuses accepted lines numbered below one it already applied.
+    Refused lines of each commit are written before it, and the commit names
+    their folder and the counts of accepted and rejected lines.
 
     Lines are parsed once: the parsed lines (text kept only for refused
     ones) are written to the shared folder, and the writes, the quarantine
@@ -113,10 +119,16 @@ def load_documents(
     builds on.
     """
     collection = DocumentCollection(spark, target)
-    parsed = ops.parse_document_lines(lines)
-    parsed_all = materialize(
-        parsed.withColumn("line", F.when(F.col("status") != ops.ACCEPTED, F.col("line"))), "parsed-lines"
+    spread = lines.repartition(partitions) if partitions else lines.hint("rebalance")
+    parsed = ops.parse_document_lines(spread.withColumn("size", F.length("line")))
+    parsed_all, seen = materialize_observed(
+        parsed.withColumn("line", F.when(F.col("status") != ops.ACCEPTED, F.col("line"))),
+        "parsed-lines",
+        {"size": F.sum("size")},
     )
+    if collection.latest() is None:
+        stored = base.agg(F.sum(F.length("doc"))).first()[0] if base is not None else 0
+        collection.size_buckets((seen["size"] or 0) + (stored or 0))
     if on_error == "fail":
         ops.require_no_rejects(parsed_all)
     files = [input_name] if input_name else _file_order(parsed_all)
@@ -126,30 +138,50 @@ def load_documents(
         chunk = files[i : i + step]
         parsed = parsed_all if input_name or chunk == files else parsed_all.where(_from_files(chunk))
         writes = ops.accepted_writes(parsed)
+        outcome, first_seq = _quarantine(parsed, f"{collection.root}/_rejects/{uuid.uuid4().hex}", in_order)
+        if in_order and built_on is not None and built_on.outcome.last_seq is not None:
+            applied = built_on.outcome.last_seq
+            if mode == UPSERT and first_seq is not None and first_seq < applied:
+                raise ValueError(f"document line {first_seq} came after line {applied} was merged")
+            outcome = replace(outcome, last_seq=max(applied, outcome.last_seq or applied))
         if built_on is None:
             current, rewritten = base, None
         else:
             rewritten = _touched_buckets(writes, collection.buckets)
-            current = collection.read(built_on, rewritten)
+            current = collection.read(built_on, rewritten, with_seq=in_order)
         held: list[DataFrame] = []
         if mode == REPLACE:
-            merged = ops.doc_replace_by_key(current, writes)
+            merged = ops.doc_replace_by_key(current, writes, keep_seq=in_order)
         else:
             merged = ops.doc_upsert_merge(current, writes, held=held)
         inputs = history + tuple(files[: i + len(chunk)])
-        built_on = collection.commit(merged, inputs, built_on, rewritten, partitions)
+        built_on = collection.commit(merged, inputs, built_on, rewritten, outcome)
         for cached in held:
             cached.unpersist()
-        ops.rejected_lines(parsed).write.parquet(
-            f"{collection.root}/_rejects/v{built_on.version:08d}"
-        )
     if built_on is None:
         first = base if base is not None else spark.createDataFrame([], "id string, doc string")
-        built_on = collection.commit(first, history, None, None, partitions)
+        built_on = collection.commit(first, history)
     current = collection.read(built_on)
     return LoadResult(current, ops.rejected_lines(parsed_all), ops.load_report(parsed_all), built_on.version)
 
 
+def _quarantine(parsed: DataFrame, path: str, in_order: bool) -> tuple[LoadOutcome, int | None]:
+    """Write refused lines to ``path``; the outcome of the lines and the first accepted ``seq``."""
+    accepted = F.col("status") == ops.ACCEPTED
+    seq = F.when(accepted, F.col("seq")) if in_order else F.lit(None).cast("long")
+    counts = Observation(f"quarantine-{uuid.uuid4().hex[:12]}")
+    seen = parsed.select("seq", "src_file", "line", "status").observe(
+        counts,
+        F.count_if(accepted).alias("accepted"),
+        F.count_if(~accepted).alias("rejected"),
+        F.min(seq).alias("first_seq"),
+        F.max(seq).alias("last_seq"),
+    )
+    ops.rejected_lines(seen).write.parquet(path)
+    got = counts.get
+    return LoadOutcome(path, got["accepted"], got["rejected"], got["last_seq"]), got["first_seq"]
+
+
 def _from_files(files: list[str | None]) -> Column:
     """Whether a line comes from one of ``files``; None stands for lines that name no file."""
     named = F.coalesce(F.col("src_file").isin([f for f in files if f is not None]), F.lit(False))
@@ -276,8 +308,7 @@ def canonical(doc_col: str) -> F.Column:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    table_from_folder(spark, folder, "person_doc_lines")
-    return read_document_lines(spark, parquet_path(folder, "person_doc_lines"))
+    return line_table_scan(table_from_folder(spark, folder, "person_doc_lines"))
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -376,7 +407,7 @@ def doc_key_distinct_approx(spark: SparkSession, folder: str, lg_config_k: int =
     acc = _parsed(spark, folder).where(F.col("status") == ops.ACCEPTED)
     return acc.groupBy("src_file").agg(
         F.count(F.lit(1)).alias("accepted"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).cast("double").alias("approx_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketched("id"), lg_config_k)).cast("double").alias("approx_ids"),
     )
 
 

@@ -15,13 +15,14 @@ committed, so it also counts rows of earlier loads.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from linkledger.functions.json import field_text, inferred_to_ddl, is_object_line, parse_line
+from linkledger.functions.json import field_text, inferred_type, is_object_line, parse_line
 from linkledger.operators import cells as cell_ops
 from linkledger.operators import partitions as ops
 from linkledger.session import materialize, new_work_dir, unique_table_name
@@ -70,21 +71,26 @@ def merge_edge_rows(lines: DataFrame) -> DataFrame:
     return ops.event_time_partition(edges, "ctime", as_text=True)
 
 
-def json_scan_inferred(lines: DataFrame, leading: Sequence[str] = ()) -> DataFrame:
+def json_scan_inferred(
+    lines: DataFrame, leading: Sequence[str] = (), types: Mapping[str, T.DataType] | None = None
+) -> DataFrame:
     """Object lines as a table whose columns are inferred from the data.
 
     The schema is the union of all fields seen, computed in one aggregate
     pass (``schema_of_variant_agg``, merged across partitions); only the
     schema text, whose size depends on the fields and not on the rows,
-    reaches the driver. Numbers follow ``spark.read.json`` typing. Columns
+    reaches the driver. Whole numbers are read as BIGINT, others as DOUBLE;
+    ``types`` fixes the type of known fields whatever values they hold. Columns
     named in ``leading`` come first, the rest in schema order.
     """
     objs = merge_edge_objects(lines)
     inferred = objs.agg(F.schema_of_variant_agg("v").alias("s")).first()["s"]
-    ddl = inferred_to_ddl(inferred or "OBJECT<>")
-    typed = objs.select(F.from_json("line", ddl).alias("r")).select("r.*")
-    first = [c for c in leading if c in typed.columns]
-    return typed.select(*first, *[c for c in typed.columns if c not in first])
+    fields = inferred_type(inferred or "OBJECT<>").fields
+    schema = T.StructType([T.StructField(f.name, (types or {}).get(f.name, f.dataType)) for f in fields])
+    typed = objs.select(F.from_json("line", schema).alias("r"))
+    first = [c for c in leading if c in schema.names]
+    rest = [c for c in schema.names if c not in first]
+    return typed.select(*[F.col("r").getField(c).alias(c) for c in first + rest])
 
 
 def union_sources(officer_cells: DataFrame, merge_lines: DataFrame) -> DataFrame:
@@ -215,7 +221,7 @@ def partition_counts(spark: SparkSession, folder: str) -> DataFrame:
 def json_scan_inferred_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Merge edge lines read as a table with an inferred schema."""
     lines = table_from_folder(spark, folder, "merge_edge_lines")
-    return json_scan_inferred(lines, leading=MERGE_FIELDS)
+    return json_scan_inferred(lines, leading=MERGE_FIELDS, types={"score": T.DoubleType()})
 
 
 def event_time_partition_of_merge_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -240,10 +246,19 @@ def union_sources_of_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def json_edge_partition_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Load merge edges into a new partitioned table by overwrite and read it back."""
-    lines = table_from_folder(spark, folder, "merge_edge_lines")
+    """Load merge edges into a new partitioned table by overwrite and read it back.
+
+    The lines are read with the schema inferred from them, the edge's own fields as text.
+    """
+    text = dict.fromkeys(MERGE_FIELDS, T.StringType())
+    rows = json_scan_inferred(table_from_folder(spark, folder, "merge_edge_lines"), types=text)
+    absent = {c: F.lit(None).cast("string") for c in MERGE_FIELDS if c not in rows.columns}
+    edges = rows.withColumns(absent).select(
+        "object_key", F.col("_from").alias("object_from"), F.col("_to").alias("object_to"), "ctime"
+    )
     table = unique_table_name("merge_edges")
-    return overwrite_edges(spark, merge_edge_rows(lines), table, new_work_dir(spark, table))
+    partitioned = ops.event_time_partition(edges, "ctime", as_text=True)
+    return overwrite_edges(spark, partitioned, table, new_work_dir(spark, table))
 
 
 def merge_edge_dedupe(spark: SparkSession, folder: str) -> DataFrame:

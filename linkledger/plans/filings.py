@@ -1,10 +1,9 @@
 """Filing reports: who is being sued, or suing, and when.
 
 Inputs are two filing lists with the same columns, ``plaintiff_filings`` and
-``defendant_filings``, read through the catalog. Each report is one Spark
-plan; the functions taking ``(spark, folder)`` register the Parquet tables of
-``folder`` as catalog views first, so they run unchanged against a metastore
-by calling the DataFrame-level function on ``spark.table(...)`` inputs.
+``defendant_filings``. Each report is one Spark plan. Its ``folder`` is a
+folder of Parquet tables, or DataFrames by table name: ``catalog_tables``
+gives those of a metastore database, and no view is created or replaced.
 
 Shared rules:
 
@@ -26,9 +25,9 @@ from pyspark.sql import functions as F
 
 from linkledger.functions.dates import as_date, day_form
 from linkledger.functions.dates import to_day as to_day_expr
+from linkledger.functions.text import sketched
 from linkledger.operators import filings as ops
-from linkledger.sources.tables import catalog_table_scan as scan_table
-from linkledger.sources.tables import register_parquet_tables
+from linkledger.sources.tables import table_from_folder
 
 REPORT_DAY = "2018-07-05"
 WINDOW_DAYS = 90
@@ -36,8 +35,7 @@ ROLES = {"plaintiff": "plaintiff_filings", "defendant": "defendant_filings"}
 
 
 def _filing_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    register_parquet_tables(spark, folder, ROLES.values())
-    return {role: scan_table(spark, table) for role, table in ROLES.items()}
+    return {role: table_from_folder(spark, folder, table) for role, table in ROLES.items()}
 
 
 def _kept_rows(tables: dict[str, DataFrame], as_of, days: int) -> DataFrame:
@@ -132,16 +130,14 @@ def row_count(spark: SparkSession, folder: str) -> DataFrame:
         "plaintiff_filings", "defendant_filings", "company_cells", "officer_cells", "person_doc_lines",
         "stored_docs", "merge_edge_lines", "crm_edges", "enterprise_data",
     ]
-    register_parquet_tables(spark, folder, names)
-    counts = [scan_table(spark, t).agg(F.count(F.lit(1)).alias("cnt")).select(
+    counts = [table_from_folder(spark, folder, t).agg(F.count(F.lit(1)).alias("cnt")).select(
         F.lit(t).alias("table_name"), "cnt") for t in names]
     return ops.union_all(*counts)
 
 
 def catalog_table_scan(spark: SparkSession, folder: str, table: str = "enterprise_data") -> DataFrame:
     """The company registry read whole through the catalog."""
-    register_parquet_tables(spark, folder, [table])
-    return scan_table(spark, table)
+    return table_from_folder(spark, folder, table)
 
 
 # --- window reports -----------------------------------------------------------------------
@@ -204,7 +200,7 @@ def daily_distinct_litigants_approx(
     """
     kept = _kept_rows(_filing_tables(spark, folder), as_of, days)
     return kept.groupBy("stat_date").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_config_k)).cast("double").alias("approx_names")
+        F.hll_sketch_estimate(F.hll_sketch_agg(sketched("name"), lg_config_k)).cast("double").alias("approx_names")
     )
 
 
@@ -219,8 +215,7 @@ def litigation_by_province(
     twice counts once per registry row.
     """
     tables = _filing_tables(spark, folder)
-    register_parquet_tables(spark, folder, ["enterprise_data"])
-    registry = scan_table(spark, "enterprise_data").select(
+    registry = table_from_folder(spark, folder, "enterprise_data").select(
         F.col("name").alias("reg_name"), "province", "status"
     )
     kept = _kept_rows(tables, as_of, days)
@@ -360,7 +355,6 @@ def company_filing_exposure(
     companies with at least one filing are listed.
     """
     tables = _filing_tables(spark, folder)
-    register_parquet_tables(spark, folder, ["enterprise_data"])
     kept = {role: ops.trailing_days_filter(df, "filing_date", days, as_of) for role, df in tables.items()}
     named = ops.tagged_union(kept, "role", [F.col("company_name").alias("name")]).select(
         "name",
@@ -380,7 +374,7 @@ def company_filing_exposure(
             F.sum("o").cast("bigint").alias("as_party"),
         )
     )
-    registry = scan_table(spark, "enterprise_data").select("company_id", "name")
+    registry = table_from_folder(spark, folder, "enterprise_data").select("company_id", "name")
     return registry.join(per_name, "name").select(
         "company_id",
         "name",
@@ -411,7 +405,6 @@ def claim_amount_quantiles_approx(
 
 def table_row_count(spark: SparkSession, folder: str, table: str = "enterprise_data") -> DataFrame:
     """Number of rows of a catalog table, nulls and repeats included (0 when empty)."""
-    register_parquet_tables(spark, folder, [table])
-    return scan_table(spark, table).agg(F.count(F.lit(1)).alias("cnt"))
+    return table_from_folder(spark, folder, table).agg(F.count(F.lit(1)).alias("cnt"))
 
 

@@ -13,6 +13,7 @@ unless a job says it returns raw bytes.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ from linkledger.functions.text import decode_utf8, hex_lower, is_valid_utf8
 from linkledger.operators import cells as ops
 from linkledger.sources.tables import table_from_folder
 
+log = logging.getLogger(__name__)
+
 EDGE_FAMILY = "relationships"
 EDGE_COLUMNS = [
     (EDGE_FAMILY, "object_key", "object_key"),
@@ -83,15 +86,13 @@ def analysis_counts(company_cells: DataFrame) -> DataFrame:
 
     ``cells`` (cells at their newest version), ``pairs`` (rows, each giving one
     pair), ``doubled`` and ``keys`` (distinct canonical keys, null counted once).
-    The cells are hash-partitioned by row key once; the per-cell and the
-    per-row aggregates both run on that partitioning, so the whole job has one
-    shuffle of the raw cells.
+    Only the values of ``object_key`` are kept before the shuffle; of all
+    other cells only their coordinates travel, versions combined map-side.
     """
-    latest = ops.cell_scan_latest(company_cells.repartition("row_key"))
     key_here = (F.col("family") == "objects") & (F.col("qualifier") == "object_key")
+    latest = ops.cell_scan_latest(company_cells.withColumn("value", F.when(key_here, F.col("value"))))
     per_row = latest.groupBy("row_key").agg(
-        F.count(F.lit(1)).alias("n_cells"),
-        decode_utf8(F.max_by("value", F.when(key_here, F.col("ts")))).alias("key"),
+        F.count(F.lit(1)).alias("n_cells"), decode_utf8(F.max("value")).alias("key")
     )
     return per_row.agg(
         F.sum("n_cells").cast("bigint").alias("cells"),
@@ -142,9 +143,11 @@ def cells_decode(spark: SparkSession, folder: str) -> DataFrame:
 def cell_key_concat(spark: SparkSession, folder: str) -> DataFrame:
     """``[key, value]``: each object_key's from_key values concatenated over the doubled pairs.
 
-    The counts of the same analysis are ``wide_column_counts``.
+    The counts of the same analysis (``wide_column_counts``) are logged.
     """
-    return wide_column_analysis(table_from_folder(spark, folder, "company_cells")).concat
+    analysis = wide_column_analysis(table_from_folder(spark, folder, "company_cells"))
+    log.info("company cells: %s", analysis.counts.first().asDict())
+    return analysis.concat
 
 
 def cell_scan_columns(spark: SparkSession, folder: str) -> DataFrame:

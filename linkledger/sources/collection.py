@@ -4,11 +4,14 @@ Every document lives in one of a fixed number of buckets,
 ``pmod(xxhash64(id), buckets)``. Layout under the collection folder:
 
 * ``v<version>-<token>/bucket=<b>/``: the documents of bucket ``b`` as
-  written by one load, Parquet ``[id, doc]`` with ``doc`` as JSON text;
-* ``_commits/``: the commit log, one Parquet row per committed snapshot:
-  ``version, inputs, buckets, parts``. ``inputs`` lists every input applied
-  to reach the snapshot, in order; ``parts`` lists the bucket folders that
-  make up the snapshot.
+  written by one load, Parquet ``[id, doc, seq]`` with ``doc`` as JSON text
+  and ``seq`` the line it came from where loads keep line order, else null;
+* ``_rejects/<token>/``: lines refused by one load, with their reason;
+* ``_commits/``: the commit log, one Parquet row per committed snapshot.
+  ``inputs`` lists the inputs applied on top of the ``parent`` snapshot, in
+  order; ``parts`` lists the bucket folders that make up the snapshot;
+  ``rejects``, ``accepted`` and ``rejected`` tell what became of the lines,
+  and ``last_seq`` is the highest line applied where loads keep line order.
 
 A load rewrites only the buckets its writes touch. The new snapshot's parts
 are those rewritten folders plus the previous snapshot's folders of the
@@ -29,20 +32,39 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "version long, inputs array<string>, buckets int, parts array<string>"
-DOC_SCHEMA = "id string, doc string"
+COMMIT_SCHEMA = (
+    "version long, parent long, inputs array<string>, buckets int, parts array<string>, "
+    "rejects string, accepted long, rejected long, last_seq long"
+)
+DOC_SCHEMA = "id string, doc string, seq long"
+REJECT_SCHEMA = "src_file string, line string, reason string"
 DEFAULT_BUCKETS = 64
+BUCKET_BYTES = 2**30
 _BUCKET_DIR = re.compile(r"/bucket=(\d+)$")
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
+class LoadOutcome:
+    """What became of the lines of one commit (see the commit log)."""
+
+    rejects: str | None = None
+    accepted: int = 0
+    rejected: int = 0
+    last_seq: int | None = None
+
+
+@dataclass(frozen=True)
 class Commit:
-    """One committed snapshot. ``parts`` is None until loaded (see ``DocumentCollection.parts_of``)."""
+    """One committed snapshot with all inputs applied to reach it.
+
+    ``parts`` is None until loaded (see ``DocumentCollection.parts_of``).
+    """
 
     version: int
     inputs: tuple[str, ...]
     buckets: int
     parts: tuple[str, ...] | None = None
+    outcome: LoadOutcome = LoadOutcome()
 
 
 def bucket_of(id_col: str | Column, buckets: int) -> Column:
@@ -55,7 +77,7 @@ class DocumentCollection:
     """Read and commit snapshots of one collection folder.
 
     ``buckets`` applies to a new collection; an existing one keeps the count
-    recorded in its log. Choose it so that a bucket holds about 1 GB.
+    recorded in its log. ``size_buckets`` picks it so that a bucket holds about 1 GB.
     """
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
@@ -83,8 +105,12 @@ class DocumentCollection:
                 self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._log)
                 self._log_ready = True
             log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
-            rows = log.select("version", "inputs", "buckets").collect()
-            self._known = sorted(Commit(r.version, tuple(r.inputs or ()), r.buckets) for r in rows)
+            known: dict[int, Commit] = {}
+            for r in sorted(log.drop("parts").collect(), key=lambda r: r.version):
+                before = known[r.parent].inputs if r.parent is not None else ()
+                outcome = LoadOutcome(r.rejects, r.accepted, r.rejected, r.last_seq)
+                known[r.version] = Commit(r.version, before + tuple(r.inputs), r.buckets, None, outcome)
+            self._known = list(known.values())
         return list(self._known)
 
     def parts_of(self, commit: Commit, buckets: Iterable[int] | None = None) -> list[str]:
@@ -107,18 +133,35 @@ class DocumentCollection:
         commits = self.commits()
         return commits[-1] if commits else None
 
-    def read(self, commit: Commit | None = None, buckets: Iterable[int] | None = None) -> DataFrame | None:
-        """Documents of a commit (default: the newest), optionally only some buckets.
-
-        None when the collection has no commit yet.
+    def size_buckets(self, size: int) -> None:
+        """Set the bucket count of a collection without commits from the bytes it is to hold."""
+        if self.latest() is None:
+            self.buckets = max(self.buckets, -(-size // BUCKET_BYTES))
+
+    def rejects(self) -> DataFrame:
+        """Refused lines of all committed loads with their reason: ``[src_file, line, reason]``."""
+        paths = [c.outcome.rejects for c in self.commits() if c.outcome.rejects]
+        if not paths:
+            return self.spark.createDataFrame([], REJECT_SCHEMA)
+        return self.spark.read.schema(REJECT_SCHEMA).parquet(*paths)
+
+    def read(
+        self, commit: Commit | None = None, buckets: Iterable[int] | None = None, with_seq: bool = False
+    ) -> DataFrame | None:
+        """Documents ``[id, doc]`` of a commit (default: the newest), optionally only some buckets.
+
+        ``with_seq`` adds the line each document came from. None when the
+        collection has no commit yet.
         """
         commit = commit or self.latest()
         if commit is None:
             return None
         parts = self.parts_of(commit, buckets)
-        if not parts:
-            return self.spark.createDataFrame([], DOC_SCHEMA)
-        return self.spark.read.schema(DOC_SCHEMA).parquet(*parts)
+        if parts:
+            docs = self.spark.read.schema(DOC_SCHEMA).parquet(*parts)
+        else:
+            docs = self.spark.createDataFrame([], DOC_SCHEMA)
+        return docs if with_seq else docs.select("id", "doc")
 
     def commit(
         self,
@@ -126,21 +169,24 @@ class DocumentCollection:
         inputs: list[str] | tuple[str, ...],
         previous: Commit | None = None,
         rewritten: Iterable[int] | None = None,
-        partitions: int | None = None,
+        outcome: LoadOutcome = LoadOutcome(),
     ) -> Commit:
-        """Write ``docs`` ``[id, doc]`` and record a snapshot built on ``previous``.
+        """Write ``docs`` ``[id, doc]``, with or without ``seq``, and record a snapshot built on ``previous``.
+
+        ``inputs`` are all inputs applied to reach the snapshot; they begin
+        with those of ``previous``.
 
         ``rewritten`` names the buckets ``docs`` replaces; the other buckets
         are taken from ``previous`` unchanged. When None, ``docs`` is the
-        whole collection. Rows are hash-distributed by bucket over
-        ``partitions`` writer tasks, or rebalanced by bucket (adaptive
-        execution splits large buckets over several tasks) when None.
+        whole collection. Rows are rebalanced by bucket: adaptive execution
+        sizes the writer tasks from the data and splits large buckets over several.
         """
         latest = self.latest()
         version = 1 if latest is None else latest.version + 1
         path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
-        rows = docs.select("id", "doc", bucket_of("id", self.buckets).alias("bucket"))
-        rows = rows.repartition(partitions, "bucket") if partitions else rows.hint("rebalance", "bucket")
+        seq = F.col("seq") if "seq" in docs.columns else F.lit(None)
+        rows = docs.select("id", "doc", seq.cast("long").alias("seq"), bucket_of("id", self.buckets).alias("bucket"))
+        rows = rows.hint("rebalance", "bucket")
         written = Observation(f"snapshot-{uuid.uuid4().hex[:12]}")
         rows = rows.observe(written, F.collect_set("bucket").alias("buckets"))
         rows.write.partitionBy("bucket").parquet(path)
@@ -149,10 +195,10 @@ class DocumentCollection:
         if rewritten is not None and previous is not None:
             replaced = set(rewritten)
             kept = self.parts_of(previous, [b for b in range(self.buckets) if b not in replaced])
-        commit = Commit(version, tuple(inputs), self.buckets, tuple(sorted(kept + new_parts)))
-        row = self.spark.createDataFrame(
-            [(commit.version, list(commit.inputs), commit.buckets, list(commit.parts))], COMMIT_SCHEMA
-        )
-        row.coalesce(1).write.mode("append").parquet(self._log)
-        self._known = sorted([*self.commits(), commit])
+        commit = Commit(version, tuple(inputs), self.buckets, tuple(sorted(kept + new_parts)), outcome)
+        parent, before = (previous.version, len(previous.inputs)) if previous is not None else (None, 0)
+        row = (version, parent, list(inputs[before:]), self.buckets, list(commit.parts))
+        row += (outcome.rejects, outcome.accepted, outcome.rejected, outcome.last_seq)
+        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
+        self._known = [*self.commits(), commit]
         return commit

@@ -10,7 +10,7 @@ it was built on even if the view is later pointed elsewhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,7 +30,18 @@ def catalog_table_scan(spark: SparkSession, table: str, database: str | None = N
     return spark.table(f"{database}.{table}" if database else table)
 
 
-def table_from_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Register one Parquet table of a folder and read it back through the catalog."""
+def catalog_tables(spark: SparkSession, names: Iterable[str], database: str | None = None) -> dict[str, DataFrame]:
+    """Catalog tables by name, which every job takes in place of its folder."""
+    return {name: catalog_table_scan(spark, name, database) for name in names}
+
+
+def table_from_folder(spark: SparkSession, folder: str | Mapping[str, DataFrame], name: str) -> DataFrame:
+    """One table of a job's input: a folder of Parquet tables, or DataFrames by table name.
+
+    A folder's table is registered as a view and read back through the
+    catalog; given DataFrames are used as they are and no view is touched.
+    """
+    if isinstance(folder, Mapping):
+        return folder[name]
     register_parquet_tables(spark, folder, [name])
     return spark.table(name)

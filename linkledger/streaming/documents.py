@@ -4,6 +4,11 @@ Each micro-batch is one load whose input is named after the batch id. The
 collection's commit log records it, so a micro-batch replayed after a
 restart finds its own commit and applies nothing twice, and readers only
 ever see complete snapshots.
+
+Lines are numbered across the whole stream. Replacement keeps the document of
+the highest line whatever order the files arrive in. A partial upsert depends
+on the order, so it stops with an error at a batch that starts below a line
+already merged.
 """
 
 from __future__ import annotations
@@ -24,8 +29,9 @@ def document_stream_query(
     """Start applying a stream of numbered lines to the collection at ``target``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        name = f"batch-{batch_id:012d}"
         load_documents(
-            batch.sparkSession, line_table_scan(batch), target, mode, base, input_name=f"batch-{batch_id:012d}"
+            batch.sparkSession, line_table_scan(batch), target, mode, base, input_name=name, in_order=True
         )
 
     return (

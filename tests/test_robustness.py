@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkledger.functions.dates import day_form
 from linkledger.functions.json import parse_line
+from linkledger.functions.text import sketched
+from linkledger.operators.documents import parse_document_lines
 from linkledger.operators.graph import connected_components
 from linkledger.operators.partitions import event_time, partitioned_overwrite
 from linkledger.plans.documents import flatten_documents, load_documents
+from linkledger.plans.edges import json_scan_inferred
+from linkledger.plans.filings import entity_daily_activity
+from linkledger.plans.wide_column import analysis_counts
 from linkledger.session import new_work_dir
+from linkledger.sources.collection import DocumentCollection
+from linkledger.sources.tables import catalog_tables
+from linkledger.streaming.sinks import KeyedResultTable
 from linkledger.streaming.sources import table_stream
 
 
@@ -73,3 +83,108 @@ def test_failed_overwrite_keeps_the_table(spark):
 def test_components_of_a_long_chain(spark):
     links = spark.range(40).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
     assert {(r.component, r.size) for r in connected_components(links).collect()} == {(0, 41)}
+
+
+def test_number_keys_keep_their_decimal_text(spark):
+    long = "123456789012345678901234567890123456789012"
+    keys = ["7", "1e3", "-2E2", long, "1.5", '"1e3"', "true"]
+    rows = [(i, "f", f'{{"_key":{k}}}') for i, k in enumerate(keys)]
+    got = [r.id for r in parse_document_lines(_lines(spark, rows)).orderBy("seq").collect()]
+    assert got == ["7", "1000", "-200", long, "1.5", "1e3", None]
+
+
+def test_lines_beyond_the_parser_stop_the_load(spark):
+    lines = _lines(spark, [(7, "f", "a")]).withColumn("line", F.format_string('{"_key":"%s"}', F.repeat("line", F.lit(21_000_000))))
+    with pytest.raises(Exception, match="document line 7 is longer"):
+        parse_document_lines(lines).select("status").collect()
+
+
+def test_rejects_and_counts_are_stored_before_the_commit(spark, monkeypatch):
+    rows = [(1, "f", '{"_key":"1"}'), (2, "f", "no object"), (3, "f", "{}")]
+    target = new_work_dir(spark, "load")
+    load_documents(spark, _lines(spark, rows), target)
+    collection = DocumentCollection(spark, target)
+    outcome = collection.latest().outcome
+    assert (outcome.accepted, outcome.rejected) == (1, 2)
+    assert {(r.line, r.reason) for r in collection.rejects().collect()} == {("no object", "malformed"), ("{}", "missing_key")}
+
+    def stop(*args):
+        raise RuntimeError("made to stop")
+
+    late = _lines(spark, [(4, "g", "late")])
+    with monkeypatch.context() as patched:
+        patched.setattr(DocumentCollection, "commit", stop)
+        with pytest.raises(RuntimeError):
+            load_documents(spark, late, target)
+    assert DocumentCollection(spark, target).rejects().count() == 2
+    load_documents(spark, late, target)
+    collection = DocumentCollection(spark, target)
+    assert collection.rejects().count() == 3
+    assert collection.latest().inputs == ("f", "g")
+
+
+def test_lines_arriving_late(spark):
+    def load(target, mode, name, seq, value):
+        lines = _lines(spark, [(seq, None, f'{{"_key":"1","v":{value}}}')])
+        return load_documents(spark, lines, target, mode, base, input_name=name, in_order=True).collection.collect()
+
+    base = spark.createDataFrame([("1", '{"v":0}'), ("2", "{}")], "id string, doc string")
+    target = new_work_dir(spark, "replace")
+    for name, seq, value, kept in [("a", 10, 1, 1), ("b", 5, 2, 1), ("c", 11, 3, 3)]:
+        docs = {r.id: json.loads(r.doc) for r in load(target, "replace", name, seq, value)}
+        assert docs == {"1": {"_key": "1", "v": kept}, "2": {}}
+    target = new_work_dir(spark, "upsert")
+    load(target, "upsert", "a", 10, 1)
+    with pytest.raises(ValueError, match="line 5 came after line 10"):
+        load(target, "upsert", "b", 5, 2)
+
+
+def test_buckets_grow_with_the_data(spark):
+    collection = DocumentCollection(spark, new_work_dir(spark, "sized"))
+    collection.size_buckets(10**12)
+    assert collection.buckets == 932
+
+
+def test_inferred_fields_keep_their_names_and_numbers(spark):
+    lines = ['{"a.b":1,"INT":"x","OBJECT":{"BIGINT":2},"big":12345678901234567890,"score":7}', '{"half":1.5,"mixed":1}', '{"mixed":"y"}', "[]"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = json_scan_inferred(df, ["score"], {"score": T.DoubleType()})
+    row = next(r.asDict(recursive=True) for r in got.collect() if r.score is not None)
+    assert got.columns[0] == "score" and got.schema["score"].dataType == T.DoubleType()
+    assert (row["a.b"], row["INT"], row["OBJECT"], int(row["big"]), row["score"]) == (1, "x", {"BIGINT": 2}, 12345678901234567890, 7.0)
+    assert sorted(r.mixed for r in got.collect() if r.mixed is not None) == ["1", "y"]
+
+
+def test_half_written_attempts_are_not_read(spark):
+    root = new_work_dir(spark, "results")
+    table = KeyedResultTable(spark, root, ["k"], "k string, n long")
+    assert table.read().count() == 0
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], "k string, n long"), 0)
+    spark.createDataFrame([("a", 9)], "k string, n long").write.parquet(f"{root}/batch={0:012d}/attempt=zz")
+    assert sorted(map(tuple, table.read().collect())) == [("a", 1), ("b", 1)]
+
+
+def test_sketches_count_the_empty_string(spark):
+    df = spark.createDataFrame([("",), (None,)], "name string")
+    assert df.select(F.hll_sketch_estimate(F.hll_sketch_agg(sketched("name")))).first()[0] == 1
+
+
+def test_counts_shuffle_no_unrelated_values(spark):
+    rows = [
+        ("r1", "objects", "object_key", 1, b"old"), ("r1", "objects", "object_key", 2, b"k"),
+        ("r1", "meta", "scope", 1, b"long text"), ("r2", "meta", "scope", 1, b"long text"),
+        ("r3", "objects", "object_key", 1, b"k"),
+    ]
+    cells = spark.createDataFrame(rows, "row_key string, family string, qualifier string, ts long, value binary")
+    assert tuple(analysis_counts(cells).first()) == (4, 3, 6, 2)
+
+
+def test_reports_take_catalog_tables(spark):
+    spark.sql("CREATE DATABASE IF NOT EXISTS court")
+    columns = "case_id long, company_name string, filing_date string"
+    for name, day in [("plaintiff_filings", "2018-07-01"), ("defendant_filings", "2018-07-01 10:00:00")]:
+        rows = spark.createDataFrame([(1, "A", day), (2, None, day), (3, "A", "unknown")], columns)
+        rows.write.mode("overwrite").option("path", new_work_dir(spark, name)).saveAsTable(f"court.{name}")
+    tables = catalog_tables(spark, ["plaintiff_filings", "defendant_filings"], "court")
+    got = {(r.name, str(r.stat_date), r.cnt) for r in entity_daily_activity(spark, tables).collect()}
+    assert got == {("A", "2018-07-01", 2), (None, "2018-07-01", 2)}
