@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions.json import json_type
@@ -469,3 +469,32 @@ def doc_change_capture(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("id", change.alias("change"), F.coalesce("writes", F.lit(0)).cast("bigint").alias("writes"))
 
 
+def load_journal(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    """What loading ``lines`` file by file, in file name order, does to the collection ``stored``.
+
+    Per file: its number, its lines per status, the documents it adds and the
+    collection's size after it. A document is new in the first file that
+    writes it, so no load has to run; only one row per file is ordered in one task.
+    """
+    parsed = ops.parse_document_lines(lines)
+    statuses = [ops.ACCEPTED, ops.MALFORMED, ops.MISSING_KEY]
+    files = parsed.groupBy("src_file").agg(*[F.count_if(F.col("status") == s).alias(s) for s in statuses])
+    first = parsed.where(F.col("status") == ops.ACCEPTED).groupBy("id").agg(F.min("src_file").alias("src_file"))
+    added = first.join(stored, "id", "left_anti").groupBy("src_file").agg(F.count(F.lit(1)).alias("new_docs"))
+    size = stored.agg(F.countDistinct("id").alias("stored"))
+    by_name = Window.orderBy("src_file")
+    return (
+        files.join(added, "src_file", "left")
+        .withColumn("new_docs", F.coalesce("new_docs", F.lit(0)).cast("long"))
+        .join(F.broadcast(size))
+        .select(
+            "src_file", F.row_number().over(by_name).cast("long").alias("load_no"), *statuses, "new_docs",
+            (F.col("stored") + F.sum("new_docs").over(by_name)).alias("docs_after"),
+        )
+    )
+
+
+def doc_load_journal(spark: SparkSession, folder: str) -> DataFrame:
+    """The journal of loading the document files one after the other, written as a table and read back."""
+    lines = line_table_scan(table_from_folder(spark, folder, "person_doc_files"))
+    return materialize(load_journal(lines, _stored(spark, folder)), "load-journal")

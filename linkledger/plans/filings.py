@@ -27,6 +27,8 @@ from linkledger.functions.dates import as_date, day_form
 from linkledger.functions.dates import to_day as to_day_expr
 from linkledger.functions.text import sketched
 from linkledger.operators import filings as ops
+from linkledger.plans.wide_column import linked_officer_edges
+from linkledger.session import materialize, new_work_dir
 from linkledger.sources.tables import table_from_folder
 
 REPORT_DAY = "2018-07-05"
@@ -408,3 +410,47 @@ def table_row_count(spark: SparkSession, folder: str, table: str = "enterprise_d
     return table_from_folder(spark, folder, table).agg(F.count(F.lit(1)).alias("cnt"))
 
 
+def officer_litigation_exposure(
+    spark: SparkSession, folder: str, as_of: str = REPORT_DAY, days: int = WINDOW_DAYS
+) -> DataFrame:
+    """Per current officer: the companies it serves that window filings name, and those filings per role.
+
+    Filings are counted per name, then per company, before they meet the
+    officer edges, so a hot company is one row there.
+    """
+    kept = _kept_rows(_filing_tables(spark, folder), as_of, days)
+    per_name = kept.groupBy("name").agg(
+        F.count_if(F.col("role") == "plaintiff").alias("p"), F.count_if(F.col("role") == "defendant").alias("d")
+    )
+    registry = table_from_folder(spark, folder, "enterprise_data").select(
+        "name", F.concat(F.lit("Company/"), F.col("company_id").cast("string")).alias("company")
+    )
+    per_company = registry.distinct().join(per_name, "name").groupBy("company").agg(F.sum("p").alias("p"), F.sum("d").alias("d"))
+    per_company = materialize(per_company, "company-filings")
+    edges = linked_officer_edges(table_from_folder(spark, folder, "officer_cells")).select("person", "company").distinct()
+    return edges.join(per_company, "company").groupBy("person").agg(
+        F.count(F.lit(1)).alias("companies"), F.sum("p").alias("as_plaintiff"), F.sum("d").alias("as_defendant")
+    )
+
+
+def filing_warehouse_load(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Load both filing lists into one table partitioned by month; the table read back.
+
+    One row per list and case: of its copies, one with a day if there is any,
+    the last loaded first. Cases without a day go to the quarantine with their raw date.
+    Each load writes table and quarantine whole (``filings`` and ``quarantine``
+    under ``target``, a new folder per load), so a repeated load adds nothing.
+    """
+    target = target or new_work_dir(spark, "filing-warehouse")
+    day = to_day_expr("filing_date").alias("filing_day")
+    columns = ["case_id", "case_no", "company_name", "filing_date", day, "court", "cause", "claim_amount", "parties", "loaded_at"]
+    rows = ops.tagged_union(_filing_tables(spark, folder), "role", columns)
+    rest = [c for c in rows.columns if c not in ("role", "case_id")]
+    order = F.struct(F.col("filing_day").isNotNull(), "loaded_at", *[c for c in rest if c != "loaded_at"])
+    cases = rows.groupBy("role", "case_id").agg(F.max_by(F.struct(*rest), order).alias("r"))
+    cases = materialize(cases.select("role", "case_id", "r.*"), "filing-cases")
+    no_day = F.col("filing_day").isNull()
+    cases.where(no_day).select("role", "case_id", "filing_date").write.parquet(f"{target}/quarantine")
+    dated = cases.where(~no_day).drop("filing_date").withColumn("p_month", F.date_format("filing_day", "yyyy-MM"))
+    dated.hint("rebalance", "p_month").write.partitionBy("p_month").parquet(f"{target}/filings")
+    return spark.read.schema(dated.schema).parquet(f"{target}/filings")

@@ -15,12 +15,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkledger.functions.text import decode_utf8, hex_lower, is_valid_utf8
 from linkledger.operators import cells as ops
+from linkledger.session import materialize, new_work_dir
 from linkledger.sources.tables import table_from_folder
 
 log = logging.getLogger(__name__)
@@ -304,3 +306,59 @@ def repointed_edges(spark: SparkSession, folder: str) -> DataFrame:
     ).select("row_key", "previous_to", "current_to", "changed_ts")
 
 
+def company_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of validity of each company record, rebuilt from its stored cell versions.
+
+    A period lasts while all five columns of ``company_snapshot`` stay equal;
+    the last one is open (``valid_to`` null). Windows hold the versions of one
+    row key, whose number the store bounds.
+    """
+    cells = table_from_folder(spark, folder, "company_cells")
+    names = [name for _, _, name in COMPANY_COLUMNS]
+    here = {name: (F.col("family") == f) & (F.col("qualifier") == q) for f, q, name in COMPANY_COLUMNS}
+    # A struct tells a stored null from a column that has no version at that moment.
+    value = F.struct(decode_utf8("value").alias("text"))
+    moments = (
+        cells.where(reduce(Column.__or__, here.values()))
+        .groupBy("row_key", "ts")
+        .agg(*[F.max(F.when(cond, value)).alias(name) for name, cond in here.items()])
+    )
+    history = Window.partitionBy("row_key").orderBy("ts")
+    states = moments.select(
+        "row_key", "ts", F.struct(*[F.last(n, ignorenulls=True).over(history)["text"].alias(n) for n in names]).alias("s")
+    )
+    begins = states.withColumn("before", F.lag("s").over(history)).where(~F.col("s").eqNullSafe(F.col("before")))
+    return begins.select(
+        "row_key", F.col("ts").alias("valid_from"), F.lead("ts").over(history).alias("valid_to"), "s.*"
+    )
+
+
+def changed_edges(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Edges of ``after`` that ``before`` lacks (``inserted``) or holds with other values (``updated``)."""
+    values = [c for c in after.columns if c != "row_key"]
+    old = before.select("row_key", F.struct(*values).alias("old"))
+    change = F.when(F.col("old").isNull(), F.lit("inserted")).otherwise(F.lit("updated"))
+    joined = after.join(old, "row_key", "left").where(~F.struct(*values).eqNullSafe(F.col("old")))
+    return joined.select("row_key", change.alias("change"), *values)
+
+
+def edge_incremental_load(
+    spark: SparkSession, folder: str, since: int = 1522540800000, target: str | None = None
+) -> DataFrame:
+    """Bring the officer edge table up to date with the cells stored after ``since``; the changed edges.
+
+    Only edges with a newer cell are made again; the others are taken from the
+    table as it was. Under ``target``, ``before`` holds the table of the last
+    load, ``edges`` the table after this one, and ``loaded`` the highest ts
+    it covers: the next load's ``since``.
+    """
+    target = target or new_work_dir(spark, "officer-edges")
+    cells = table_from_folder(spark, folder, "officer_cells")
+    officer_edges(cells.where(F.col("ts") <= since), with_role=True).write.parquet(f"{target}/before")
+    before = spark.read.parquet(f"{target}/before")
+    touched = cells.where((F.col("family") == EDGE_FAMILY) & (F.col("ts") > since)).select("row_key").distinct()
+    touched = materialize(touched, "touched-edges")
+    renewed = materialize(officer_edges(cells.join(touched, "row_key", "left_semi"), with_role=True), "renewed-edges")
+    before.join(touched, "row_key", "left_anti").unionByName(renewed).write.parquet(f"{target}/edges")
+    cells.agg(F.max("ts").alias("since")).write.parquet(f"{target}/loaded")
+    return changed_edges(before, renewed)
