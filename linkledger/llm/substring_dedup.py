@@ -9,7 +9,10 @@
    with a cost for the gaps, by a Fenwick tree over the source positions.
 4. The words around each chain are cut from both texts and aligned: matches are
    extended while the words agree, and runs with few words between them are
-   one passage.
+   one passage if it is long enough.
+5. The first holder of each seed may hold too little of a passage that a later one
+   holds whole. Where shared seeds lie outside the passages found, pairs of neighbouring
+   seeds and all runs of the least length are looked up in the same way.
 """
 
 from __future__ import annotations
@@ -32,6 +35,10 @@ MARGIN = SEED + WINDOW
 GAP_COST = 0.1
 #: Words that may differ between two runs of one passage.
 EDIT = 5
+#: Words between the starts of neighbouring seeds of a passage, at most, with an edit between them.
+REACH = SEED + 2 * WINDOW + EDIT
+#: Words between the starts of two seeds that are looked up together; chains don't bridge more.
+APART = 40
 
 
 def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -268,7 +275,8 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Returns ``[<id_col>, source_id, start, stop, matched]``: words ``start`` to before
     ``stop`` of the document (counted from 0 at ASCII white space) are a passage of
-    other documents; ``source_id`` is the one that most of it was found in,
+    other documents, each of which holds at least ``min_words`` of them in a row but for
+    small edits; ``source_id`` is the one that most of it was found in,
     ``matched`` the words that agree. The document with the smallest id
     holding a passage has no row for it.
 
@@ -280,6 +288,16 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = texts.where("id IS NOT NULL AND length(text) >= 2 * %d" % min_words)
     seeds = materialize(_seeds(texts), "seeds")
+    matches = _matches(seeds)
+    runs = materialize(_runs(texts, matches, min_words), "runs")
+    wider = materialize(_wider_seeds(_open_words(texts, seeds, matches, runs, min_words), min_words), "wider-seeds")
+    edited = _runs(texts, _matches(wider.where("NOT whole")), min_words)
+    equal = _equal_runs(_matches(wider.where("whole")), min_words)
+    return _united(runs.unionByName(edited).unionByName(equal)).withColumnRenamed("id", id_col)
+
+
+def _matches(seeds: DataFrame) -> DataFrame:
+    """``[seed, id, source, place, there]``: places of seeds, with the first document that holds each."""
     owner = F.when(F.col("first"), F.col("id"))
     shared = materialize(
         seeds.groupBy("seed")
@@ -288,7 +306,11 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("seed", "source", "there"),
         "shared-seeds",
     )
-    matches = seeds.join(shared, "seed").where("id > source").select("id", "source", "place", "there")
+    return seeds.join(shared, "seed").where("id > source").select("seed", "id", "source", "place", "there")
+
+
+def _runs(texts: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
+    """``[id, source, start, stop, matched]``: runs of at least ``min_words`` words that one source holds."""
     ordered = matches.repartition("id").sortWithinPartitions("id", "source", "place", "there")
     chained = materialize(_chain_matches(ordered, min_words), "chains")
 
@@ -306,9 +328,7 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spans = chained.select("id", "start", "stop").unionByName(
         chained.select(F.col("source").alias("id"), F.col("start_there").alias("start"), F.col("stop_there").alias("stop"))
     )
-    words = materialize(
-        _cut_words(texts.join(spans.distinct(), "id")).groupBy("id", "start", "stop").agg(F.min("words").alias("words")), "passages"
-    )
+    words = materialize(_words_of(texts, spans.distinct()), "passages")
     left = words.withColumnRenamed("words", "left")
     right = words.select(
         F.col("id").alias("source"),
@@ -317,10 +337,106 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.col("words").alias("right"),
     )
     aligned = _align(chained.join(left, ["id", "start", "stop"]).join(right, ["source", "start_there", "stop_there"]))
-    return _united(aligned, min_words).withColumnRenamed("id", id_col)
+    return aligned.where(F.col("stop") - F.col("start") >= min_words)
+
+
+def _words_of(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """``[id, start, stop]`` with the ``words`` there; of texts that share an id, the smallest."""
+    return _cut_words(texts.join(spans, "id")).groupBy("id", "start", "stop").agg(F.min("words").alias("words"))
+
+
+def _stretches(places: DataFrame) -> DataFrame:
+    """``places`` with the number of the ``stretch`` of its document that each is in."""
+    order = Window.partitionBy("id").orderBy("place")
+    new = F.coalesce(F.col("place") - F.lag("place").over(order) > REACH, F.lit(True)).cast("int")
+    return places.withColumn("new", new).withColumn(
+        "stretch", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0))
+    )
+
+
+def _open_words(texts: DataFrame, seeds: DataFrame, matches: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
+    """``[id, start, stop, words]``: stretches of shared seeds that ``runs`` don't cover, in all their holders."""
+    none = F.lit(None)
+    events = matches.select("id", "seed", "place", none.cast("int").alias("stop")).unionByName(
+        runs.select("id", none.cast("long").alias("seed"), F.col("start").alias("place"), "stop")
+    )
+    before = Window.partitionBy("id").orderBy("place", F.col("seed").asc_nulls_first())
+    reach = F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, 0))
+    marked = events.withColumn("open", F.coalesce(reach < F.col("place") + SEED, F.lit(True))).where("seed IS NOT NULL")
+    first, last = F.min("place"), F.max("place")
+    long_enough = last + SEED - first >= min_words - 2 * WINDOW
+    wanted = (
+        _stretches(marked)
+        .groupBy("id", "stretch")
+        .agg(F.collect_set("seed").alias("seeds"), (F.max("open") & long_enough).alias("wanted"))
+        .where("wanted")
+        .select(F.explode("seeds").alias("seed"))
+        .distinct()
+    )
+    held = _stretches(seeds.join(materialize(wanted, "open-seeds"), "seed", "left_semi").select("id", "place"))
+    spans = held.groupBy("id", "stretch").agg(
+        F.greatest(first - MARGIN, F.lit(0)).alias("start"), (last + SEED + MARGIN).alias("stop"), long_enough.alias("wanted")
+    )
+    return _words_of(texts, spans.where("wanted").select("id", "start", "stop"))
+
+
+def seed_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of the pairs of seeds at most ``APART`` words apart, each given at both of its seeds.
+
+    Where words go on repeating, the same seed comes again and again; only the first and the last are paired.
+    """
+    places, seeds = seed_places(words)
+    edge = np.ones(len(seeds), bool)
+    edge[1:-1] = (seeds[1:-1] != seeds[:-2]) | (seeds[1:-1] != seeds[2:])
+    places, seeds = places[edge], seeds[edge]
+    at, pairs = [places[:0]], [seeds[:0]]
+    for step in range(1, len(places)):
+        near = np.flatnonzero(places[step:] - places[:-step] <= APART)
+        if not len(near):
+            break
+        pair = mixed(seeds[near] + mixed(seeds[near + step]))
+        at += [places[near], places[near + step]]
+        pairs += [pair, mixed(pair)]
+    return np.concatenate(at), np.concatenate(pairs)
+
+
+def _wider_seeds(stretches: DataFrame, min_words: int) -> DataFrame:
+    """Pairs of seeds, and all runs of ``min_words`` words as ``whole``: ``[seed, id, place, first, whole]``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, start, words in zip(batch.column(0), batch.column(1), _texts(batch.column(3))):
+                places, pairs = seed_pairs(words)
+                runs = shingle_hashes(words, min_words) if len(words) >= min_words else pairs[:0]
+                seeds = np.concatenate([pairs, runs])
+                places = np.concatenate([places, np.arange(len(runs))]) + start.as_py()
+                firsts = np.concatenate([_turns(pairs) == 0, _turns(runs) == 0])
+                whole = np.arange(len(seeds)) >= len(pairs)
+                columns = [seeds.view(np.int64), np.full(len(seeds), doc.as_py()), places.astype(np.int32), firsts, whole]
+                yield pa.RecordBatch.from_arrays(
+                    [*map(pa.array, columns)], names=["seed", "id", "place", "first", "whole"]
+                )
+
+    return stretches.select("id", "start", "stop", "words").mapInArrow(
+        find, "seed long, id long, place int, first boolean, whole boolean"
+    )
+
+
+def _equal_runs(matches: DataFrame, min_words: int) -> DataFrame:
+    """Matches of ``min_words`` words each as runs; those that follow one another in both texts are one."""
+    shift = F.col("place") - F.col("there")
+    turn = F.row_number().over(Window.partitionBy("id", "source", shift).orderBy("place"))
+    return (
+        matches.groupBy("id", "source", shift.alias("shift"), "place")
+        .agg(F.min("there").alias("there"))
+        .withColumn("run", F.col("place") - turn)
+        .groupBy("id", "source", "shift", "run")
+        .agg(F.min("place").alias("start"), (F.max("place") + min_words).alias("stop"))
+        .select("id", "source", "start", "stop", (F.col("stop") - F.col("start")).alias("matched"))
+    )
 
 
-def _united(runs: DataFrame, min_words: int) -> DataFrame:
+def _united(runs: DataFrame) -> DataFrame:
     """Runs of a document that touch or overlap, whatever their sources, as one passage."""
     order = Window.partitionBy("id").orderBy("start", "stop", "source")
     reach = F.max("stop").over(order.rowsBetween(Window.unboundedPreceding, -1))
@@ -334,7 +450,6 @@ def _united(runs: DataFrame, min_words: int) -> DataFrame:
             F.max("stop").alias("stop"),
             F.max("matched").alias("matched"),
         )
-        .where(F.col("stop") - F.col("start") >= min_words)
         .select("id", "source_id", "start", "stop", "matched")
     )
 

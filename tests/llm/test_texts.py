@@ -129,6 +129,20 @@ def test_shared_passages(docs, none):
     assert substring_dedup.shared_passages(none).count() == 0
 
 
+def test_a_passage_has_one_source(spark):
+    rng = random.Random(8)
+    a, b, c, d = (_words(rng, 30) for _ in range(4))
+    other = [_words(rng, 40) for _ in range(9)]
+    edited = c[:-1] + ["changed"] + d
+    texts = [other[0] + a + other[1], other[2] + b + other[3], other[4] + c + other[5], other[6] + d + other[7]]
+    texts += [a + b]  # no earlier text holds 50 of these words
+    texts += [other[8] + c + d, edited + a]  # the first holders of c and of d hold too little
+    texts += [a + b + c]
+    rows = [(i, " ".join(words)) for i, words in enumerate(texts)]
+    found = substring_dedup.shared_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert _rows(found, "doc_id", "source_id", "start", "stop") == Counter({(6, 5, 0, 60): 1, (7, 4, 0, 60): 1})
+
+
 def test_chains_prefer_matches_in_order():
     here, there = np.array([0, 10, 12, 20]), np.array([100, 110, 5, 120])
     assert substring_dedup.chains(here, there, np.full(4, 8)) == [[0, 1, 3], [2]]
