@@ -14,14 +14,17 @@ from pyspark.sql import functions as F
 from linkledger.llm import (
     exact_dedup,
     html_text,
+    infilling,
     licenses,
     line_dedup,
     ngram_join,
     packing,
     pieces,
     quality,
+    resampling,
     sharding,
     substring_dedup,
+    vector_packing,
 )
 from linkledger.sources.tables import parquet_path
 
@@ -111,3 +114,31 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     """Pieces of documents packed into sequences of 2048 tokens, with checksums of their ids."""
     path = tokenizer or _tokenizer("word_bpe_49k.json")
     return packing.with_checksum(packing.pack_documents(_documents(spark, folder), path))
+
+
+def densely_packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Documents of up to 2048 tokens whole, longer ones in pieces, in as few sequences as they fill."""
+    path = tokenizer or _tokenizer("byte_bpe_50k.tiktoken")
+    return packing.with_checksum(vector_packing.pack_under_limits(_documents(spark, folder), path))
+
+
+def documents_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much their words are those of the benchmark."""
+    benchmark = spark.read.parquet(parquet_path(folder, "benchmark"))
+    drawn = resampling.sample_like(_documents(spark, folder), benchmark, ngrams=1)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def infilled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with a run of its lines moved to the end, as digests of the result and of the text restored from it."""
+    moved = infilling.fill_in_middle(_documents(spark, folder), unit="line", percent=100)
+    restored = infilling.original_text(F.col("output"), F.col("form"))
+    return moved.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
