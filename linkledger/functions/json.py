@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,12 +21,17 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_line(line: str | Column) -> Column:
-    """The line as a variant, or null when it is not valid JSON."""
-    line = _col(line)
-    mark = F.xxhash64(line)
-    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "long") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+def with_parsed_line(lines: DataFrame, line: str = "line", name: str = "v") -> DataFrame:
+    """``lines`` with the parsed line as a variant, null when it is not valid JSON.
+
+    The parse stands in a generator. Filters and projections are not moved below one, so
+    every line is parsed once, however often later steps use the value.
+    """
+    mark = F.xxhash64(F.col(line))
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col(line), F.lit(","), mark.cast("string"), F.lit("]")))
+    once = lines.select("*", F.inline_outer(F.array(F.struct(pair.alias("_pair"), mark.alias("_mark")))))
+    whole = F.try_variant_get("_pair", "$[1]", "long") == F.col("_mark")
+    return once.withColumn(name, F.when(whole, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair", "_mark")
 
 
 def is_object_line(line: str | Column, parsed: str | Column) -> Column:

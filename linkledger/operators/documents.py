@@ -48,7 +48,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkledger.functions.json import is_object_line, parse_line
+from linkledger.functions.json import is_object_line, with_parsed_line
 from linkledger.session import materialize, materialize_observed
 
 ACCEPTED = "accepted"
@@ -89,8 +89,7 @@ def parse_document_lines(lines: DataFrame, key: str = "_key") -> DataFrame:
     parse and is longer than the parser takes raises an error naming its
     ``seq``, since it may be valid.
     """
-    v = parse_line("line")
-    parsed = lines.withColumn("v", v)
+    parsed = with_parsed_line(lines)
     obj = is_object_line("line", "v")
     key_text, numeric = _key_text(F.col("v"), key)
     fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")

@@ -6,8 +6,8 @@ by partial upsert) and commits the result as a new complete snapshot. It
 returns the collection, the quarantine and the report of accepted and
 rejected counts.
 
-Loads are restartable. Each snapshot records every input file applied to
-reach it. A run over some files starts from the snapshot that already holds
+Loads are restartable. The collection records every input file applied to
+reach each snapshot. A run over some files starts from the snapshot that already holds
 the longest leading run of those files (in file order) on top of earlier
 loads, and applies only the files after that run. Writes are therefore never
 applied twice, and never applied after a later write, even when an
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from linkledger.functions.json import json_type
 from linkledger.functions.text import sketched
 from linkledger.operators import documents as ops
-from linkledger.sources.collection import DocumentCollection, LoadOutcome, bucket_of
+from linkledger.sources.collection import DocumentCollection, LoadOutcome
 from linkledger.sources.lines import line_table_scan, text_lines_scan
 from linkledger.sources.tables import table_from_folder
 from linkledger.session import materialize, materialize_observed, new_work_dir
@@ -58,29 +58,6 @@ def _file_order(lines: DataFrame) -> list[str]:
     return [r.src_file for r in rows]
 
 
-def _resume_point(collection: DocumentCollection, files: list[str]):
-    """Where a run over ``files`` starts: (commit or None, files already applied, history).
-
-    A commit qualifies when the files it applied end with a leading run of
-    ``files`` (in order) and include no other file of ``files`` before that
-    run; its earlier inputs are the history the run builds on. The qualifying
-    commit covering most of ``files`` wins, the newest on a tie.
-    """
-    wanted = set(files)
-    best, best_k, history = None, 0, ()
-    for commit in collection.commits():
-        inputs = list(commit.inputs)
-        j = len(inputs)
-        while j > 0 and inputs[j - 1] in wanted:
-            j -= 1
-        before, applied = inputs[:j], inputs[j:]
-        if any(f in wanted for f in before) or applied != files[: len(applied)]:
-            continue
-        if best is None or len(applied) >= best_k:
-            best, best_k, history = commit, len(applied), tuple(before)
-    return best, best_k, history
-
-
 def load_documents(
     spark: SparkSession,
     lines: DataFrame,
@@ -113,26 +90,18 @@ def load_documents(
     ones) are written to the shared folder, and the writes, the quarantine
     and the report all read that one table, so they describe the same input.
 
-    The first commit of a collection writes it whole (``base`` merged with
-    the writes, or ``base`` alone when there is nothing to apply). Later commits read and rewrite only the id buckets that the
-    writes touch; the snapshot takes every other bucket from the commit it
-    builds on.
+    Each commit writes the whole collection as a new table: the stored
+    documents merged with the writes, or ``base`` alone when there is nothing to apply.
     """
     collection = DocumentCollection(spark, target)
     spread = lines.repartition(partitions) if partitions else lines.hint("rebalance")
-    parsed = ops.parse_document_lines(spread.withColumn("size", F.length("line")))
-    parsed_all, seen = materialize_observed(
-        parsed.withColumn("line", F.when(F.col("status") != ops.ACCEPTED, F.col("line"))),
-        "parsed-lines",
-        {"size": F.sum("size")},
-    )
-    if collection.latest() is None:
-        stored = base.agg(F.sum(F.length("doc"))).first()[0] if base is not None else 0
-        collection.size_buckets((seen["size"] or 0) + (stored or 0))
+    parsed = ops.parse_document_lines(spread)
+    refused_text = F.when(F.col("status") != ops.ACCEPTED, F.col("line"))
+    parsed_all = materialize(parsed.withColumn("line", refused_text), "parsed-lines")
     if on_error == "fail":
         ops.require_no_rejects(parsed_all)
     files = [input_name] if input_name else _file_order(parsed_all)
-    built_on, done, history = _resume_point(collection, files)
+    built_on, done = collection.resume_point(files)
     step = files_per_commit or max(len(files) - done, 1)
     for i in range(done, len(files), step):
         chunk = files[i : i + step]
@@ -144,23 +113,18 @@ def load_documents(
             if mode == UPSERT and first_seq is not None and first_seq < applied:
                 raise ValueError(f"document line {first_seq} came after line {applied} was merged")
             outcome = replace(outcome, last_seq=max(applied, outcome.last_seq or applied))
-        if built_on is None:
-            current, rewritten = base, None
-        else:
-            rewritten = _touched_buckets(writes, collection.buckets)
-            current = collection.read(built_on, rewritten, with_seq=in_order)
+        current = base if built_on is None else collection.read(built_on, with_seq=in_order)
         held: list[DataFrame] = []
         if mode == REPLACE:
             merged = ops.doc_replace_by_key(current, writes, keep_seq=in_order)
         else:
             merged = ops.doc_upsert_merge(current, writes, held=held)
-        inputs = history + tuple(files[: i + len(chunk)])
-        built_on = collection.commit(merged, inputs, built_on, rewritten, outcome)
+        built_on = collection.publish(merged, chunk, built_on, outcome)
         for cached in held:
             cached.unpersist()
     if built_on is None:
         first = base if base is not None else spark.createDataFrame([], "id string, doc string")
-        built_on = collection.commit(first, history)
+        built_on = collection.publish(first, [])
     current = collection.read(built_on)
     return LoadResult(current, ops.rejected_lines(parsed_all), ops.load_report(parsed_all), built_on.version)
 
@@ -188,12 +152,6 @@ def _from_files(files: list[str | None]) -> Column:
     return named | F.col("src_file").isNull() if None in files else named
 
 
-def _touched_buckets(writes: DataFrame, buckets: int) -> list[int]:
-    """Buckets holding at least one written id (at most ``buckets`` small rows)."""
-    rows = writes.select(bucket_of("id", buckets).alias("b")).distinct().collect()
-    return sorted(r.b for r in rows)
-
-
 def bulk_export(writes: DataFrame, path: str, index: str = BULK_INDEX, batch_size: int = BULK_BATCH) -> None:
     """Write accepted writes ``[id, seq, doc]`` as newline-delimited bulk update files.
 
@@ -311,6 +269,10 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return line_table_scan(table_from_folder(spark, folder, "person_doc_lines"))
 
 
+def _file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return line_table_scan(table_from_folder(spark, folder, "person_doc_files"))
+
+
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return ops.parse_document_lines(_lines(spark, folder))
 
@@ -335,31 +297,44 @@ def json_upsert_load(spark: SparkSession, folder: str, partitions: int = 40) ->
 
 
 def json_upsert_load_restart(spark: SparkSession, folder: str, stop_after: int | None = None) -> DataFrame:
-    """An upsert load interrupted after some input files, then run again on all files.
+    """An upsert load of the person files, interrupted after some of them, then run again on all.
 
     The first run covers the first ``stop_after`` files (default: half of
     them) and commits per file; the second run resumes from what was committed.
     """
-    lines = _lines(spark, folder)
+    lines = _file_lines(spark, folder)
     files = _file_order(lines)
     stop = len(files) // 2 if stop_after is None else stop_after
     target = new_work_dir(spark, "persons-restart")
     base = _stored(spark, folder)
     if stop:
-        load_documents(spark, lines.where(F.col("src_file").isin(files[:stop])), target, UPSERT, base,
-                       files_per_commit=1)
+        load_documents(spark, lines.where(_from_files(files[:stop])), target, UPSERT, base, files_per_commit=1)
     return load_documents(spark, lines, target, UPSERT, base).collection
 
 
-def doc_two_load_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert in two loads split by file name (first half, then the rest); the final collection."""
-    lines = _lines(spark, folder)
+def differing_documents(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``[id]`` of documents ``[id, doc]`` that only one side has or whose JSON values differ."""
+    both = left.select("id", canonical("doc").alias("l")).join(right.select("id", canonical("doc").alias("r")), "id", "full")
+    return both.where(~F.col("l").eqNullSafe(F.col("r"))).select("id")
+
+
+def doc_two_load_upsert(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Upsert the person files in two loads, the first half by name and then the rest; the final collection.
+
+    The ids whose document differs from that of one load of all files are
+    written to ``differences`` under ``target``. There are none where the
+    second half's lines all come later than the first's.
+    """
+    lines = _file_lines(spark, folder)
     names = sorted(r.src_file for r in lines.select("src_file").distinct().collect())
-    first = names[: len(names) // 2]
-    target = new_work_dir(spark, "persons-two-loads")
+    first = _from_files(names[: (len(names) + 1) // 2])
+    target = target or new_work_dir(spark, "persons-two-loads")
     base = _stored(spark, folder)
-    load_documents(spark, lines.where(F.col("src_file").isin(first)), target, UPSERT, base)
-    return load_documents(spark, lines.where(~F.col("src_file").isin(first)), target, UPSERT, base).collection
+    load_documents(spark, lines.where(first), f"{target}/two", UPSERT, base)
+    two = load_documents(spark, lines.where(~first), f"{target}/two", UPSERT, base).collection
+    one = load_documents(spark, lines, f"{target}/one", UPSERT, base).collection
+    differing_documents(one, two).write.parquet(f"{target}/differences")
+    return two
 
 
 def doc_parse_validate(spark: SparkSession, folder: str) -> DataFrame:
@@ -496,5 +471,4 @@ def load_journal(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 def doc_load_journal(spark: SparkSession, folder: str) -> DataFrame:
     """The journal of loading the document files one after the other, written as a table and read back."""
-    lines = line_table_scan(table_from_folder(spark, folder, "person_doc_files"))
-    return materialize(load_journal(lines, _stored(spark, folder)), "load-journal")
+    return materialize(load_journal(_file_lines(spark, folder), _stored(spark, folder)), "load-journal")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkledger.functions.json import field_text, inferred_type, is_object_line, parse_line
+from linkledger.functions.json import field_text, inferred_type, is_object_line, with_parsed_line
 from linkledger.operators import cells as cell_ops
 from linkledger.operators import partitions as ops
 from linkledger.session import materialize, new_work_dir, unique_table_name
@@ -55,8 +55,7 @@ def officer_edge_rows(officer_cells: DataFrame, family: str = "relationships") -
 
 def merge_edge_objects(lines: DataFrame) -> DataFrame:
     """Object lines of a JSON-lines table with their parsed variant: ``[line_id, line, v]``."""
-    parsed = lines.select("line_id", "line", parse_line("line").alias("v"))
-    return parsed.where(is_object_line("line", "v"))
+    return with_parsed_line(lines.select("line_id", "line")).where(is_object_line("line", "v"))
 
 
 def merge_edge_rows(lines: DataFrame) -> DataFrame:

@@ -105,5 +105,5 @@ def person_merge_apply(spark: SparkSession, folder: str, target: str | None = No
     merged, retired = merge_person_documents(docs, merge_links(table_from_folder(spark, folder, "merge_edge_lines")))
     merged = materialize(merged, "merged-documents")
     retired.write.parquet(f"{target}/retired")
-    DocumentCollection(spark, f"{target}/documents").commit(merged, ["person-merges"])
+    DocumentCollection(spark, f"{target}/documents").publish(merged, ["person-merges"])
     return merged

@@ -1,51 +1,34 @@
-"""A keyed document collection stored as immutable, id-bucketed snapshots.
-
-Every document lives in one of a fixed number of buckets,
-``pmod(xxhash64(id), buckets)``. Layout under the collection folder:
-
-* ``v<version>-<token>/bucket=<b>/``: the documents of bucket ``b`` as
-  written by one load, Parquet ``[id, doc, seq]`` with ``doc`` as JSON text
-  and ``seq`` the line it came from where loads keep line order, else null;
-* ``_rejects/<token>/``: lines refused by one load, with their reason;
-* ``_commits/``: the commit log, one Parquet row per committed snapshot.
-  ``inputs`` lists the inputs applied on top of the ``parent`` snapshot, in
-  order; ``parts`` lists the bucket folders that make up the snapshot;
-  ``rejects``, ``accepted`` and ``rejected`` tell what became of the lines,
-  and ``last_seq`` is the highest line applied where loads keep line order.
-
-A load rewrites only the buckets its writes touch. The new snapshot's parts
-are those rewritten folders plus the previous snapshot's folders of the
-other buckets, so a small load into a large collection writes little, and
-the previous snapshot stays readable as it was. A snapshot's folders are
-written completely before its commit row is appended, and readers only
-follow the commit log, so a half-written load is never read. Folders are
-never modified. One writer at a time is assumed.
+"""A keyed document collection stored as plain Parquet snapshots.
+
+Every load writes the whole collection to a new folder ``v<version>-<token>``:
+``[id, doc, seq]`` with ``doc`` as JSON text and ``seq`` the line it came from where
+loads keep line order, else null. It then adds a row to the table ``_loads``,
+which names the folder, all inputs applied to reach it, in order, the folder of
+refused lines and the counts of lines. Readers take the folder that the newest
+row names, so they never see a half-written one. Nothing is changed afterwards.
+One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = (
-    "version long, parent long, inputs array<string>, buckets int, parts array<string>, "
-    "rejects string, accepted long, rejected long, last_seq long"
+LOAD_SCHEMA = (
+    "version long, folder string, inputs array<string>, rejects string, accepted long, rejected long, last_seq long"
 )
 DOC_SCHEMA = "id string, doc string, seq long"
 REJECT_SCHEMA = "src_file string, line string, reason string"
-DEFAULT_BUCKETS = 64
-BUCKET_BYTES = 2**30
-_BUCKET_DIR = re.compile(r"/bucket=(\d+)$")
 
 
 @dataclass(frozen=True)
 class LoadOutcome:
-    """What became of the lines of one commit (see the commit log)."""
+    """What became of the lines of one load: where refused ones are, the counts, the highest line applied."""
 
     rejects: str | None = None
     accepted: int = 0
@@ -54,151 +37,101 @@ class LoadOutcome:
 
 
 @dataclass(frozen=True)
-class Commit:
-    """One committed snapshot with all inputs applied to reach it.
-
-    ``parts`` is None until loaded (see ``DocumentCollection.parts_of``).
-    """
+class Snapshot:
+    """One published state of the collection."""
 
     version: int
-    inputs: tuple[str, ...]
-    buckets: int
-    parts: tuple[str, ...] | None = None
+    folder: str
     outcome: LoadOutcome = LoadOutcome()
 
 
-def bucket_of(id_col: str | Column, buckets: int) -> Column:
-    """The bucket of a document id."""
-    c = F.col(id_col) if isinstance(id_col, str) else id_col
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
-
 class DocumentCollection:
-    """Read and commit snapshots of one collection folder.
+    """Read and add snapshots of one collection folder."""
 
-    ``buckets`` applies to a new collection; an existing one keeps the count
-    recorded in its log. ``size_buckets`` picks it so that a bucket holds about 1 GB.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log_ready = False
-        self._known: list[Commit] | None = None
-        latest = self.latest()
-        self.buckets = latest.buckets if latest is not None else buckets
 
-    @property
-    def _log(self) -> str:
-        return f"{self.root}/_commits"
+    def loads(self) -> DataFrame:
+        """One row per published snapshot."""
+        try:
+            return self.spark.read.schema(LOAD_SCHEMA).parquet(f"{self.root}/_loads")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # Nothing is published yet.
+            return self.spark.createDataFrame([], LOAD_SCHEMA)
 
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first (one small row per load).
+    def _first(self, loads: DataFrame) -> Snapshot | None:
+        row = loads.select("version", "folder", "rejects", "accepted", "rejected", "last_seq").first()
+        return row and Snapshot(row.version, row.folder, LoadOutcome(*row[2:]))
 
-        The log is read once per instance and then kept up to date by
-        ``commit`` (one writer at a time). The first read appends an empty
-        batch to the log, which creates the log of a new collection and
-        leaves an existing one as it is.
-        """
-        if self._known is None:
-            if not self._log_ready:
-                self.spark.createDataFrame([], COMMIT_SCHEMA).write.mode("append").parquet(self._log)
-                self._log_ready = True
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
-            known: dict[int, Commit] = {}
-            for r in sorted(log.drop("parts").collect(), key=lambda r: r.version):
-                before = known[r.parent].inputs if r.parent is not None else ()
-                outcome = LoadOutcome(r.rejects, r.accepted, r.rejected, r.last_seq)
-                known[r.version] = Commit(r.version, before + tuple(r.inputs), r.buckets, None, outcome)
-            self._known = list(known.values())
-        return list(self._known)
-
-    def parts_of(self, commit: Commit, buckets: Iterable[int] | None = None) -> list[str]:
-        """The folders of a commit's snapshot, only those of ``buckets`` when given.
-
-        The folder list of a commit is read from the log when first needed,
-        so listing commits stays small however many buckets they hold.
+    def latest(self) -> Snapshot | None:
+        return self._first(self.loads().orderBy(F.desc("version")))
+
+    def inputs(self, snapshot: Snapshot) -> list[str | None]:
+        """All inputs applied to reach a snapshot, in order."""
+        return self.loads().where(F.col("version") == snapshot.version).first().inputs
+
+    def resume_point(self, inputs: Iterable[str | None]) -> tuple[Snapshot | None, int]:
+        """Where a run over ``inputs`` starts: the snapshot, and how many of them it holds already.
+
+        A snapshot fits when the inputs it shares with the run are the run's first
+        ones and were applied last. The one that holds most of them is taken, the newest on a tie.
         """
-        parts = commit.parts
-        if parts is None:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(self._log)
-            row = log.where(F.col("version") == commit.version).select("parts").first()
-            parts = tuple(row.parts or ()) if row is not None else ()
-        if buckets is None:
-            return list(parts)
-        wanted = set(buckets)
-        return [p for p in parts if int(_BUCKET_DIR.search(p).group(1)) in wanted]
-
-    def latest(self) -> Commit | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
-
-    def size_buckets(self, size: int) -> None:
-        """Set the bucket count of a collection without commits from the bytes it is to hold."""
-        if self.latest() is None:
-            self.buckets = max(self.buckets, -(-size // BUCKET_BYTES))
+        run = self.spark.createDataFrame(list(enumerate(inputs)), "turn long, input string")
+        applied = self.loads().select("*", F.posexplode_outer("inputs").alias("place", "applied"))
+        matched = F.col("applied").eqNullSafe(F.col("input")) & F.col("place").isNotNull()
+        held = (
+            applied.join(run, matched, "left")
+            .groupBy("version", "folder", "rejects", "accepted", "rejected", "last_seq")
+            .agg(
+                F.count("place").alias("n"),
+                F.count("turn").alias("k"),
+                F.min(F.col("place") - F.col("turn")).alias("least"),
+                F.max(F.col("place") - F.col("turn")).alias("most"),
+            )
+        )
+        fits = held.where("k = 0 OR (least = n - k AND most = n - k)").orderBy(F.desc("k"), F.desc("version"))
+        row = fits.first()
+        return (Snapshot(row.version, row.folder, LoadOutcome(*row[2:6])), row.k) if row else (None, 0)
 
     def rejects(self) -> DataFrame:
-        """Refused lines of all committed loads with their reason: ``[src_file, line, reason]``."""
-        paths = [c.outcome.rejects for c in self.commits() if c.outcome.rejects]
+        """Refused lines of all published loads with their reason: ``[src_file, line, reason]``."""
+        paths = [r.rejects for r in self.loads().where("rejects IS NOT NULL").select("rejects").collect()]
         if not paths:
             return self.spark.createDataFrame([], REJECT_SCHEMA)
         return self.spark.read.schema(REJECT_SCHEMA).parquet(*paths)
 
-    def read(
-        self, commit: Commit | None = None, buckets: Iterable[int] | None = None, with_seq: bool = False
-    ) -> DataFrame | None:
-        """Documents ``[id, doc]`` of a commit (default: the newest), optionally only some buckets.
+    def read(self, snapshot: Snapshot | None = None, with_seq: bool = False) -> DataFrame | None:
+        """Documents ``[id, doc]`` of a snapshot (default: the newest); None if there is none yet.
 
-        ``with_seq`` adds the line each document came from. None when the
-        collection has no commit yet.
+        ``with_seq`` adds the line each document came from.
         """
-        commit = commit or self.latest()
-        if commit is None:
+        snapshot = snapshot or self.latest()
+        if snapshot is None:
             return None
-        parts = self.parts_of(commit, buckets)
-        if parts:
-            docs = self.spark.read.schema(DOC_SCHEMA).parquet(*parts)
-        else:
-            docs = self.spark.createDataFrame([], DOC_SCHEMA)
+        docs = self.spark.read.schema(DOC_SCHEMA).parquet(f"{self.root}/{snapshot.folder}")
         return docs if with_seq else docs.select("id", "doc")
 
-    def commit(
+    def publish(
         self,
         docs: DataFrame,
-        inputs: list[str] | tuple[str, ...],
-        previous: Commit | None = None,
-        rewritten: Iterable[int] | None = None,
+        inputs: Iterable[str | None],
+        previous: Snapshot | None = None,
         outcome: LoadOutcome = LoadOutcome(),
-    ) -> Commit:
-        """Write ``docs`` ``[id, doc]``, with or without ``seq``, and record a snapshot built on ``previous``.
-
-        ``inputs`` are all inputs applied to reach the snapshot; they begin
-        with those of ``previous``.
+    ) -> Snapshot:
+        """Write ``docs`` ``[id, doc]``, with or without ``seq``, as the whole collection.
 
-        ``rewritten`` names the buckets ``docs`` replaces; the other buckets
-        are taken from ``previous`` unchanged. When None, ``docs`` is the
-        whole collection. Rows are rebalanced by bucket: adaptive execution
-        sizes the writer tasks from the data and splits large buckets over several.
+        ``inputs`` are those applied on top of ``previous``.
         """
         latest = self.latest()
         version = 1 if latest is None else latest.version + 1
-        path = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:8]}"
+        snapshot = Snapshot(version, f"v{version:08d}-{uuid.uuid4().hex[:8]}", outcome)
         seq = F.col("seq") if "seq" in docs.columns else F.lit(None)
-        rows = docs.select("id", "doc", seq.cast("long").alias("seq"), bucket_of("id", self.buckets).alias("bucket"))
-        rows = rows.hint("rebalance", "bucket")
-        written = Observation(f"snapshot-{uuid.uuid4().hex[:12]}")
-        rows = rows.observe(written, F.collect_set("bucket").alias("buckets"))
-        rows.write.partitionBy("bucket").parquet(path)
-        new_parts = [f"{path}/bucket={b}" for b in sorted(written.get["buckets"] or [])]
-        kept: list[str] = []
-        if rewritten is not None and previous is not None:
-            replaced = set(rewritten)
-            kept = self.parts_of(previous, [b for b in range(self.buckets) if b not in replaced])
-        commit = Commit(version, tuple(inputs), self.buckets, tuple(sorted(kept + new_parts)), outcome)
-        parent, before = (previous.version, len(previous.inputs)) if previous is not None else (None, 0)
-        row = (version, parent, list(inputs[before:]), self.buckets, list(commit.parts))
-        row += (outcome.rejects, outcome.accepted, outcome.rejected, outcome.last_seq)
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self._log)
-        self._known = [*self.commits(), commit]
-        return commit
+        rows = docs.select("id", "doc", seq.cast("long").alias("seq"))
+        rows.hint("rebalance").write.parquet(f"{self.root}/{snapshot.folder}")
+        applied = (self.inputs(previous) if previous else []) + list(inputs)
+        row = (version, snapshot.folder, applied, outcome.rejects, outcome.accepted, outcome.rejected, outcome.last_seq)
+        self.spark.createDataFrame([row], LOAD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_loads")
+        return snapshot

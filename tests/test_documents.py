@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkledger.operators import documents as ops
 from linkledger.plans import documents, result_sql
 from linkledger.session import new_work_dir
+from linkledger.sources.collection import DocumentCollection
 from tests import doc_fold
 from tests.compare import assert_close_rows, assert_same_rows, canonical_json
 from tests.conftest import duck
@@ -48,12 +49,12 @@ def test_key_distinct_estimate(spark, root):
     assert_close_rows(got, want, 1)
 
 
-def _inputs(folder):
+def _inputs(folder, table="person_doc_lines"):
     con = duckdb.connect()
     stored = {
         i: json.loads(d) for i, d in con.execute(f"SELECT id, doc FROM '{folder}/stored_docs.parquet'").fetchall()
     }
-    lines = con.execute(f"SELECT line_id, line FROM '{folder}/person_doc_lines.parquet'").fetchall()
+    lines = con.execute(f"SELECT line_id, line FROM '{folder}/{table}.parquet'").fetchall()
     return stored, lines
 
 
@@ -82,8 +83,8 @@ def test_upsert_load_equals_sequential_fold(spark, folder, expected):
     assert_same_rows(got, _as_rows(expected["upsert"]), ["id", "doc"], json_cols=["doc"])
 
 
-def test_two_loads_and_restart_equal_one_load(spark, folder, expected):
-    want = _as_rows(expected["upsert"])
+def test_two_loads_and_restart_equal_one_load(spark, folder):
+    want = _as_rows(doc_fold.load(*_inputs(folder, "person_doc_files"), "upsert"))
     for job in (documents.doc_two_load_upsert, documents.json_upsert_load_restart):
         got = [tuple(r) for r in job(spark, folder).collect()]
         assert_same_rows(got, want, ["id", "doc"], json_cols=["doc"])
@@ -339,39 +340,89 @@ def test_canonical_ignores_number_spelling_and_key_order(spark):
     assert [r.eq for r in got] == [r.same for r in got]
 
 
-def test_later_load_rewrites_only_touched_buckets(spark):
-    from linkledger.sources.collection import DocumentCollection
-
+def test_earlier_snapshots_stay_readable(spark):
     # Made-up person documents: 300 stored ids, then a second load writing two of them.
     stored = {str(i): {"_key": str(i), "n": i} for i in range(300)}
     first = [(1, '{"_key": "5", "n": {"x": 1}}')]
     second = [(2, '{"_key": "7", "m": true}'), (3, '{"_key": "5", "n": {"y": 2}}')]
-    target = new_work_dir(spark, "buckets")
+    target = new_work_dir(spark, "snapshots")
     base = spark.createDataFrame(_as_rows(stored), "id string, doc string")
-
-    def load(rows, name):
+    collection, published = DocumentCollection(spark, target), []
+    for name, rows in (("a", first), ("b", second)):
         df = spark.createDataFrame([(s, name, line) for s, line in rows], "seq long, src_file string, line string")
-        return documents.load_documents(spark, df, target, "upsert", base)
+        documents.load_documents(spark, df, target, "upsert", base)
+        published.append(collection.latest())
+    for snapshot, applied, inputs in zip(published, (first, first + second), (["a"], ["a", "b"])):
+        want = _as_rows(doc_fold.load(stored, applied, "upsert"))
+        got = [tuple(r) for r in collection.read(snapshot).collect()]
+        assert_same_rows(got, want, ["id", "doc"], json_cols=["doc"])
+        assert collection.inputs(snapshot) == inputs
+
+
+def test_resume_point_needs_a_leading_run_applied_last(spark):
+    collection = DocumentCollection(spark, new_work_dir(spark, "resume"))
+    assert collection.resume_point(["a"]) == (None, 0)
+    docs = spark.createDataFrame([("1", "{}")], "id string, doc string")
+    empty = collection.publish(docs, [])
+    old = collection.publish(docs, ["old", None], empty)
+    ab = collection.publish(docs, ["a", "b"], old)
+    late = collection.publish(docs, ["c"], old)
+    for inputs, want in [
+        (["a", "b", "c"], (ab, 2)), (["b", "a"], (late, 0)), (["c", "a"], (late, 1)), (["new"], (late, 0)),
+        ([None, "a", "b"], (ab, 3)), (["old", "new"], (empty, 0)), (["a", "b"], (ab, 2)),
+    ]:
+        assert collection.resume_point(inputs) == want, inputs
+
+
+@pytest.mark.parametrize("n_files", [5, 6])
+def test_split_loads_equal_a_fold_of_the_files(spark, n_files):
+    # Made-up person lines over several files; fields switch between objects and numbers.
+    rows = []
+    for i in range(4 * n_files):
+        value = {"x": {f"f{i}": i}} if i % 3 else {"x": i}
+        rows.append((i, f"file-{i // 4}", json.dumps({"_key": str(i % 3), **value})))
+    stored = {"0": {"_key": "0", "x": {"old": 1}}, "9": {"_key": "9"}}
+
+    def tables(lines):
+        return {
+            "person_doc_files": spark.createDataFrame(lines, "line_id long, src_file string, line string"),
+            "stored_docs": spark.createDataFrame(_as_rows(stored), "id string, doc string"),
+        }
+
+    want = _as_rows(doc_fold.load(stored, [(i, line) for i, _, line in rows], "upsert"))
+    target = new_work_dir(spark, "two")
+    for result in (
+        documents.doc_two_load_upsert(spark, tables(rows), target),
+        documents.json_upsert_load_restart(spark, tables(rows)),
+    ):
+        assert_same_rows([tuple(r) for r in result.collect()], want, ["id", "doc"], json_cols=["doc"])
+    assert spark.read.parquet(f"{target}/differences").count() == 0
+    collection = DocumentCollection(spark, f"{target}/two")
+    assert collection.inputs(collection.latest()) == [f"file-{k}" for k in range(n_files)]
+    assert collection.loads().where("version = 1").first().inputs == [f"file-{k}" for k in range((n_files + 1) // 2)]
+
+
+def test_differences_between_one_load_and_two(spark):
+    # Made-up lines: the file that is loaded first holds the later line of document 1.
+    rows = [(2, "a", '{"_key":"1","n":2}'), (1, "b", '{"_key":"1","n":1}'), (3, "b", '{"_key":"2"}')]
+    tables = {
+        "person_doc_files": spark.createDataFrame(rows, "line_id long, src_file string, line string"),
+        "stored_docs": spark.createDataFrame([], "id string, doc string"),
+    }
+    target = new_work_dir(spark, "two")
+    got = {r.id: json.loads(r.doc) for r in documents.doc_two_load_upsert(spark, tables, target).collect()}
+    assert got == {"1": {"_key": "1", "n": 1}, "2": {"_key": "2"}}
+    assert [r.id for r in spark.read.parquet(f"{target}/differences").collect()] == ["1"]
 
-    load(first, "a")
-    collection = DocumentCollection(spark, target)
-    before = collection.parts_of(collection.latest())
-    result = load(second, "b")
-    collection = DocumentCollection(spark, target)
-    after_commit = collection.latest()
-    after = collection.parts_of(after_commit)
-    new = [p for p in after if p not in before]
-    assert 1 <= len(new) <= 2
-    assert len(after) == len(before)
-    assert set(after) - set(new) <= set(before)
-    want = _as_rows(doc_fold.load(stored, first + second, "upsert"))
-    assert_same_rows([tuple(r) for r in result.collection.collect()], want, ["id", "doc"], json_cols=["doc"])
-    assert after_commit.inputs == ("a", "b")
 
+@pytest.mark.parametrize("name", ["doc_reject_quarantine", "doc_key_extract", "doc_write_history", "doc_load_report"])
+def test_lines_are_parsed_once(spark, root, name):
+    df = getattr(documents, name)(spark, f"{root}/sf0.001")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parse_json") + plan.count("parseJson") in (1, 2), plan
 
-def test_empty_first_load_publishes_stored_documents(spark):
-    from linkledger.sources.collection import DocumentCollection
 
+def test_empty_first_load_publishes_stored_documents(spark):
     # Made-up stored documents; the first load has no lines, the second one line.
     stored = {str(i): {"_key": str(i), "n": i} for i in range(50)}
     base = spark.createDataFrame(_as_rows(stored), "id string, doc string")
@@ -384,10 +435,7 @@ def test_empty_first_load_publishes_stored_documents(spark):
     second = documents.load_documents(spark, spark.createDataFrame([(1, "f", lines[0][1])], schema), target,
                                       "upsert", base)
     collection = DocumentCollection(spark, target)
-    commits = collection.commits()
-    assert [c.version for c in commits] == [1, 2]
-    first_parts, second_parts = collection.parts_of(commits[0]), collection.parts_of(commits[1])
-    assert len(set(second_parts) & set(first_parts)) >= len(first_parts) - 1
+    assert sorted(r.version for r in collection.loads().collect()) == [1, 2]
     want = _as_rows(doc_fold.load(stored, lines, "upsert"))
     assert_same_rows([tuple(r) for r in second.collection.collect()], want, ["id", "doc"], json_cols=["doc"])
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linkledger.functions.dates import day_form
-from linkledger.functions.json import parse_line
+from linkledger.functions.json import with_parsed_line
 from linkledger.functions.text import sketched
 from linkledger.operators.documents import parse_document_lines
 from linkledger.operators.graph import connected_components
@@ -32,7 +32,7 @@ def _lines(spark, rows):
 def test_text_after_an_object_is_malformed(spark):
     lines = ['{"_key":"a"}{"_key":"b"}', '{"_key":"a"} x', '{"_key":"a"},{"_key":"b"}', '{"_key":"a"}]', ' {"_key":"a"} ', None]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
-    got = [r.ok for r in df.select("i", parse_line("line").isNotNull().alias("ok")).orderBy("i").collect()]
+    got = [r.ok for r in with_parsed_line(df).select("i", F.col("v").isNotNull().alias("ok")).orderBy("i").collect()]
     assert got == [False, False, False, False, True, False]
 
 
@@ -113,14 +113,14 @@ def test_rejects_and_counts_are_stored_before_the_commit(spark, monkeypatch):
 
     late = _lines(spark, [(4, "g", "late")])
     with monkeypatch.context() as patched:
-        patched.setattr(DocumentCollection, "commit", stop)
+        patched.setattr(DocumentCollection, "publish", stop)
         with pytest.raises(RuntimeError):
             load_documents(spark, late, target)
     assert DocumentCollection(spark, target).rejects().count() == 2
     load_documents(spark, late, target)
     collection = DocumentCollection(spark, target)
     assert collection.rejects().count() == 3
-    assert collection.latest().inputs == ("f", "g")
+    assert collection.inputs(collection.latest()) == ["f", "g"]
 
 
 def test_lines_arriving_late(spark):
@@ -139,12 +139,6 @@ def test_lines_arriving_late(spark):
         load(target, "upsert", "b", 5, 2)
 
 
-def test_buckets_grow_with_the_data(spark):
-    collection = DocumentCollection(spark, new_work_dir(spark, "sized"))
-    collection.size_buckets(10**12)
-    assert collection.buckets == 932
-
-
 def test_inferred_fields_keep_their_names_and_numbers(spark):
     lines = ['{"a.b":1,"INT":"x","OBJECT":{"BIGINT":2},"big":12345678901234567890,"score":7}', '{"half":1.5,"mixed":1}', '{"mixed":"y"}', "[]"]
     df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
