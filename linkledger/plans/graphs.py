@@ -1,4 +1,4 @@
-"""Graph jobs: connected components of person merge links and of the officer graph.
+"""Graph jobs: who is one person, which companies share officers, and who weighs most.
 
 Person merging starts from merge edges: persons linked directly or through a
 chain of merge edges are one person. The officer graph links persons to the
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.operators.documents import doc_upsert_merge
+from linkledger.operators.embedding import core_numbers, interlocks
 from linkledger.operators.graph import connected_components
+from linkledger.operators.influence import influence_rank
 from linkledger.plans.edges import merge_edge_objects
 from linkledger.plans.wide_column import linked_officer_edges, officer_edges
 from linkledger.session import materialize, new_work_dir
@@ -107,3 +109,46 @@ def person_merge_apply(spark: SparkSession, folder: str, target: str | None = No
     retired.write.parquet(f"{target}/retired")
     DocumentCollection(spark, f"{target}/documents").publish(merged, ["person-merges"])
     return merged
+
+
+def graph_influence_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons and companies of the current officer graph with their links and their weight in it."""
+    edges = linked_officer_edges(table_from_folder(spark, folder, "officer_cells"))
+    return influence_rank(edges.select(F.col("person").alias("a"), F.col("company").alias("b")))
+
+
+def merge_candidates(docs: DataFrame, edges: DataFrame) -> DataFrame:
+    """Links between persons of one name who serve the same company.
+
+    ``docs`` are person documents ``[id, doc]``, ``edges`` are ``[person, company]``. Each person of a
+    company and name is linked to the smallest one there, so a group of ``n`` gives ``n - 1`` links
+    and never its pairs. ``companies`` counts the companies behind a link.
+    """
+    name = F.try_variant_get(F.parse_json("doc"), "$.name", "variant")
+    text = F.when(F.schema_of_variant(name) == "STRING", F.try_variant_get(name, "$", "string"))
+    named = docs.select(F.concat(F.lit("Person/"), "id").alias("person"), text.alias("name")).where("name <> ''")
+    members = materialize(edges.select("person", "company").distinct().join(named, "person"), "named-officers")
+    # As a table, the groups can meet a company with very many officers in several tasks.
+    groups = members.groupBy("company", "name").agg(F.min("person").alias("first"), F.max("person").alias("last"))
+    groups = materialize(groups.where("first <> last").drop("last"), "namesakes")
+    links = members.join(groups, ["company", "name"]).where("person <> first")
+    return links.groupBy(F.col("person").alias("object_from"), F.col("first").alias("object_to"), "name").agg(
+        F.countDistinct("company").alias("companies")
+    )
+
+
+def person_merge_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge links to propose between persons with equal names at the same company."""
+    edges = linked_officer_edges(table_from_folder(spark, folder, "officer_cells"))
+    return merge_candidates(table_from_folder(spark, folder, "stored_docs"), edges)
+
+
+def officer_graph_core(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons and companies of the current officer graph with their links and core number."""
+    edges = linked_officer_edges(table_from_folder(spark, folder, "officer_cells"))
+    return core_numbers(edges.select(F.col("person").alias("a"), F.col("company").alias("b")))
+
+
+def interlocking_boards(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies whose officers also serve together elsewhere, with their officers and interlocks."""
+    return interlocks(linked_officer_edges(table_from_folder(spark, folder, "officer_cells")))
