@@ -62,7 +62,7 @@ def bands_of(size: int, percent: int) -> tuple[tuple[int, int, int], ...]:
             continue
         apart = (top + top * 100 // percent) * (100 - percent) // (100 + percent)
         if apart:
-            spare = 1 + apart // 16
+            spare = 1 + apart // 5
             found.append((band, apart + 1 + spare, spare))
     return tuple(found)
 
