@@ -86,10 +86,13 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     has none either.
     """
     groups = materialize(copy_groups(docs, id_col, text_col, salts), "copy-groups")
-    groups = groups.select(F.struct("digest", "check").alias("_text"), F.struct("keep_id").alias("_keep"))
+    groups = groups.select(F.struct("digest", "check").alias("key"), F.struct("keep_id").alias("keep"))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    tagged = docs.withColumn("_text", F.struct(_digest(text).alias("digest"), F.xxhash64(text).alias("check")))
-    joined = tagged.join(groups, "_text", "left")
-    winners = joined.where(F.col("_keep").isNull() | F.col(id_col).eqNullSafe(F.col("_keep.keep_id")))
-    first = F.row_number().over(Window.partitionBy(id_col, "_text").orderBy(F.lit(1)))
-    return winners.withColumn("_first", first).where("_first = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+        F.col(id_col).alias("id"),
+        F.struct(_digest(text).alias("digest"), F.xxhash64(text).alias("check")).alias("key"),
+    )
+    winners = rows.join(groups, "key", "left").where(F.col("keep").isNull() | F.col("id").eqNullSafe(F.col("keep.keep_id")))
+    turn = F.row_number().over(Window.partitionBy("id", "key").orderBy(F.lit(1)))
+    return winners.withColumn("turn", turn).where("turn = 1").select("row.*")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkledger.llm.words import mixed, shingle_hashes, word_hashes
-from linkledger.session import materialize
+from linkledger.session import materialize, materialize_observed
 
 #: Words in a seed, and seeds' places compared to choose one.
 SEED, WINDOW = 8, 14
@@ -285,15 +285,34 @@ def shared_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     text); letter case A-Z and white space make no difference; an
     empty table gives an empty result; other columns are ignored.
     """
+    return _passages(_one_text_each(docs, id_col, text_col, min_words)[0], min_words).withColumnRenamed("id", id_col)
+
+
+def _one_text_each(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> tuple[DataFrame, DataFrame | None]:
+    """``[id, text]`` of texts that can hold ``min_words`` words, the smallest where rows repeat an id.
+
+    The second table has only those of repeated ids, and is None if there are none.
+    """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    texts = texts.where("id IS NOT NULL AND length(text) >= 2 * %d" % min_words)
+    texts = texts.where((F.length("text") >= 2 * min_words - 1) & F.col("id").isNotNull())
+    several = texts.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("id")
+    several, seen = materialize_observed(several, "repeated-ids", {"ids": F.count(F.lit(1))})
+    if not seen["ids"]:
+        return texts, None
+    smallest = texts.join(several, "id", "left_semi").groupBy("id").agg(F.min("text").alias("text"))
+    smallest = materialize(smallest, "texts-of-repeated-ids")
+    return texts.join(several, "id", "left_anti").unionByName(smallest), smallest
+
+
+def _passages(texts: DataFrame, min_words: int) -> DataFrame:
+    """``[id, source_id, start, stop, matched]`` of ``texts`` ``[id, text]`` with an id each."""
     seeds = materialize(_seeds(texts), "seeds")
     matches = _matches(seeds)
     runs = materialize(_runs(texts, matches, min_words), "runs")
     wider = materialize(_wider_seeds(_open_words(texts, seeds, matches, runs, min_words), min_words), "wider-seeds")
     edited = _runs(texts, _matches(wider.where("NOT whole")), min_words)
     equal = _equal_runs(_matches(wider.where("whole")), min_words)
-    return _united(runs.unionByName(edited).unionByName(equal)).withColumnRenamed("id", id_col)
+    return _united(runs.unionByName(edited).unionByName(equal))
 
 
 def _matches(seeds: DataFrame) -> DataFrame:
@@ -355,7 +374,7 @@ def _stretches(places: DataFrame) -> DataFrame:
 
 
 def _open_words(texts: DataFrame, seeds: DataFrame, matches: DataFrame, runs: DataFrame, min_words: int) -> DataFrame:
-    """``[id, start, stop, words]``: stretches of shared seeds that ``runs`` don't cover, in all their holders."""
+    """``[id, start, stop, words]``: shared seeds that ``runs`` don't cover, and what lies around them, in all holders."""
     none = F.lit(None)
     events = matches.select("id", "seed", "place", none.cast("int").alias("stop")).unionByName(
         runs.select("id", none.cast("long").alias("seed"), F.col("start").alias("place"), "stop")
@@ -363,10 +382,16 @@ def _open_words(texts: DataFrame, seeds: DataFrame, matches: DataFrame, runs: Da
     before = Window.partitionBy("id").orderBy("place", F.col("seed").asc_nulls_first())
     reach = F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, 0))
     marked = events.withColumn("open", F.coalesce(reach < F.col("place") + SEED, F.lit(True))).where("seed IS NOT NULL")
+    # A passage that is still to be found holds an open seed, so only what lies near one is looked up.
+    open_place = F.when(F.col("open"), F.col("place"))
+    order = Window.partitionBy("id").orderBy("place")
+    earlier = F.max(open_place).over(order.rangeBetween(Window.unboundedPreceding, 0))
+    later = F.min(open_place).over(order.rangeBetween(0, Window.unboundedFollowing))
+    near = F.least(F.col("place") - earlier, later - F.col("place")) <= min_words + MARGIN
     first, last = F.min("place"), F.max("place")
     long_enough = last + SEED - first >= min_words - 2 * WINDOW
     wanted = (
-        _stretches(marked)
+        _stretches(marked.withColumn("near", near).where("near"))
         .groupBy("id", "stretch")
         .agg(F.collect_set("seed").alias("seeds"), (F.max("open") & long_enough).alias("wanted"))
         .where("wanted")
@@ -461,13 +486,20 @@ def drop_shared_passages(
 
     A passage goes with the white space before each of its words. Documents left without
     any word are dropped; documents without such passages, and rows with a null
-    text or id, stay as they are.
+    text or id, stay as they are. Of rows that repeat an id, only those with its smallest
+    text are compared and cut. An empty table gives an empty result.
     """
-    passages = shared_passages(docs, id_col, text_col, min_words)
-    spans = passages.groupBy(F.col(id_col).alias("_id")).agg(F.collect_list(F.struct("start", "stop")).alias("_gone"))
-    joined = docs.join(materialize(spans, "passage-spans"), F.col(id_col) == F.col("_id"), "left")
-    words = F.regexp_extract_all(F.col(text_col), F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
-    left = F.filter(words, lambda _, i: ~F.exists("_gone", lambda g: (g["start"] <= i) & (i < g["stop"])))
-    text = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(F.array_join(left, ""))
-    kept = joined.withColumn(text_col, text).where(F.col("_gone").isNull() | (F.col(text_col) != ""))
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
+    texts, smallest = _one_text_each(docs, id_col, text_col, min_words)
+    spans = _passages(texts, min_words).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("gone"))
+    own = F.lit(None).cast("long").alias("own")
+    if smallest is not None:
+        spans, own = spans.join(smallest.select("id", F.xxhash64("text").alias("own")), "id", "left"), F.col("own")
+    spans = materialize(spans.select("id", "gone", own), "passage-spans")
+    fields = [F.col(f"`{c}`") for c in docs.columns]
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*fields).alias("row"))
+    joined = rows.join(spans, "id", "left")
+    cut = F.col("gone").isNotNull() & (F.col("own").isNull() | (F.col("own") == F.xxhash64(F.col("text").cast("string"))))
+    words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+)"), F.lit(1))
+    left = F.filter(words, lambda _, i: ~F.exists("gone", lambda g: (g["start"] <= i) & (i < g["stop"])))
+    kept = joined.withColumn("text", F.when(cut, F.array_join(left, "")).otherwise(F.col("text"))).where(~cut | (F.col("text") != ""))
+    return kept.select(*[(F.col("text") if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns])
