@@ -24,13 +24,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CHUNK = 1 << 16
 #: Characters of a word that is solved whole, and states at an edge (the longest piece has 16 characters).
 WHOLE, LONGEST = 64, 16
+#: Characters of the words that are solved at once, and bytes that a known word takes besides its text and ids.
+GROUP, ENTRY = 200_000, 200
 SPACE = "▁"
 NONE = -np.inf
 
@@ -54,7 +56,7 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
 class Pieces:
     """The pieces of a model, and the best way to cut words into them."""
 
-    def __init__(self, path: str, most: int = 1_000_000) -> None:
+    def __init__(self, path: str, most: int = 150_000_000) -> None:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -80,6 +82,7 @@ class Pieces:
         self.maybe[self.keys >> np.uint64(42)] = True
         self.most = most
         self.words: dict[str, bytes] = {}
+        self.held = 0
 
     @staticmethod
     def _codes(texts: list[str], width: int) -> np.ndarray:
@@ -197,17 +200,20 @@ class Pieces:
     def learn(self, words: Iterable[str]) -> None:
         words = set(words)
         fresh = words.difference(self.words)
-        if len(self.words) + len(fresh) > self.most:
+        if self.held > self.most:
             self.words.clear()
-            fresh = words
+            fresh, self.held = words, 0
         by_length: dict[int, list[str]] = {}
         for word in fresh:
             by_length.setdefault(len(word) + 1, []).append(word)
         for length, some in by_length.items():
-            for at in range(0, len(some), 20_000):
-                group = some[at : at + 20_000]
+            step = max(1, GROUP // length)
+            for at in range(0, len(some), step):
+                group = some[at : at + step]
                 marked = [SPACE + word for word in group]
-                self.words.update(zip(group, self._solve(marked) if length <= WHOLE else map(self._long, marked)))
+                solved = self._solve(marked) if length <= WHOLE else list(map(self._long, marked))
+                self.words.update(zip(group, solved))
+                self.held += sum(map(len, solved)) + len(group) * (length + ENTRY)
 
     def encode(self, text: str, starts_word: bool) -> bytes:
         """Ids of a text; ``starts_word``: a space goes before it."""
@@ -249,18 +255,20 @@ def pieces_of(path: str) -> Pieces:
 def _chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``[id, copy, chunk, chunks, text, ahead]``; ``copy`` tells apart rows that repeat an id."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    count = F.greatest(F.ceil(F.length(text) / CHUNK), F.lit(1)).cast("int")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), text.alias("whole"), count.alias("chunks"))
-    start = F.col("chunk") * CHUNK
-    return rows.select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")).select(
-        "id",
-        F.when(F.col("chunks") > 1, F.xxhash64("whole")).alias("copy"),
-        "chunk",
-        "chunks",
-        F.when(F.col("chunks") > 1, F.substring("whole", start + 1, F.lit(CHUNK))).otherwise(F.col("whole")).alias("text"),
-        F.when(F.col("chunks") > 1, F.substring("whole", start + CHUNK + 1, F.lit(LONGEST))).otherwise("").alias("ahead"),
+    long = F.length(text) > CHUNK
+    # All chunks are cut in one pass, and a row carries its own only.
+    parts = F.when(long, F.regexp_extract_all(text, F.lit(f"(?s)(.{{1,{CHUNK}}})"), F.lit(1))).otherwise(F.array(text))
+    rows = docs.select(
+        F.col(id_col).cast("long").alias("id"), F.when(long, F.xxhash64(text)).alias("copy"), parts.alias("parts")
     )
 
+    def with_next(part: Column, at: Column) -> Column:
+        following = F.coalesce(F.get("parts", at + 1), F.lit(""))
+        return F.struct(part.alias("text"), F.substring(following, 1, LONGEST).alias("ahead"))
+
+    cut = rows.select("id", "copy", F.size("parts").alias("chunks"), F.posexplode(F.transform("parts", with_next)).alias("chunk", "part"))
+    return cut.select("id", "copy", "chunk", "chunks", "part.text", "part.ahead")
+
 
 def _edge_states(chunks: DataFrame, name: str) -> DataFrame:
     """``[id, copy, chunk, entry, leave]``: the states at both ends of the chunks of long documents."""
