@@ -61,20 +61,14 @@ def _repeated_windows(docs: DataFrame) -> DataFrame:
     )
 
 
-def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with counts of each text added; existing columns of these names are replaced.
-
-    ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of
-    ``#*$%&|<>``), ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an
-    earlier one), ``n_repeat_words`` (words in 8-word windows that occur twice
-    or more). A null text counts as an empty one: every count is 0.
-    """
+def _counts(docs: DataFrame, text_col: str) -> DataFrame:
+    """``text_measures`` without ``n_repeat_words``, by far the dearest; ``words`` and ``lines`` stay."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     spaced = text
     for blank in BLANKS[1:]:
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(BLANKS)) != "")
-    counted = docs.withColumns(
+    return docs.withColumns(
         {
             "words": F.array_remove(F.split(spaced, " ", -1), ""),
             "lines": lines,
@@ -88,12 +82,26 @@ def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
             "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         }
     )
-    return _repeated_windows(counted).drop("words", "lines")
+
+
+def text_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``docs`` with counts of each text added; existing columns of these names are replaced.
+
+    ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (of
+    ``#*$%&|<>``), ``n_lines`` (lines with a word), ``n_dup_lines`` (those equal to an
+    earlier one), ``n_repeat_words`` (words in 8-word windows that occur twice
+    or more). A null text counts as an empty one: every count is 0.
+    """
+    return _repeated_windows(_counts(docs, text_col)).drop("words", "lines")
+
+
+def too_short() -> Column:
+    return F.col("n_words") < 20
 
 
 def base_failed() -> Column:
     """Too short, or mostly repeated wording."""
-    return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    return too_short() | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
 def rejection_rules(text_col: str = "text") -> dict[str, Column]:
@@ -119,11 +127,12 @@ def cascade_order(
 ) -> list[str]:
     """Rule names, those that reject most rows per second first.
 
-    Each rule runs over the first ``sample_rows`` rows of a 10% sample, taken
-    ``repeats`` times so that its own cost stands out from that of a job. Only
-    sampled texts are measured for it.
+    Each rule runs over a sample of about ``sample_rows`` rows, taken
+    ``repeats`` times so that its own cost stands out from that of a job. The share of
+    rows follows from their number, so only sampled texts are measured.
     """
-    sample = materialize(text_measures(docs.sample(0.1, seed=7).limit(sample_rows), text_col), "rule-sample")
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = materialize(text_measures(docs.sample(share, seed=7).hint("rebalance"), text_col), "rule-sample")
     again = sample.withColumn("_turn", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
 
     def run(rule: Column) -> tuple[int, float]:
@@ -156,10 +165,19 @@ def quality_verdicts(docs: DataFrame, text_col: str = "text", sample_rows: int =
 
 
 def keep_good_texts(docs: DataFrame, text_col: str = "text", sample_rows: int = 2000) -> DataFrame:
-    """The rows of ``docs`` whose text passes every rule, with the columns they had."""
+    """The rows of ``docs`` whose text passes every rule, with the columns they had.
+
+    Repeated wording is counted last, only in texts that all other rules let through. Null and
+    empty texts are rejected; repeated rows fare alike; an empty table gives an empty result.
+    """
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
-    judged = quality_verdicts(docs.select(row, F.col(text_col)), text_col, sample_rows)
+    texts = docs.select(row, F.col(text_col))
+    rules = rejection_rules(text_col)
+    passes = F.when(too_short(), F.lit(False))
+    for name in cascade_order(texts, rules, text_col, sample_rows):
+        passes = passes.when(rules[name], F.lit(False))
     # Spark moves a plain filter below the columns it needs, and would then repeat their
     # expressions many times over; one that isn't deterministic stays where it is.
-    kept = judged.withColumn("kept", F.col("kept") & (F.spark_partition_id() >= 0))
-    return kept.where("kept").select("row.*")
+    stays = F.spark_partition_id() >= 0
+    left = _counts(texts, text_col).withColumn("kept", passes.otherwise(F.lit(True)) & stays).where("kept")
+    return _repeated_windows(left).withColumn("kept", ~base_failed() & stays).where("kept").select("row.*")
