@@ -1,7 +1,7 @@
 """Document lines arriving as a stream, applied to the keyed collection batch by batch.
 
 Each micro-batch is one load whose input is named after the batch id. The
-collection's commit log records it, so a micro-batch replayed after a
+collection records it with the snapshot, so a micro-batch replayed after a
 restart finds its own commit and applies nothing twice, and readers only
 ever see complete snapshots.
 
