@@ -14,8 +14,10 @@ unless a job says it returns raw bytes.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -333,6 +335,37 @@ def company_timeline(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def golden_records(company_cells: DataFrame, fields: Sequence[str] = ("name", "status", "province")) -> DataFrame:
+    """One record per canonical company: ``[object_key, records, sources, *fields, disputed]``.
+
+    Only the newest version of a cell counts, and an empty one counts as absent. Each field takes the newest value among the
+    company's records, ties going to the smallest row key; ``disputed`` names the fields in which the records differ.
+    A record's cells are combined first and companies second, both within tasks before any shuffle.
+    """
+    places = {"object_key": "objects", "from_key": "objects", **dict.fromkeys(fields, "meta")}
+    here = {c: (F.col("family") == family) & (F.col("qualifier") == c) for c, family in places.items()}
+    newest = [F.max(F.when(cell, F.struct("ts", "value"))).alias(c) for c, cell in here.items()]
+    rows = company_cells.where(reduce(or_, here.values())).groupBy("row_key").agg(*newest).where("object_key IS NOT NULL")
+    texts = {c: F.nullif(decode_utf8(f"{c}.value"), F.lit("")) for c in places if c != "object_key"}
+    dated = [
+        F.when(texts[c].isNotNull(), F.struct((-F.col(f"{c}.ts")).alias("age"), "row_key", texts[c].alias("value"))).alias(c)
+        for c in fields
+    ]
+    records = rows.select(decode_utf8("object_key.value").alias("object_key"), texts["from_key"].alias("source"), *dated)
+    differ = [F.when(F.min(f"{c}.value") != F.max(f"{c}.value"), F.lit(c)) for c in sorted(fields)]
+    return records.groupBy("object_key").agg(
+        F.count(F.lit(1)).alias("records"),
+        F.array_sort(F.collect_set("source")).alias("sources"),
+        *[F.min(c)["value"].alias(c) for c in fields],
+        F.array_compact(F.array(*differ)).alias("disputed"),
+    )
+
+
+def company_golden_record(spark: SparkSession, folder: str) -> DataFrame:
+    """The source records of each canonical company merged into one, the newest value of each field winning."""
+    return golden_records(table_from_folder(spark, folder, "company_cells"))
+
+
 def changed_edges(before: DataFrame, after: DataFrame) -> DataFrame:
     """Edges of ``after`` that ``before`` lacks (``inserted``) or holds with other values (``updated``)."""
     values = [c for c in after.columns if c != "row_key"]

@@ -1,4 +1,4 @@
-"""Filings per company per day in the trailing window, maintained over filing streams."""
+"""Filings per company per day, and bursts of filings, maintained over filing streams."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkledger.operators import filings as ops
+from linkledger.operators.litigation import bursts, distinct_filings, pooled_filings
 from linkledger.plans.filings import REPORT_DAY, ROLES, WINDOW_DAYS
 from linkledger.session import new_work_dir
 from linkledger.streaming.sinks import KeyedResultTable
@@ -46,3 +47,34 @@ def filing_activity_stream(spark: SparkSession, folder: str, work_dir: str | Non
     query, table = daily_activity_query(streams, work_dir)
     query.awaitTermination()
     return table.read()
+
+
+def filing_days_query(streams: dict[str, DataFrame], work_dir: str):
+    """Start counting distinct filings per company and day; returns (query, result table).
+
+    ``streams`` are the filing lists by role. There is no watermark: the state keeps each filing's id, so copies are known
+    and late filings count however late they are.
+    """
+    filings = distinct_filings(pooled_filings(streams, F.col("company_name").alias("name")))
+    daily = filings.where("name IS NOT NULL AND day IS NOT NULL").groupBy("name", "day").agg(F.count(F.lit(1)).alias("filings"))
+    table = KeyedResultTable(daily.sparkSession, f"{work_dir}/result", ["name", "day"], "name string, day date, filings long")
+    query = (
+        daily.writeStream.outputMode("update")
+        .foreachBatch(table.write_batch)
+        .option("checkpointLocation", f"{work_dir}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    return query, table
+
+
+def filing_bursts(spark: SparkSession, folder: str, work_dir: str | None = None, gap_days: int = 7) -> DataFrame:
+    """Bursts of each company's filings, without a pause of more than ``gap_days``, from both lists as streams.
+
+    The stream keeps the filings of each company and day; a burst is read from these, so a late filing lengthens
+    or joins bursts as if it had come in time.
+    """
+    work_dir = work_dir or new_work_dir(spark, "filing-bursts")
+    query, table = filing_days_query({role: table_stream(spark, folder, name) for role, name in ROLES.items()}, work_dir)
+    query.awaitTermination()
+    return bursts(table.read(), gap_days)
