@@ -14,16 +14,22 @@ NAMES = {
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"],
-    "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
-    "CC-BY-NC-SA-4.0": [
-        "CC BY-NC-SA 4.0",
-        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ],
 }
 
+#: Creative Commons terms and how they are written out; each has the versions below.
+COMMONS_TERMS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+#: Words in licence names that do not tell one licence from another.
+SHARED_WORDS = {"license", "public", "general", "version", "international", "generic", "unported", "universal", "domain", "dedication", "by"}
+
 #: Sentences that put a work under a named licence.
 MENTIONS = [
     "Licensed under the {}.",
@@ -66,23 +72,43 @@ GRANTS = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."
     ],
-    "GPL-2.0": [
-        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
-        "later version."
-    ],
-    "GPL-3.0": [
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
-        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
-        "later version."
-    ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
 
+#: Header of source files under a GNU licence: what is licensed, the licence's name and its version.
+GNU_HEADER = (
+    "This {} is free software; you can redistribute it and/or modify it under the terms of the {} as published by the "
+    "Free Software Foundation; either version {} of the License, or (at your option) any later version."
+)
+#: SPDX identifier -> name and version in the header.
+GNU_LICENSES = {
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+}
+
+
+def license_names() -> dict[str, list[str]]:
+    """How every licence is named in running text."""
+    names = {spdx: list(known) for spdx, known in NAMES.items()}
+    for spdx, (name, version) in GNU_LICENSES.items():
+        names.setdefault(spdx, [f"{name}, version {version}"])
+    for code, terms in COMMONS_TERMS.items():
+        for version, scope in COMMONS_VERSIONS.items():
+            full = f"Creative Commons {terms} {version}"
+            names[f"CC-{code}-{version}"] = [f"CC {code} {version}", f"{full} {scope} License", f"{full} License"]
+    return names
+
+
 def license_wordings() -> dict[str, list[str]]:
     """All wordings of every licence: its grants and each mention with each name."""
     wordings = {spdx: list(texts) for spdx, texts in GRANTS.items()}
-    for spdx, names in NAMES.items():
+    for spdx, (name, version) in GNU_LICENSES.items():
+        wordings[spdx] = [GNU_HEADER.format(work, name, version) for work in ("program", "library")]
+    for spdx, names in license_names().items():
         wordings.setdefault(spdx, []).extend(mention.format(name) for mention in MENTIONS for name in names)
     return wordings

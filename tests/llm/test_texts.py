@@ -24,6 +24,7 @@ from linkledger.llm import (
     sharding,
     substring_dedup,
 )
+from linkledger.llm.license_texts import license_wordings
 
 BLANKS = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id long, text string, row string, shard string, key string"
@@ -266,6 +267,36 @@ def test_license_notices(spark, none):
     assert licenses.license_notices(none).count() == 0
 
 
+def test_every_license_notice_of_a_list_is_found_and_named(monkeypatch):
+    rng = random.Random(9)
+    known = [(name, wording) for name, wordings in license_wordings().items() for wording in wordings]
+    rng.shuffle(known)
+    text, want = "", []
+    for name, wording in known:
+        changed = wording.split()
+        if len(changed) > 30:
+            # A common word of a long wording is replaced; words that name the licence stay.
+            changed[next(i for i, w in enumerate(changed) if i > 2 and w in ("and", "the", "of", "to"))] = "xx"
+        text += " ".join(changed) + rng.choice(["\n", " ", " plain words stand between the two notices "])
+        want.append((name, int(len(changed) > 30)))
+    finder = licenses.LicenseFinder(license_wordings(), 0.8)
+    in_order = [(name, w) for name, wordings in license_wordings().items() for w in wordings]
+    assert [n[0] for n in finder.notices("\n".join(w for _, w in in_order))] == [name for name, _ in in_order]
+    assert [(n[0], n[3]) for n in finder.notices(text)] == want
+    # The order in which licences are compared changes no result.
+    ranked = finder.ranked
+    short = " ".join(wording for _, wording in known[:60])
+    first = [(n[0], n[2:]) for n in finder.notices(short)]
+    monkeypatch.setattr(finder, "ranked", lambda block: ranked(block)[::-1])
+    assert [(n[0], n[2:]) for n in finder.notices(short)] == first
+
+
+def test_a_notice_of_an_unknown_version_is_not_another_license():
+    finder = licenses.LicenseFinder(license_wordings(), 0.8)
+    for text in ("Licensed under the GNU General Public License, version 4.", "This work is licensed under a Creative Commons Attribution 9.0 International License."):
+        assert not list(finder.notices(text))
+
+
 def test_page_texts(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=/x>Menu</a></ul></nav>"
