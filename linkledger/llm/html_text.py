@@ -32,8 +32,8 @@ from pyspark.sql import functions as F
 #: Pages that share one deduction, and how many a fixed text must stand on to count as the template's.
 GROUP, SUPPORT = 64, 8
 
-#: Elements whose content is never text of the page.
-SILENT = "script|style|noscript|template|svg|iframe|textarea|select|head|title|object|canvas|math"
+#: Elements whose content is never text of the page. A head needs no end tag, but holds nothing else.
+SILENT = "script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas|math"
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer "
@@ -46,13 +46,14 @@ LEAVES = frozenset("p li dt dd td th tr hr h1 h2 h3 h4 h5 h6".split())
 ASIDE_TAGS = frozenset("nav footer aside form menu dialog".split())
 ASIDE_WORDS = frozenset(
     "ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies disqus footer login masthead menu modal nav navbar navigation newsletter notice "
+    "consent contentinfo cookie cookies disqus feedback footer login masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination popup promo promotion related reply respond search share sharing sidebar signup social sponsor "
-    "sponsored subscribe toolbar widget".split()
+    "sponsored subscribe toolbar topbar widget".split()
 )
 
-_SILENT = re.compile(rf"<!--.*?(?:-->|$)|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|$)", re.S | re.I)
+_SILENT = re.compile(rf"<!--.*?(?:-->|$)|<(?:svg|math)\b[^>]*/>|<({SILENT})\b[^>]*>.*?(?:</\1\s*>|$)", re.S | re.I)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>")
+_ID = re.compile(r"\bid=\S*")
 _NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -130,9 +131,10 @@ def fixed_texts(pages: list[list[Token]]) -> set[str]:
 
 
 def _aside(token: Token, in_article: bool) -> bool:
+    """Whether an element isn't the article. Ids inside an article are anchors named for its sections' topics."""
     if token.tag in ASIDE_TAGS or token.tag == "header" and not in_article:
         return True
-    names = re.split(r"[^a-z]+", token.text)
+    names = re.split(r"[^a-z]+", _ID.sub("", token.text) if in_article and token.tag == "section" else token.text)
     return not ASIDE_WORDS.isdisjoint(names) or "header" in names and not in_article
 
 
@@ -141,10 +143,14 @@ def article_text(page: list[Token], fixed: set[str]) -> str:
     stack: list[tuple[str, bool, bool]] = [("", False, False)]
     inside: list[str] = []
     anywhere: list[str] = []
+    marked = False
     for token in page:
         name, aside, article = stack[-1]
+        if token.tag:
+            # A paragraph or list item can be marked too; it ends where the next block begins.
+            marked = token.tag in LEAVES and not token.closes and _aside(token, True)
         if not token.tag:
-            if not aside and token.key not in fixed:
+            if not aside and not marked and token.key not in fixed:
                 anywhere.append(token.text)
                 if article:
                     inside.append(token.text)

@@ -297,6 +297,17 @@ def test_a_notice_of_an_unknown_version_is_not_another_license():
         assert not list(finder.notices(text))
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<html><head><title>T</title><meta charset=x><body><article><p>One<p>Two</article>", "One\nTwo"),
+    ("<body><svg viewBox='0 0 1 1' /><article><p>One</p><svg><text>no</text></svg><p>Two</article>", "One\nTwo"),
+    ("<article><p>One</p><section id='related-work'><h2>Related work</h2><p>Two</p></section></article>", "One\nRelated work\nTwo"),
+    ("<article><p class='ad'>Buy</p><p>One<li class=promo>Buy<li>Two<div class=feedback><p>Nice</div></article>", "One\nTwo"),
+    ("<body><div class='topbar'>Menu</div><div><p>One</div>", "One"),
+])
+def test_open_tags_and_marked_blocks(page, text):
+    assert html_text.article_text(html_text.tokens_of(page), set()) == text
+
+
 def test_page_texts(spark):
     page = (
         "<html><head><title>T</title><script>var a='</p>';</script></head><body><nav><ul><li><a href=/x>Menu</a></ul></nav>"
