@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from linkledger.operators import litigation as ops
-from linkledger.operators.names import closest_names
+from linkledger.operators.names import closest_names, possible_matches, shortened
 from linkledger.plans import litigation, wide_column
 from linkledger.session import new_work_dir
 from linkledger.streaming import filings as filing_stream
@@ -68,6 +68,18 @@ def test_closest_names_equal_comparing_all_pairs(spark):
     assert closest_names(tables[0], tables[1].limit(0)).count() == 0
 
 
+def test_forms_of_names_are_few_and_shuffled(spark):
+    names = spark.createDataFrame([("banana",), ("",)], "name string")
+    forms = shortened(names, 2).where("name = 'banana'")
+    # Of 3 a, 2 n and 1 b: all, less a, n or b, less aa, an, ab, nn or nb.
+    assert forms.count() == forms.distinct().count() == 9
+    path = new_work_dir(spark, "few-names")
+    names.write.parquet(path)
+    few = spark.read.parquet(path)
+    plan = possible_matches(few, few, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_notices_name_their_company(spark):
     # Company names made up for the test.
     notices = [(1, " ACME Holdings Ltd"), (2, "Acme Holding Lt"), (3, None), (4, "Zeta"), (5, "Twin Textile Co."), (6, "Zet"), (7, "Ze"), (8, "")]
