@@ -37,13 +37,15 @@ The nodes of each level are written as a table under the shared folder
 lineage of all earlier ones and a lost executor only costs the current level.
 The write also counts the level's non-empty objects, so the loop stops
 without a separate job once no node has children. The per-level aggregates
-can be kept (memory and disk) for the rebuild, whose plan is one join per
-level, and are released by the caller once the result is written.
+are tables too: the next level and the rebuild, whose plan is one join per
+level, read them, and no cache takes the memory that sorts need.
+
+Node values are JSON text. A parsed value carries the names of all fields of
+its document, which would be most of what each level sorts and shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -168,22 +170,13 @@ def doc_replace_by_key(base: DataFrame | None, writes: DataFrame, keep_seq: bool
     return ranked.groupBy("id").agg(F.max_by("doc", "rank").alias("doc"), *won)
 
 
-def doc_upsert_merge(
-    base: DataFrame | None,
-    writes: DataFrame,
-    held: list[DataFrame] | None = None,
-) -> DataFrame:
+def doc_upsert_merge(base: DataFrame | None, writes: DataFrame) -> DataFrame:
     """Merge writes into stored documents field by field (see module doc).
 
     ``base`` is the stored collection ``[id, doc]`` (JSON text) or None;
     ``writes`` is ``[id, seq, doc]`` (variant). Returns ``[id, doc]`` as text.
     Stored documents whose id has no write pass through as they are, without
     being parsed.
-
-    Each level's aggregate is used twice (next level and rebuild). With
-    ``held``, the aggregates are cached and added to that list, and the
-    caller unpersists them once the result is written; without it nothing is
-    cached and the aggregates are recomputed from the level tables.
     """
     write_ids = writes.select("id").distinct()
     untouched = None
@@ -197,46 +190,43 @@ def doc_upsert_merge(
     frontier = (
         _ranked(base, writes)
         .select("id", "rank", F.explode_outer(top).alias("k", "v"))
-        .select("id", F.array("k").alias("path"), "rank", "v")
+        .select("id", F.array("k").alias("path"), "rank", F.to_json("v").alias("v"))
     )
+    is_object = F.coalesce(F.startswith("v", F.lit("{")), F.lit(False))
     levels: list[DataFrame] = []
     while True:
-        fields = F.try_variant_get(F.col("v"), "$", "map<string,variant>")
-        nodes, seen = materialize_observed(
-            frontier.withColumn("m", fields), "merge-level", {"parents": F.count_if(F.size("m") > 0)}
-        )
+        nodes, seen = materialize_observed(frontier, "merge-level", {"parents": F.count_if(is_object & (F.col("v") != "{}"))})
         stats = nodes.groupBy("id", "path").agg(
-            F.max_by("v", "rank").alias("winner"),
-            F.max(F.when(F.col("m").isNull(), F.col("rank"))).alias("barrier"),
+            F.max_by("v", "rank").alias("winner"), F.max(F.when(~is_object, F.col("rank"))).alias("barrier")
         )
-        if held is not None:
-            stats = stats.persist(StorageLevel.MEMORY_AND_DISK)
-            held.append(stats)
+        # As a table of its own, it can be joined to a hot document's rows in several tasks.
+        stats = materialize(stats, "merge-winners")
         levels.append(stats)
         if not seen["parents"]:
             break
-        # Few fields have a barrier. As a table of their own, a hot document's rows can be split over tasks.
-        barriers = materialize(stats.where("barrier IS NOT NULL").select("id", "path", "barrier"), "merge-barriers")
+        barriers = stats.where("barrier IS NOT NULL").select("id", "path", "barrier")
+        fields = F.try_variant_get(F.parse_json("v"), "$", "map<string,variant>")
         frontier = (
-            nodes.where(F.col("m").isNotNull())
-            .select("id", "path", "rank", F.explode("m").alias("k", "v"))
+            nodes.where(is_object)
             .join(barriers, ["id", "path"], "left")
             .where(F.col("barrier").isNull() | (F.col("rank") > F.col("barrier")))
-            .select("id", F.concat("path", F.array("k")).alias("path"), "rank", "v")
+            .select("id", "path", "rank", F.explode(fields).alias("k", "v"))
+            .select("id", F.concat("path", F.array("k")).alias("path"), "rank", F.to_json("v").alias("v"))
         )
 
     def children(rows: DataFrame, parent: Column) -> DataFrame:
         entries = F.collect_list(F.struct(F.element_at("path", -1).alias("k"), F.col("value").alias("v")))
         named = F.filter(entries, lambda e: e["k"].isNotNull())
-        return rows.groupBy("id", parent.alias("path")).agg(F.to_variant_object(F.map_from_entries(named)).alias("obj"))
+        parsed = F.transform(named, lambda e: F.struct(e["k"].alias("k"), F.parse_json(e["v"]).alias("v")))
+        obj = F.to_json(F.to_variant_object(F.map_from_entries(parsed)))
+        return rows.groupBy("id", parent.alias("path")).agg(obj.alias("obj"))
 
     result = levels[-1].select("id", "path", F.col("winner").alias("value"))
     for stats in reversed(levels[:-1]):
         parents = children(result, F.slice("path", 1, F.size("path") - 1))
         joined = stats.join(parents, ["id", "path"], "left")
         result = joined.select("id", "path", F.coalesce(F.col("obj"), F.col("winner")).alias("value"))
-    result = children(result, F.array().cast(T.ArrayType(T.StringType()))).select("id", F.col("obj").alias("value"))
-    merged = result.select("id", F.to_json("value").alias("doc"))
+    merged = children(result, F.array().cast(T.ArrayType(T.StringType()))).select("id", F.col("obj").alias("doc"))
     if untouched is not None:
         merged = merged.unionByName(untouched.select("id", "doc"))
     return merged

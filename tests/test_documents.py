@@ -402,6 +402,27 @@ def test_split_loads_equal_a_fold_of_the_files(spark, n_files):
     assert collection.loads().where("version = 1").first().inputs == [f"file-{k}" for k in range((n_files + 1) // 2)]
 
 
+def test_commits_of_a_restarted_load_do_not_grow_with_its_files(spark, monkeypatch):
+    # Made-up person lines, one in each of 16 files.
+    rows = [(i, f"file-{i:02}", json.dumps({"_key": str(i % 3), f"f{i}": i})) for i in range(16)]
+    tables = {
+        "person_doc_files": spark.createDataFrame(rows, "line_id long, src_file string, line string"),
+        "stored_docs": spark.createDataFrame([], "id string, doc string"),
+    }
+    committed = []
+    publish = DocumentCollection.publish
+
+    def counted(self, docs, inputs, *rest):
+        committed.append(len(inputs))
+        return publish(self, docs, inputs, *rest)
+
+    monkeypatch.setattr(DocumentCollection, "publish", counted)
+    got = [tuple(r) for r in documents.json_upsert_load_restart(spark, tables).collect()]
+    want = _as_rows(doc_fold.load({}, [(i, line) for i, _, line in rows], "upsert"))
+    assert_same_rows(got, want, ["id", "doc"], json_cols=["doc"])
+    assert committed == [3, 3, 2, 8]
+
+
 def test_differences_between_one_load_and_two(spark):
     # Made-up lines: the file that is loaded first holds the later line of document 1.
     rows = [(2, "a", '{"_key":"1","n":2}'), (1, "b", '{"_key":"1","n":1}'), (3, "b", '{"_key":"2"}')]
