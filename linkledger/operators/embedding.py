@@ -19,25 +19,32 @@ def core_numbers(links: DataFrame) -> DataFrame:
     ``core`` is the greatest ``k`` for which the node belongs to a set of nodes with ``k`` links each inside it.
     Every node starts with its number of links and then takes, round after round, the greatest ``k``
     for which ``k`` of its neighbours hold ``k`` or more. The values only fall, and where they stand still they are
-    the core numbers. Neighbours are first counted by value, so a hub sends a few rows.
+    the core numbers.
     """
     arcs = materialize(both_ways(links), "core-links")
     state = arcs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links"))
     state = materialize(state.withColumn("core", F.col("links").cast("int")), "core-round")
-    from_top = Window.partitionBy("b").orderBy(F.desc("core"))
     while True:
-        told = arcs.join(state.select(F.col("node").alias("a"), "core"), "a")
-        by_value = told.groupBy("b", "core").agg(F.count(F.lit(1)).alias("n"))
-        at_least = by_value.withColumn("n", F.sum("n").over(from_top))
-        fits = at_least.groupBy(F.col("b").alias("node")).agg(F.max(F.least("core", "n")).cast("int").alias("fits"))
-        following = state.join(fits, "node").withColumn("fits", F.least("core", "fits"))
         fell = {"fell": F.count_if(F.col("fits") < F.col("core"))}
-        following, seen = materialize_observed(following, "core-round", fell)
+        following, seen = materialize_observed(core_round(arcs, state), "core-round", fell)
         state = following.select("node", "links", F.col("fits").alias("core"))
         if not seen["fell"]:
             return state
 
 
+def core_round(arcs: DataFrame, state: DataFrame) -> DataFrame:
+    """``state`` ``[node, links, core]`` with ``fits``, the value of each node after one more round.
+
+    Neighbours are first counted by value, so a hub sends a few rows. The nodes are shuffled to meet
+    their links, as sending them to every task would take them through the driver in every round.
+    """
+    told = arcs.join(state.select(F.col("node").alias("a"), "core").hint("merge"), "a")
+    by_value = told.groupBy("b", "core").agg(F.count(F.lit(1)).alias("n"))
+    at_least = by_value.withColumn("n", F.sum("n").over(Window.partitionBy("b").orderBy(F.desc("core"))))
+    fits = at_least.groupBy(F.col("b").alias("node")).agg(F.max(F.least("core", "n")).cast("int").alias("fits"))
+    return state.join(fits.hint("merge"), "node").withColumn("fits", F.least("core", "fits"))
+
+
 def interlocks(members: DataFrame) -> DataFrame:
     """``[company, officers, interlocks]`` of every company that is part of an interlock.
 

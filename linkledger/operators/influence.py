@@ -30,7 +30,8 @@ def influence_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0
 
     ``links`` is ``[a, b]``, of which direction, repeats and nodes linked with themselves change nothing. Each score lies
     within ``tolerance`` of the solution, relative to it. A round is one join of the links with their
-    nodes and one sum for each node, combined before the shuffle, so a hub is no task's load.
+    nodes and one sum for each node, combined before the shuffle, so a hub is no task's load. The nodes are
+    shuffled each round, as sending them to every task would take them through the driver.
     """
     arcs = materialize(both_ways(links), "influence-links")
     degrees = arcs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links"))
@@ -43,10 +44,10 @@ def influence_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0
     weight = 1.0
     while True:
         sent = state.select(F.col("node").alias("a"), "y")
-        heard = arcs.join(sent, "a").groupBy(F.col("b").alias("node")).agg(F.sum("y").alias("heard"))
+        heard = arcs.join(sent.hint("merge"), "a").groupBy(F.col("b").alias("node")).agg(F.sum("y").alias("heard"))
         step = (jump + damping * F.col("heard")) / F.col("links")
         following = weight * (F.col("step") - F.col("before")) + F.col("before")
-        moved = state.join(heard, "node").withColumn("step", step)
+        moved = state.join(heard.hint("merge"), "node").withColumn("step", step)
         state, seen = materialize_observed(
             moved.select("node", "links", following.alias("y"), F.col("y").alias("before"), "step"),
             "influence-round",

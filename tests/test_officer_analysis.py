@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linkledger.operators.embedding import core_numbers, interlocks
+from linkledger.operators.embedding import core_numbers, core_round, interlocks
 from linkledger.operators.influence import influence_rank
 from linkledger.plans import documents, graphs, profiles, result_sql, tenures
 from linkledger.session import new_work_dir
@@ -170,6 +170,15 @@ def test_job_matches_sql(spark, root, folder, name):
         assert_same_rows(got, want, df.columns, json_cols=["doc"] if "doc" in df.columns else [])
 
 
+def test_core_rounds_send_no_table_to_every_task(spark):
+    path = new_work_dir(spark, "few-links")
+    spark.createDataFrame([("x", "y"), ("y", "x")], "a string, b string").write.parquet(f"{path}/arcs")
+    spark.createDataFrame([("x", 1, 1), ("y", 1, 1)], "node string, links long, core int").write.parquet(f"{path}/state")
+    following = core_round(spark.read.parquet(f"{path}/arcs"), spark.read.parquet(f"{path}/state"))
+    assert {tuple(r) for r in following.collect()} == {("x", 1, 1, 1), ("y", 1, 1, 1)}
+    assert "Broadcast" not in following._jdf.queryExecution().executedPlan().toString()
+
+
 def test_jobs_over_the_officer_table(spark, root):
     folder = f"{root}/odd"
     edges = [tuple(r) for r in graphs.linked_officer_edges(spark.read.parquet(f"{folder}/officer_cells.parquet")).select("person", "company").collect()]
