@@ -15,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,11 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkledger.llm.words import RecentWords
+
+#: Texts that are encoded at once, and pieces whose ids are copied into a batch at once.
+TEXTS, ROWS = 100, 1000
+
 
 class RoomTree:
     """Open windows by room left: a segment tree that finds the tightest fit.
@@ -91,23 +97,22 @@ class WordCache:
 
     It serves byte-pair tokenizers that split at white space, and between letters
     and other characters, before anything else, and that mark ends of words with
-    ``</w>``. A text's ids are then those of its words in turn. Words seen before
-    are not encoded again; the table is emptied when it holds ``most`` words.
+    ``</w>``. A text's ids are then those of its words in turn. Words met lately
+    are not encoded again.
     """
 
-    def __init__(self, path: str, most: int = 1_000_000) -> None:
+    def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
-        self.most = most
-        self.ids: dict[str, bytes] = {}
+        self.words = RecentWords()
 
     def _encode_each(self, words: list[str]) -> None:
         coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        self.ids.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(words, coded))
+        self.words.add({w: np.array(c.ids, "<u4").tobytes() for w, c in zip(words, coded)})
 
     def _encode_letters(self, words: list[str]) -> None:
         """Words of letters only, encoded as one text and told apart by their last tokens."""
@@ -119,59 +124,60 @@ class WordCache:
                 self._encode_each(some)
                 continue
             raw, bounds = ids.tobytes(), [0, *(4 * last).tolist()]
-            self.ids.update((w, raw[i:j]) for w, i, j in zip(some, bounds, bounds[1:]))
+            self.words.add({w: raw[i:j] for w, i, j in zip(some, bounds, bounds[1:])})
 
     def learn(self, words: Iterable[str]) -> None:
-        fresh = set(words).difference(self.ids)
-        if len(self.ids) + len(fresh) > self.most:
-            self.ids.clear()
-            fresh = set(words)
+        self.words.make_room()
+        fresh = self.words.unknown(set(words))
         split = {w: m.groups("") for w in fresh if (m := LETTERS_THEN_MARKS.fullmatch(w))}
-        parts = {core for core, _ in split.values()}.difference(self.ids)
+        parts = self.words.unknown({core for core, _ in split.values()})
         self._encode_letters(list(parts))
-        marks = {tail for _, tail in split.values() if tail}.difference(self.ids)
+        marks = self.words.unknown({tail for _, tail in split.values() if tail})
         self._encode_each([*fresh.difference(split), *marks])
-        self.ids.update((w, self.ids[core] + self.ids[tail]) for w, (core, tail) in split.items() if tail)
+        ids = self.words.ids
+        self.words.add({w: ids[core] + ids[tail] for w, (core, tail) in split.items() if tail})
+
+    @staticmethod
+    def _split(text: str) -> list[str]:
+        return re.findall(r"[^ \t-\r]+", text) if any(c in text for c in SEPARATORS) else text.split()
 
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit integers."""
-        words = text.split()
-        if any(c in text for c in SEPARATORS):
-            words = re.findall(r"[^ \t-\r]+", text)
-        try:
-            return b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            self.learn(words)
-            return b"".join(map(self.ids.__getitem__, words))
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        split = list(map(self._split, texts))
+        self.learn(chain.from_iterable(split))
+        return [b"".join(map(self.words.ids.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
 def word_cache(path: str) -> WordCache:
-    """The worker's table for a tokenizer file, kept from one task to the next."""
+    """The worker's tokenizer of a file, kept from one task to the next; the words go with the task."""
     return WordCache(path)
 
 
-def _pieces(docs: list[tuple[int | None, bytes]], size: int, first: int) -> pa.RecordBatch:
-    """One packed block. docs: ids of documents with their token ids; first: number of its first sequence."""
+def _pieces(docs: list[tuple[int | None, bytes]], size: int, first: int) -> Iterator[pa.RecordBatch]:
+    """One packed block, some pieces at a time. docs: ids of documents with their token ids; first: number of its first sequence."""
     tokens = np.array([len(ids) // 4 for _, ids in docs], np.int64)
     cuts = -(-tokens // size)
     doc = np.repeat(np.arange(len(docs)), cuts)
     start = (np.arange(len(doc)) - np.repeat(np.cumsum(cuts) - cuts, cuts)) * size
     length = np.minimum(size, tokens[doc] - start)
     window, offset = best_fit_decreasing(length, size)
-    ids = [docs[d][1][4 * s : 4 * (s + n)] for d, s, n in zip(doc.tolist(), start.tolist(), length.tolist())]
-    return pa.RecordBatch.from_arrays(
-        [
-            pa.array([docs[d][0] for d in doc.tolist()], pa.int64()),
-            pa.array(start),
-            pa.array(length),
-            pa.array(ids, pa.binary()),
-            pa.array(tokens[doc]),
-            pa.array(window + first),
-            pa.array(offset),
-        ],
-        names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
-    )
+    for at in range(0, len(doc), ROWS):
+        some = slice(at, at + ROWS)
+        owners = doc[some].tolist()
+        ids = [docs[d][1][4 * s : 4 * (s + n)] for d, s, n in zip(owners, start[some].tolist(), length[some].tolist())]
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([docs[d][0] for d in owners], pa.int64()),
+                pa.array(start[some]),
+                pa.array(length[some]),
+                pa.array(ids, pa.binary()),
+                pa.array(tokens[doc[some]]),
+                pa.array(window[some] + first),
+                pa.array(offset[some]),
+            ],
+            names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
+        )
 
 
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
@@ -202,24 +208,29 @@ def pack_documents(
     docs.sparkSession.sparkContext.addFile(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
 
+    def encoded(cache: WordCache, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bytes]]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, TEXTS):
+                some = batch.slice(at, TEXTS)
+                yield from zip(some.column(0).to_pylist(), cache.encode([t or "" for t in some.column(1).to_pylist()]))
+        cache.words.clear()
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cache = word_cache(SparkFiles.get(name))
         # Numbers of a task's sequences stay apart from those of other tasks.
         first = TaskContext.get().partitionId() << 36
         block: list[tuple[int | None, bytes]] = []
         held = 0
-        for batch in batches:
-            for doc, text in zip(batch.column(0), batch.column(1)):
-                ids = cache.encode(text.as_py() or "") + end
-                block.append((doc.as_py(), ids))
-                held += len(ids) // 4
-                if held >= block_tokens:
-                    packed = _pieces(block, size, first)
-                    yield packed
-                    first += packed.num_rows
-                    block, held = [], 0
+        for doc, ids in encoded(cache, batches):
+            block.append((doc, ids + end))
+            held += len(ids) // 4 + 1
+            if held >= block_tokens:
+                for part in _pieces(block, size, first):
+                    yield part
+                    first += part.num_rows
+                block, held = [], 0
         if block:
-            yield _pieces(block, size, first)
+            yield from _pieces(block, size, first)
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     return rows.mapInArrow(pack, PIECES)

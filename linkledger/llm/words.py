@@ -3,6 +3,8 @@
 A word is a run of bytes other than ASCII white space (space, tab to carriage
 return), with A-Z lower-cased. Words and runs of words are known by 64-bit
 hashes.
+
+``RecentWords`` is the table in which tokenizers look up words that they have met before.
 """
 
 from __future__ import annotations
@@ -35,8 +37,8 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: pa.Array, most_bytes: int = 4_000_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hashes of the words of ``texts``, a few megabytes at a time.
+def word_hashes(texts: pa.Array, most_bytes: int = 500_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hashes of the words of ``texts``, half a megabyte of text at a time.
 
     Yields ``(first, words, bounds)``: text ``first + i`` has the words
     ``words[bounds[i]:bounds[i + 1]]``. A null text has none.
@@ -77,3 +79,39 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(size):
         out = mixed(out + words[k : len(words) - size + 1 + k]) * _BASE
     return mixed(out + np.uint64(size))
+
+
+class RecentWords:
+    """Token ids of the words met lately, in about ``most`` bytes.
+
+    When ``ids`` has grown to half of that, it becomes ``before`` and a new one is begun. A word
+    that comes again moves on to the new one, so that frequent words stay and rare ones go.
+    A task clears its table at its end, since the worker stays and may go on to other work.
+    """
+
+    #: Bytes that a word takes besides its text and ids.
+    ENTRY = 200
+
+    def __init__(self, most: int = 150_000_000) -> None:
+        self.most = most
+        self.clear()
+
+    def clear(self) -> None:
+        self.held = 0
+        self.ids: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
+
+    def make_room(self) -> None:
+        if self.held > self.most // 2:
+            self.before, self.ids, self.held = self.ids, {}, 0
+
+    def unknown(self, words: set[str]) -> set[str]:
+        """Those of ``words`` that have no ids yet; the others are in ``ids`` from now on."""
+        missing = words.difference(self.ids)
+        again = {w: self.before[w] for w in missing if w in self.before}
+        self.add(again)
+        return missing.difference(again)
+
+    def add(self, found: dict[str, bytes]) -> None:
+        self.ids.update(found)
+        self.held += sum(map(len, found)) + sum(map(len, found.values())) + self.ENTRY * len(found)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +28,7 @@ from linkledger.llm import (
     substring_dedup,
 )
 from linkledger.llm.license_texts import license_wordings
+from linkledger.llm.words import RecentWords, word_hashes
 
 BLANKS = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id long, text string, row string, shard string, key string"
@@ -254,6 +258,38 @@ def test_encoding_round_trip_over_chunks(spark, docs, none, model, monkeypatch):
     assert pieces.encode_documents(none, model).count() == 0
 
 
+def test_workers_keep_no_words_after_a_task(spark, docs, model):
+    pieces.decode_documents(pieces.encode_documents(docs, model), model).collect()
+    packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).collect()
+
+    def held(batches):
+        tables = [x for x in gc.get_objects() if isinstance(x, RecentWords)]
+        yield pa.RecordBatch.from_pydict({"n": [len(x.ids) + len(x.before) for x in tables]}, pa.schema({"n": pa.int64()}))
+
+    found = spark.range(8, numPartitions=8).mapInArrow(held, "n long").collect()
+    assert found and not any(r.n for r in found)
+
+
+def test_frequent_words_stay_in_a_table_of_bounded_size():
+    table = RecentWords(most=100_000)
+    for turn in range(100):
+        table.make_room()
+        new = {f"{turn}-{i}" for i in range(50)}
+        assert table.unknown(new | {"often"}) == (new if turn else new | {"often"})
+        table.add(dict.fromkeys(new if turn else new | {"often"}, b"1234"))
+        assert len(table.ids) + len(table.before) < 600
+    assert table.unknown({"0-0"}) == {"0-0"}
+
+
+def test_hashing_words_takes_little_memory():
+    texts = pa.array(["some words of a text " * 100] * 4000)
+    tracemalloc.start()
+    assert sum(len(words) for _, words, _ in word_hashes(texts)) == 2_000_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40_000_000
+
+
 def test_license_notices(spark, none):
     rows = [
         (1, "some prose here.\nReleased under the MIT License."),
