@@ -28,11 +28,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from linkledger.llm.words import RecentWords
+
 CHUNK = 1 << 16
 #: Characters of a word that is solved whole, and states at an edge (the longest piece has 16 characters).
 WHOLE, LONGEST = 64, 16
-#: Characters of the words that are solved at once, and bytes that a known word takes besides its text and ids.
-GROUP, ENTRY = 200_000, 200
+#: Characters of the words that are solved at once, and rows that are in Python's hands at once.
+GROUP, ROWS = 200_000, 500
 SPACE = "▁"
 NONE = -np.inf
 
@@ -56,7 +58,7 @@ def best_states(matrices: list[np.ndarray]) -> list[int]:
 class Pieces:
     """The pieces of a model, and the best way to cut words into them."""
 
-    def __init__(self, path: str, most: int = 150_000_000) -> None:
+    def __init__(self, path: str) -> None:
         from sentencepiece import SentencePieceProcessor
 
         model = SentencePieceProcessor(model_file=path)
@@ -80,9 +82,7 @@ class Pieces:
         self.scores = np.array([model.get_score(int(i)) for i in kept])[order]
         self.maybe = np.zeros(1 << 22, bool)
         self.maybe[self.keys >> np.uint64(42)] = True
-        self.most = most
-        self.words: dict[str, bytes] = {}
-        self.held = 0
+        self.words = RecentWords()
 
     @staticmethod
     def _codes(texts: list[str], width: int) -> np.ndarray:
@@ -198,13 +198,9 @@ class Pieces:
         return b"".join(ids)
 
     def learn(self, words: Iterable[str]) -> None:
-        words = set(words)
-        fresh = words.difference(self.words)
-        if self.held > self.most:
-            self.words.clear()
-            fresh, self.held = words, 0
+        self.words.make_room()
         by_length: dict[int, list[str]] = {}
-        for word in fresh:
+        for word in self.words.unknown(set(words)):
             by_length.setdefault(len(word) + 1, []).append(word)
         for length, some in by_length.items():
             step = max(1, GROUP // length)
@@ -212,8 +208,7 @@ class Pieces:
                 group = some[at : at + step]
                 marked = [SPACE + word for word in group]
                 solved = self._solve(marked) if length <= WHOLE else list(map(self._long, marked))
-                self.words.update(zip(group, solved))
-                self.held += sum(map(len, solved)) + len(group) * (length + ENTRY)
+                self.words.add(dict(zip(group, solved)))
 
     def encode(self, text: str, starts_word: bool) -> bytes:
         """Ids of a text; ``starts_word``: a space goes before it."""
@@ -225,10 +220,10 @@ class Pieces:
                 return head
         words = text.split(" ")
         try:
-            return head + b"".join(map(self.words.__getitem__, words))
+            return head + b"".join(map(self.words.ids.__getitem__, words))
         except KeyError:
             self.learn(words)
-            return head + b"".join(map(self.words.__getitem__, words))
+            return head + b"".join(map(self.words.ids.__getitem__, words))
 
     def decode(self, ids: np.ndarray, starts_text: bool) -> str:
         """The text of ids; ``starts_text``: the space before its first word is left out."""
@@ -248,10 +243,17 @@ class Pieces:
 
 @lru_cache(maxsize=1)
 def pieces_of(path: str) -> Pieces:
-    """The worker's pieces of a model file, kept from one task to the next."""
+    """The worker's pieces of a model file, kept from one task to the next; the words go with the task."""
     return Pieces(path)
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, few at a time, so that no more texts and ids than theirs exist as Python objects."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS):
+            yield batch.slice(at, ROWS)
+
+
 def _chunks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``[id, copy, chunk, chunks, text, ahead]``; ``copy`` tells apart rows that repeat an id."""
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
@@ -340,17 +342,17 @@ def encode_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_c
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(SparkFiles.get(name))
-        for batch in batches:
+        for batch in _parts(batches):
             ids, sums = [], []
             rows = list(zip(*(c.to_pylist() for c in batch.columns[1:])))
-            for at, (chunk, text, ahead, entry, leave) in enumerate(rows):
-                if at % 500 == 0:  # words are solved many at a time
-                    pieces.learn(chain.from_iterable(row[1].split(" ") for row in rows[at : at + 500]))
+            pieces.learn(chain.from_iterable(row[1].split(" ") for row in rows))  # words are solved many at a time
+            for chunk, text, ahead, entry, leave in rows:
                 own = (text + ahead[:leave])[entry:]
                 ids.append(pieces.encode(own, chunk == 0) if own else b"")
                 sums.append(zlib.crc32(own.encode("utf-8", "surrogatepass")))
             columns = [*batch.columns[:2], pa.array(ids, pa.binary()), pa.array(sums, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=["id", "chunk", "ids", "text_crc32"])
+        pieces.words.clear()
 
     both = short.unionByName(long).mapInArrow(encode, "id long, chunk int, ids binary, text_crc32 long")
     return both.withColumnRenamed("id", id_col)
@@ -365,7 +367,7 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pieces_of(SparkFiles.get(name))
-        for batch in batches:
+        for batch in _parts(batches):
             texts = [
                 pieces.decode(np.frombuffer(ids, "<i4"), number == 0)
                 for ids, number in zip(batch.column(at).to_pylist(), batch.column(chunk).to_pylist())
