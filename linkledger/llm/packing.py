@@ -12,22 +12,26 @@ block leaves only its last few windows unfilled.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
+from string import ascii_lowercase, ascii_uppercase, punctuation
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkledger.llm.words import RecentWords
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 #: Texts that are encoded at once, and pieces whose ids are copied into a batch at once.
-TEXTS, ROWS = 100, 1000
+TEXTS, ROWS = 200, 1000
 
 
 class RoomTree:
@@ -86,10 +90,12 @@ def best_fit_decreasing(lengths: np.ndarray, size: int) -> tuple[np.ndarray, np.
     return window, offset
 
 
-#: White space to Python, but not to tokenizers.
-SEPARATORS = "\x1c\x1d\x1e\x1f"
-#: A word that is letters, then perhaps ASCII punctuation; an apostrophe may join what follows it.
-LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)?")
+#: ASCII punctuation but the apostrophe, which may join what follows it.
+MARKS = punctuation.replace("'", "")
+
+
+def _strings(column: pa.Array) -> list[str]:
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 class WordCache:
@@ -98,27 +104,36 @@ class WordCache:
     It serves byte-pair tokenizers that split at white space, and between letters
     and other characters, before anything else, and that mark ends of words with
     ``</w>``. A text's ids are then those of its words in turn. Words met lately
-    are not encoded again.
+    are not encoded again; where case makes no difference, A-Z are lower-cased first.
     """
 
     def __init__(self, path: str) -> None:
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import WhitespaceSplit
 
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for word, i in vocabulary.items() if word.endswith("</w>")]] = True
+        normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        self.lowers = normal(ascii_uppercase) == ascii_lowercase
+        # Words of a-z need no preparation if the tokenizer leaves these letters as they are.
+        self.plain = self.tokenizer
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str(ascii_lowercase)
+        if normal(ascii_lowercase) == ascii_lowercase and [part for part, _ in split] == [ascii_lowercase]:
+            self.plain = Tokenizer(self.tokenizer.model)
+            self.plain.pre_tokenizer = WhitespaceSplit()
         self.words = RecentWords()
 
     def _encode_each(self, words: list[str]) -> None:
         coded = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
         self.words.add({w: np.array(c.ids, "<u4").tobytes() for w, c in zip(words, coded)})
 
-    def _encode_letters(self, words: list[str]) -> None:
+    def _encode_letters(self, words: list[str], tokenizer: Tokenizer) -> None:
         """Words of letters only, encoded as one text and told apart by their last tokens."""
         for at in range(0, len(words), 1000):
             some = words[at : at + 1000]
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
+            ids = np.array(tokenizer.encode_batch_fast([" ".join(some)], add_special_tokens=False)[0].ids, "<u4")
             last = np.flatnonzero(self.ends[ids]) + 1
             if len(last) != len(some):  # a letter that the tokenizer takes apart
                 self._encode_each(some)
@@ -129,23 +144,51 @@ class WordCache:
     def learn(self, words: Iterable[str]) -> None:
         self.words.make_room()
         fresh = self.words.unknown(set(words))
-        split = {w: m.groups("") for w in fresh if (m := LETTERS_THEN_MARKS.fullmatch(w))}
-        parts = self.words.unknown({core for core, _ in split.values()})
-        self._encode_letters(list(parts))
-        marks = self.words.unknown({tail for _, tail in split.values() if tail})
-        self._encode_each([*fresh.difference(split), *marks])
+        letters = {w for w in fresh if w.isalpha()}
+        plain = {w for w in letters if w.isascii() and w.islower()}
+        self._encode_letters(list(plain), self.plain)
+        self._encode_letters(list(letters - plain), self.tokenizer)
+        self._encode_each(list(fresh - letters))
+
+    def _ids(self, words: pa.Array) -> list[bytes]:
+        """The ids of each word. One that is letters, then punctuation, has those of these two parts."""
+        core = pc.utf8_rtrim(words, characters=MARKS)
+        # The lower case of this letter ends in an accent, which belongs to punctuation after it.
+        letters = pc.and_not(pc.utf8_is_alpha(core), pc.ends_with(core, "İ"))
+        core = pc.if_else(letters, core, words)
+        marked = pc.not_equal(core, words)
+        tails = [w[len(c) :] for w, c in zip(_strings(words.filter(marked)), _strings(core.filter(marked)))]
+        cores = core.dictionary_encode()
+        known = _strings(cores.dictionary)
+        self.learn({*known, *tails})
         ids = self.words.ids
-        self.words.add({w: ids[core] + ids[tail] for w, (core, tail) in split.items() if tail})
+        found = [ids[w] for w in known]
+        found = [found[i] for i in cores.indices.to_numpy().tolist()]
+        for i, tail in zip(np.flatnonzero(marked.to_numpy(zero_copy_only=False)).tolist(), tails):
+            found[i] += ids[tail]
+        return found
 
-    @staticmethod
-    def _split(text: str) -> list[str]:
-        return re.findall(r"[^ \t-\r]+", text) if any(c in text for c in SEPARATORS) else text.split()
+    def _lower(self, text: bytes) -> bytes:
+        """``text`` with A-Z lower-cased, unless a letter may be one with an accent after it (U+0300 to U+037F)."""
+        return text if b"\xcc" in text or b"\xcd" in text else text.lower()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        split = list(map(self._split, texts))
-        self.learn(chain.from_iterable(split))
-        return [b"".join(map(self.words.ids.__getitem__, words)) for words in split]
+        raw = [text.encode() for text in texts]
+        if self.lowers:
+            raw = list(map(self._lower, raw))
+        split = pc.ascii_split_whitespace(pa.array(raw, pa.large_binary()).cast(pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        found = self._ids(words.dictionary)
+        ids = np.frombuffer(b"".join(found), "<u4")
+        # The ids of all words in turn, copied from where each word's ids begin.
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        code = words.indices.to_numpy()
+        length = sizes[code]
+        ends = np.concatenate([[0], np.cumsum(length)])
+        joined = ids[np.repeat((np.cumsum(sizes) - sizes)[code] - ends[:-1], length) + np.arange(ends[-1])]
+        bounds = ends[split.offsets.to_numpy()].tolist()
+        return [joined[i:j].tobytes() for i, j in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)

@@ -223,6 +223,17 @@ def test_packed_documents_hold_every_token(docs, none):
     assert packing.pack_documents(none, path).count() == 0
 
 
+def test_word_ids_are_looked_up_once_whatever_case_and_punctuation():
+    cache = packing.WordCache(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up texts: accents of their own, letters that change with their case, odd white space.
+    texts = ["Word word, WORD. (word) don't", "İ- İ, Éa.", "J\u030c j\u030c, \x1cI\u0307;", " \ta\xa0B!\n", ""]
+    want = [c.ids for c in cache.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in cache.encode(texts)] == want
+    cache.words.clear()
+    cache.encode(["Word word, WORD. word."])
+    assert cache.words.ids.keys() == {"word", ",", "."}
+
+
 @pytest.fixture(scope="module")
 def model():
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
