@@ -41,24 +41,46 @@ REACH = SEED + 2 * WINDOW + EDIT
 APART = 40
 
 
-def seed_places(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the seeds of a text, given by its word hashes."""
-    if len(words) < SEED:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = shingle_hashes(words, SEED)
-    width = min(WINDOW, len(hashes))
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes, width).argmin(axis=1)
-    places = np.unique(lowest + np.arange(len(lowest)))
-    return places, hashes[places]
-
-
-def _turns(values: np.ndarray) -> np.ndarray:
-    """For each value how often it came before."""
+def _lowest(hashes: np.ndarray) -> np.ndarray:
+    """Where the first smallest of the ``WINDOW`` hashes from each place on is."""
+    best, at, width = hashes, np.arange(len(hashes)), 1
+    while width < WINDOW:
+        step = min(width, WINDOW - width)
+        left = best[:-step] <= best[step:]
+        at = np.where(left, at[:-step], at[step:])
+        best = np.where(left, best[:-step], best[step:])
+        width += step
+    return at
+
+
+def seed_places(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every seed of some texts the number of its text, its place there and its hash, in order.
+
+    Text ``i`` has the word hashes ``words[bounds[i]:bounds[i + 1]]``.
+    """
+    counts = np.maximum(np.diff(bounds) - SEED + 1, 0)
+    text = np.repeat(np.arange(len(counts)), counts)
+    if not len(text):
+        return text, text, np.zeros(0, np.uint64)
+    place = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
+    # Texts lie a window apart, so that no window holds hashes of two.
+    spread = np.arange(len(text)) + text * WINDOW
+    hashes = np.full(spread[-1] + 1 + WINDOW, np.iinfo(np.uint64).max)
+    hashes[spread] = shingle_hashes(words, SEED)[bounds[text] + place]
+    begins = place <= np.maximum(counts - WINDOW, 0)[text]
+    chosen = np.zeros(len(hashes), bool)
+    chosen[_lowest(hashes)[spread[begins]]] = True
+    seeds = np.flatnonzero(chosen[spread])
+    return text[seeds], place[seeds], hashes[spread[seeds]]
+
+
+def _turns(texts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value how often it came before in its text; ``texts`` are in rising order."""
     order = np.argsort(values, kind="stable")
-    ranked = values[order]
-    starts = np.searchsorted(ranked, ranked)
+    new = np.ones(len(values), bool)
+    new[1:] = (np.diff(values[order]) != 0) | (np.diff(texts[order]) != 0)
     turns = np.empty(len(values), np.int64)
-    turns[order] = np.arange(len(values)) - starts
+    turns[order] = np.arange(len(values)) - np.maximum.accumulate(np.where(new, np.arange(len(values)), 0))
     return turns
 
 
@@ -73,21 +95,16 @@ def _seeds(docs: DataFrame) -> DataFrame:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for start, words, bounds in word_hashes(batch.column(1)):
-                cuts = bounds.tolist()
-                places, seeds, firsts, counts = [], [], [], []
-                for i, j in zip(cuts, cuts[1:]):
-                    place, seed = seed_places(words[i:j])
-                    turn = _turns(seed)
-                    again = np.flatnonzero(turn)
-                    places += [place, place[again]]
-                    seeds += [seed, mixed(seed[again] + turn[again].astype(np.uint64))]
-                    firsts += [turn == 0, np.ones(len(again), bool)]
-                    counts.append(len(place) + len(again))
-                owners = np.repeat(ids[start : start + len(counts)], counts)
-                columns = [np.concatenate(seeds).view(np.int64), owners, np.concatenate(places).astype(np.int32)]
-                yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns), pa.array(np.concatenate(firsts))], names=["seed", "id", "place", "first"]
-                )
+                text, place, seed = seed_places(words, bounds)
+                turn = _turns(text, seed)
+                again = np.flatnonzero(turn)
+                columns = [
+                    np.concatenate([seed, mixed(seed[again] + turn[again].astype(np.uint64))]).view(np.int64),
+                    ids[start + np.concatenate([text, text[again]])],
+                    np.concatenate([place, place[again]]).astype(np.int32),
+                    np.concatenate([turn == 0, np.ones(len(again), bool)]),
+                ]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["seed", "id", "place", "first"])
 
     return docs.mapInArrow(find, "seed long, id long, place int, first boolean")
 
@@ -360,8 +377,8 @@ def _runs(texts: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
 
 
 def _words_of(texts: DataFrame, spans: DataFrame) -> DataFrame:
-    """``[id, start, stop]`` with the ``words`` there; of texts that share an id, the smallest."""
-    return _cut_words(texts.join(spans, "id")).groupBy("id", "start", "stop").agg(F.min("words").alias("words"))
+    """``[id, start, stop]`` with the ``words`` there; ``texts`` have an id each."""
+    return _cut_words(texts.join(spans, "id"))
 
 
 def _stretches(places: DataFrame) -> DataFrame:
@@ -386,7 +403,9 @@ def _open_words(texts: DataFrame, seeds: DataFrame, matches: DataFrame, runs: Da
     open_place = F.when(F.col("open"), F.col("place"))
     order = Window.partitionBy("id").orderBy("place")
     earlier = F.max(open_place).over(order.rangeBetween(Window.unboundedPreceding, 0))
-    later = F.min(open_place).over(order.rangeBetween(0, Window.unboundedFollowing))
+    # Read backwards, since a frame up to the last row would be gone through again for every row.
+    back = Window.partitionBy("id").orderBy(F.col("place").desc())
+    later = F.min(open_place).over(back.rangeBetween(Window.unboundedPreceding, 0))
     near = F.least(F.col("place") - earlier, later - F.col("place")) <= min_words + MARGIN
     first, last = F.min("place"), F.max("place")
     long_enough = last + SEED - first >= min_words - 2 * WINDOW
@@ -405,24 +424,40 @@ def _open_words(texts: DataFrame, seeds: DataFrame, matches: DataFrame, runs: Da
     return _words_of(texts, spans.where("wanted").select("id", "start", "stop"))
 
 
-def seed_pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the pairs of seeds at most ``APART`` words apart, each given at both of its seeds.
+def seed_pairs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts, places and hashes of the pairs of seeds at most ``APART`` words apart, each given at both of its seeds.
 
     Where words go on repeating, the same seed comes again and again; only the first and the last are paired.
     """
-    places, seeds = seed_places(words)
+    text, places, seeds = seed_places(words, bounds)
+    same = (seeds[1:] == seeds[:-1]) & (text[1:] == text[:-1])
     edge = np.ones(len(seeds), bool)
-    edge[1:-1] = (seeds[1:-1] != seeds[:-2]) | (seeds[1:-1] != seeds[2:])
-    places, seeds = places[edge], seeds[edge]
-    at, pairs = [places[:0]], [seeds[:0]]
+    edge[1:-1] = ~(same[:-1] & same[1:])
+    text, places, seeds = text[edge], places[edge], seeds[edge]
+    texts, at, pairs = [text[:0]], [places[:0]], [seeds[:0]]
     for step in range(1, len(places)):
-        near = np.flatnonzero(places[step:] - places[:-step] <= APART)
+        near = np.flatnonzero((places[step:] - places[:-step] <= APART) & (text[step:] == text[:-step]))
         if not len(near):
             break
         pair = mixed(seeds[near] + mixed(seeds[near + step]))
+        texts += [text[near], text[near]]
         at += [places[near], places[near + step]]
         pairs += [pair, mixed(pair)]
-    return np.concatenate(at), np.concatenate(pairs)
+    texts = np.concatenate(texts)
+    order = np.argsort(texts, kind="stable")
+    return texts[order], np.concatenate(at)[order], np.concatenate(pairs)[order]
+
+
+def run_hashes(words: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of every run of ``size`` words, put together from those of runs half as long."""
+    if len(words) < size:
+        return words[:0]
+    hashes, width = words, 1
+    while width < size:
+        step = min(width, size - width)
+        hashes = mixed(hashes[:-step] * np.uint64(2 * width + 1) + mixed(hashes[step:]))
+        width += step
+    return hashes
 
 
 def _wider_seeds(stretches: DataFrame, min_words: int) -> DataFrame:
@@ -430,14 +465,21 @@ def _wider_seeds(stretches: DataFrame, min_words: int) -> DataFrame:
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc, start, words in zip(batch.column(0), batch.column(1), _texts(batch.column(3))):
-                places, pairs = seed_pairs(words)
-                runs = shingle_hashes(words, min_words) if len(words) >= min_words else pairs[:0]
-                seeds = np.concatenate([pairs, runs])
-                places = np.concatenate([places, np.arange(len(runs))]) + start.as_py()
-                firsts = np.concatenate([_turns(pairs) == 0, _turns(runs) == 0])
-                whole = np.arange(len(seeds)) >= len(pairs)
-                columns = [seeds.view(np.int64), np.full(len(seeds), doc.as_py()), places.astype(np.int32), firsts, whole]
+            ids, starts = (c.to_numpy(zero_copy_only=False) for c in batch.columns[:2])
+            for at, words, bounds in word_hashes(batch.column(3)):
+                text, place, pairs = seed_pairs(words, bounds)
+                counts = np.maximum(np.diff(bounds) - min_words + 1, 0)
+                owner = np.repeat(np.arange(len(counts)), counts)
+                begin = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                runs = run_hashes(words, min_words)[bounds[owner] + begin]
+                texts = np.concatenate([text, owner])
+                columns = [
+                    np.concatenate([pairs, runs]).view(np.int64),
+                    ids[at + texts],
+                    (np.concatenate([place, begin]) + starts[at + texts]).astype(np.int32),
+                    np.concatenate([_turns(text, pairs) == 0, _turns(owner, runs) == 0]),
+                    np.arange(len(texts)) >= len(text),
+                ]
                 yield pa.RecordBatch.from_arrays(
                     [*map(pa.array, columns)], names=["seed", "id", "place", "first", "whole"]
                 )

@@ -37,8 +37,8 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(texts: pa.Array, most_bytes: int = 500_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Hashes of the words of ``texts``, half a megabyte of text at a time.
+def word_hashes(texts: pa.Array, most_bytes: int = 250_000) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Hashes of the words of ``texts``, a quarter of a megabyte of text at a time.
 
     Yields ``(first, words, bounds)``: text ``first + i`` has the words
     ``words[bounds[i]:bounds[i + 1]]``. A null text has none.

@@ -28,7 +28,7 @@ from linkledger.llm import (
     substring_dedup,
 )
 from linkledger.llm.license_texts import license_wordings
-from linkledger.llm.words import RecentWords, word_hashes
+from linkledger.llm.words import RecentWords, shingle_hashes, word_hashes
 
 BLANKS = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id long, text string, row string, shard string, key string"
@@ -148,6 +148,18 @@ def test_a_passage_has_one_source(spark):
     assert _rows(found, "doc_id", "source_id", "start", "stop") == Counter({(6, 5, 0, 60): 1, (7, 4, 0, 60): 1})
 
 
+def test_seeds_of_many_texts_are_those_of_each():
+    rng = np.random.default_rng(7)
+    bounds = np.cumsum([0, 0, 5, 8, 9, 30, 0, 200, 3, 60])
+    words = rng.choice(rng.integers(0, 1 << 63, 40, np.uint64), bounds[-1])
+    want = []
+    for text, (i, j) in enumerate(zip(bounds, bounds[1:])):
+        hashes = shingle_hashes(words[i:j], 8).tolist() if j - i >= 8 else []
+        lowest = {min(range(k, min(k + 14, len(hashes))), key=hashes.__getitem__) for k in range(max(1, len(hashes) - 13)) if hashes}
+        want += [(text, place, hashes[place]) for place in sorted(lowest)]
+    assert list(zip(*(x.tolist() for x in substring_dedup.seed_places(words, bounds)))) == want
+
+
 def test_chains_prefer_matches_in_order():
     here, there = np.array([0, 10, 12, 20]), np.array([100, 110, 5, 120])
     assert substring_dedup.chains(here, there, np.full(4, 8)) == [[0, 1, 3], [2]]
