@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -43,6 +45,21 @@ def unique_table_name(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of each query that ends here, instead of when Spark's driver next collects garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
 
@@ -51,7 +68,8 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     shared storage, so the rows survive the loss of the executors that wrote them.
     """
     path = new_work_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -64,5 +82,6 @@ def materialize_observed(df: DataFrame, label: str, metrics: dict[str, Column])
     observation = Observation(f"{label}-{uuid.uuid4().hex[:12]}")
     observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
     path = new_work_dir(df.sparkSession, label)
-    observed.write.parquet(path)
+    with _shuffles_removed(df.sparkSession):
+        observed.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), observation.get

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import gc
+import glob
 import hashlib
 import os
 import random
+import tempfile
+import time
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
@@ -29,6 +32,7 @@ from linkledger.llm import (
 )
 from linkledger.llm.license_texts import license_wordings
 from linkledger.llm.words import RecentWords, shingle_hashes, word_hashes
+from linkledger.session import materialize
 
 BLANKS = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id long, text string, row string, shard string, key string"
@@ -148,6 +152,18 @@ def test_a_passage_has_one_source(spark):
     assert _rows(found, "doc_id", "source_id", "start", "stop") == Counter({(6, 5, 0, 60): 1, (7, 4, 0, 60): 1})
 
 
+def test_shuffle_files_go_when_their_table_is_written(spark):
+    def files():
+        return set(glob.glob(os.path.join(tempfile.gettempdir(), "**", "shuffle_*.data"), recursive=True))
+
+    before = files()
+    counts = materialize(spark.range(1000).groupBy((F.col("id") % 7).alias("rest")).count(), "counts")
+    until = time.monotonic() + 10
+    while files() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not files() - before and counts.count() == 7
+
+
 def test_seeds_of_many_texts_are_those_of_each():
     rng = np.random.default_rng(7)
     bounds = np.cumsum([0, 0, 5, 8, 9, 30, 0, 200, 3, 60])
