@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from linkledger.llm.words import mixed, shingle_hashes, word_hashes
 from linkledger.operators.graph import connected_components
-from linkledger.session import materialize
+from linkledger.session import materialize, materialize_alone
 
 #: Longs in a folded sketch, and in the short one folded from it again.
 FOLDED, SHORT = 32, 8
@@ -304,8 +304,10 @@ def drop_similar(
     The document with the smallest id of a group stays. Texts without words and rows
     with a null id all stay.
     """
-    found = similar_components(docs, id_col, text_col, words, percent)
-    lost = materialize(
-        found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_lost")).distinct(), "similar-rows"
-    )
+
+    def similar_rows() -> DataFrame:
+        found = similar_components(docs, id_col, text_col, words, percent)
+        return found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("_lost")).distinct()
+
+    lost = materialize_alone(docs.sparkSession, similar_rows, "similar-rows")
     return docs.join(lost, docs[id_col] == lost["_lost"], "left_anti")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkledger.llm.words import mixed, shingle_hashes, word_hashes
-from linkledger.session import materialize, materialize_observed
+from linkledger.session import materialize, materialize_alone, materialize_observed
 
 #: Words in a seed, and seeds' places compared to choose one.
 SEED, WINDOW = 8, 14
@@ -531,12 +531,16 @@ def drop_shared_passages(
     text or id, stay as they are. Of rows that repeat an id, only those with its smallest
     text are compared and cut. An empty table gives an empty result.
     """
-    texts, smallest = _one_text_each(docs, id_col, text_col, min_words)
-    spans = _passages(texts, min_words).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("gone"))
-    own = F.lit(None).cast("long").alias("own")
-    if smallest is not None:
-        spans, own = spans.join(smallest.select("id", F.xxhash64("text").alias("own")), "id", "left"), F.col("own")
-    spans = materialize(spans.select("id", "gone", own), "passage-spans")
+
+    def passage_spans() -> DataFrame:
+        texts, smallest = _one_text_each(docs, id_col, text_col, min_words)
+        spans = _passages(texts, min_words).groupBy("id").agg(F.collect_list(F.struct("start", "stop")).alias("gone"))
+        own = F.lit(None).cast("long").alias("own")
+        if smallest is not None:
+            spans, own = spans.join(smallest.select("id", F.xxhash64("text").alias("own")), "id", "left"), F.col("own")
+        return spans.select("id", "gone", own)
+
+    spans = materialize_alone(docs.sparkSession, passage_spans, "passage-spans")
     fields = [F.col(f"`{c}`") for c in docs.columns]
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.struct(*fields).alias("row"))
     joined = rows.join(spans, "id", "left")

@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+#: Folders written so far for the table that ``materialize_alone`` is making.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """Return the shared folder for job data, from ``spark.checkpoint.dir``."""
@@ -60,6 +64,15 @@ def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
+def _table_dir(spark: SparkSession, label: str) -> str:
+    """A fresh folder for an intermediate table."""
+    path = new_work_dir(spark, label)
+    made = _on_the_way.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh folder under the shared root and read it back.
 
@@ -67,7 +80,7 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     its input twice, once to count it and once to save it). The folder is on
     shared storage, so the rows survive the loss of the executors that wrote them.
     """
-    path = new_work_dir(df.sparkSession, label)
+    path = _table_dir(df.sparkSession, label)
     with _shuffles_removed(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -81,7 +94,26 @@ def materialize_observed(df: DataFrame, label: str, metrics: dict[str, Column])
     """
     observation = Observation(f"{label}-{uuid.uuid4().hex[:12]}")
     observed = df.observe(observation, *[expr.alias(name) for name, expr in metrics.items()])
-    path = new_work_dir(df.sparkSession, label)
+    path = _table_dir(df.sparkSession, label)
     with _shuffles_removed(df.sparkSession):
         observed.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path), observation.get
+
+
+def materialize_alone(spark: SparkSession, make: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` what ``make`` returns, then remove the tables that were materialized on the way to it.
+
+    Steps with many intermediate tables thus leave only their result on the shared
+    storage. Nothing else may read what ``make`` has materialized.
+    """
+    made: list[str] = []
+    outer = _on_the_way.set(made)
+    try:
+        df = make()
+    finally:
+        _on_the_way.reset(outer)
+    table = materialize(df, label)
+    for folder in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    return table

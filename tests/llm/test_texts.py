@@ -12,6 +12,7 @@ import time
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from linkledger.llm import (
 )
 from linkledger.llm.license_texts import license_wordings
 from linkledger.llm.words import RecentWords, shingle_hashes, word_hashes
-from linkledger.session import materialize
+from linkledger.session import materialize, new_work_dir
 
 BLANKS = " \t\n\x0b\x0c\r"
 SCHEMA = "doc_id long, text string, row string, shard string, key string"
@@ -164,6 +165,21 @@ def test_shuffle_files_go_when_their_table_is_written(spark):
     assert not files() - before and counts.count() == 7
 
 
+@pytest.mark.parametrize(
+    "drop, kept", [(ngram_join.drop_similar, "similar-rows"), (substring_dedup.drop_shared_passages, "passage-spans")]
+)
+def test_only_the_table_that_is_still_read_stays(spark, docs, drop, kept):
+    def tables():
+        return set(os.listdir(urlparse(new_work_dir(spark, "any")).path.rpartition("/")[0]))
+
+    materialize(spark.range(1), "other")
+    before = tables()
+    found = drop(docs)
+    after = tables()
+    assert before <= after and [name.rpartition("-")[0] for name in after - before] == [kept]
+    assert 0 < found.count() <= docs.count()
+
+
 def test_seeds_of_many_texts_are_those_of_each():
     rng = np.random.default_rng(7)
     bounds = np.cumsum([0, 0, 5, 8, 9, 30, 0, 200, 3, 60])
